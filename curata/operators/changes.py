@@ -20,6 +20,10 @@ STATE_VALUE_COLUMNS = [
     "product_category_name", "product_weight_g", "last_change_at", "log_position", "deleted",
 ]
 STATE_COLUMNS = ["product_id", *STATE_VALUE_COLUMNS]
+STATE_SCHEMA = (
+    "product_id string, product_category_name string, product_weight_g string, "
+    "last_change_at timestamp, log_position bigint, deleted boolean"
+)
 CURRENT_COLUMNS = [
     "product_id", "product_category_name", "product_weight_g", "last_change_at", "log_position",
 ]
