@@ -219,9 +219,15 @@ def customer_geo_enrichment(clean_customers: DataFrame, centroids: DataFrame) ->
 # --- approximate figures --------------------------------------------------------------------
 
 
-def approx_distinct(c) -> F.Column:
-    """Estimated distinct non-null values from a mergeable HLL sketch."""
-    return F.hll_sketch_estimate(F.hll_sketch_agg(c, HLL_LG_K))
+def approx_distinct(c, is_text: bool = True) -> F.Column:
+    """Estimated distinct non-null values from a mergeable HLL sketch.
+
+    The sketch skips empty strings, so text values are prefixed with a marker
+    character first: '' then counts as a value like any other, and distinct
+    texts stay distinct.
+    """
+    value = F.concat(F.lit("\u0001"), c) if is_text else c
+    return F.hll_sketch_estimate(F.hll_sketch_agg(value, HLL_LG_K))
 
 
 def approx_distinct_customers_by_state(clean_customers: DataFrame) -> DataFrame:

@@ -79,8 +79,10 @@ def approx_column_cardinality(tables: dict[str, DataFrame]) -> DataFrame:
     parts = []
     for table, df in tables.items():
         one_row = df.agg(
-            *[F.struct(approx_distinct(F.col(c)).cast("bigint").alias("distinct_estimate")).alias(c)
-              for c in df.columns]
+            *[F.struct(
+                approx_distinct(F.col(c), isinstance(df.schema[c].dataType, T.StringType))
+                .cast("bigint").alias("distinct_estimate")
+            ).alias(c) for c in df.columns]
         )
         parts.append(_per_column_rows(one_row, table, []))
     return reduce(DataFrame.unionByName, parts)
