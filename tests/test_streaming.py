@@ -31,7 +31,8 @@ def test_product_stream_survives_restarts(spark, scratch):
     assert got == want
     files = [n for n in os.listdir(f"{scratch}/product_changes.parquet") if n.endswith(".parquet")]
     # Two files per micro-batch, one state version per batch; restarts add none.
-    assert len(os.listdir(f"{table}/commits")) == (len(files) + 1) // 2 > 1
+    markers = [n for n in os.listdir(f"{table}/commits") if not n.startswith(".")]
+    assert len(markers) == (len(files) + 1) // 2 > 1
 
 
 def test_sales_counts_and_silver_stream(spark, scratch):
