@@ -42,7 +42,7 @@ def as_of_instant(as_of: dt.datetime | str | None = None) -> dt.datetime:
 def instant_literal(as_of: dt.datetime) -> Column:
     """A timestamp literal for ``as_of`` that does not depend on the session zone."""
     epoch = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
-    micros = (as_of - epoch) // dt.timedelta(microseconds=1)
+    micros = (as_of_instant(as_of) - epoch) // dt.timedelta(microseconds=1)
     return F.timestamp_micros(F.lit(micros))
 
 
