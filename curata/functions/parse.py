@@ -3,7 +3,7 @@
 Raw landings hold numbers and times as text. Spark's own casts are both more
 lenient (``try_cast`` accepts ``'1d'``, ``'0x1p3'``, ``'NaN'``, ``'inf'`` as
 doubles; a plain timestamp cast accepts bare dates) and stricter (ANSI casts
-raise on bad text) than the Silver contracts allow. Each parser here first
+raise on bad text) than the Silver datasets allow. Each parser here first
 matches the text against an explicit grammar and only then casts, so malformed
 text becomes NULL and the query never fails on it. Everything stays inside
 whole-stage codegen: no Python UDF is involved.
