@@ -20,3 +20,16 @@ def expected_sql() -> dict[str, str]:
         for path in sorted((root / folder).glob("*.sql")):
             out[path.stem] = path.read_text(encoding="utf-8")
     return out
+
+
+def fixed_instant(sql: str) -> str | None:
+    """The run instant a statement is written for, if its first line names one.
+
+    Statements of queries stamped with the run's ``as_of`` start with
+    ``-- at <ISO instant>: ...``; running the query with that ``as_of`` gives
+    the same rows.
+    """
+    first = sql.split("\n", 1)[0]
+    if first.startswith("-- at ") and ": " in first:
+        return first[len("-- at "):].split(": ", 1)[0]
+    return None

@@ -147,13 +147,27 @@ def top_products_by_lines(sales_lines: DataFrame, k: int = 10) -> DataFrame:
     """The k products with most sales lines, ranked, with their share of all lines."""
     from curata.plans.gold import sales_per_product
 
+    from pyspark.sql import Window
+
     totals = sales_per_product(sales_lines)
-    all_lines = sales_lines.agg(F.count(F.lit(1)).alias("all_lines"))
     ranked = top_k(totals, k, [F.col("total_sales").desc(), F.col("product_id").asc()])
-    # k ranked rows meet a one-row total: Spark broadcasts the single row.
-    return ranked.join(F.broadcast(all_lines), how="inner").select(
-        "rank", "product_id", "total_sales",
-        (F.col("total_sales") / F.col("all_lines")).alias("line_share"),
+    # The k ranked rows and a one-row total of all lines are stacked; a window over
+    # those k + 1 rows hands the total to every ranked row.
+    total = sales_lines.agg(F.count(F.lit(1)).alias("all_lines")).select(
+        F.lit(None).cast("int").alias("rank"), F.lit(None).cast("string").alias("product_id"),
+        F.lit(None).cast("bigint").alias("total_sales"), "all_lines",
+    )
+    stacked = ranked.select(
+        "rank", "product_id", "total_sales", F.lit(None).cast("bigint").alias("all_lines")
+    ).unionByName(total)
+    everything = F.max("all_lines").over(Window.partitionBy(F.lit(1)))
+    return (
+        stacked.withColumn("all_lines", everything)
+        .where(F.col("rank").isNotNull())
+        .select(
+            "rank", "product_id", "total_sales",
+            (F.col("total_sales") / F.col("all_lines")).alias("line_share"),
+        )
     )
 
 

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from curata.expected_sql import expected_sql
+from curata.expected_sql import expected_sql, fixed_instant
 from curata.jobs import analytics, changes, gold, ingest, quality, silver
 from curata.streaming import jobs as streams
 from tests.conftest import canonical, data_dir, duck_for
@@ -63,6 +63,11 @@ JOBS = {
     "seller_scorecard": analytics.run_seller_scorecard,
     "top_products_by_lines": analytics.run_top_products_by_lines,
     "zip_centroids": analytics.run_zip_centroids,
+    "replenishment": gold.run_replenishment,
+    "replenishment_window": gold.run_replenishment_window,
+    "replenishment_current_inventory": gold.run_replenishment_current_inventory,
+    "gold_volume_gate": gold.run_gold_volume_gate,
+    "source_freshness": quality.run_source_freshness,
     "land_raw_snapshot": ingest.run_land_raw_snapshot,
     "products_stream_changes": streams.run_products_stream_changes,
     "stream_sales_counts": streams.run_stream_sales_counts,
@@ -83,6 +88,9 @@ def test_query_matches_sql(spark, name, dataset):
     root = data_dir(dataset)
     if not os.path.exists(os.path.join(root, "raw_orders.parquet")):
         pytest.skip(f"no {dataset} tables")
-    got = canonical(JOBS[name](spark, root).collect())
+    instant = fixed_instant(SQL[name])
+    job = JOBS[name]
+    df = job(spark, root) if instant is None else job(spark, root, as_of=instant)
+    got = canonical(df.collect())
     want = canonical(duck_for(root).sql(SQL[name]).fetchall())
     assert got == want
