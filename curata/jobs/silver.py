@@ -43,12 +43,12 @@ def run_clean_order_items(spark: SparkSession, root: str) -> DataFrame:
     spark.sql(
         f"CREATE OR REPLACE VIEW {CURATED_SCHEMA}.clean_order_items AS "
         "SELECT order_id, item_number, product_id, seller_id, price_value AS price, freight, ship_by "
-        f"FROM parquet.`{staged.path}/outcome=clean`"
+        f"FROM parquet.`{staged.path}` WHERE outcome = 'clean'"
     )
     spark.sql(
         f"CREATE OR REPLACE VIEW {CURATED_SCHEMA}.quarantine_order_items AS "
         f"SELECT {', '.join(silver.ORDER_ITEM_RAW_COLUMNS)}, reason "
-        f"FROM parquet.`{staged.path}/outcome=quarantine`"
+        f"FROM parquet.`{staged.path}` WHERE outcome = 'quarantine'"
     )
     return spark.table(f"{CURATED_SCHEMA}.clean_order_items")
 
@@ -78,11 +78,12 @@ def run_validated_sales(spark: SparkSession, root: str) -> DataFrame:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {CURATED_SCHEMA} LOCATION '{location}'")
     spark.sql(
         f"CREATE OR REPLACE VIEW {CURATED_SCHEMA}.validated_sales AS "
-        f"SELECT {', '.join(silver.VALIDATED_SALES_COLUMNS)} FROM parquet.`{staged.path}/outcome=valid`"
+        f"SELECT {', '.join(silver.VALIDATED_SALES_COLUMNS)} FROM parquet.`{staged.path}` "
+        "WHERE outcome = 'valid'"
     )
     spark.sql(
         f"CREATE OR REPLACE VIEW {CURATED_SCHEMA}.validated_sales_errors AS "
-        f"SELECT * FROM parquet.`{staged.path}/outcome=error`"
+        f"SELECT * FROM parquet.`{staged.path}` WHERE outcome = 'error'"
     )
     return spark.table(f"{CURATED_SCHEMA}.validated_sales")
 

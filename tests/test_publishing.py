@@ -37,3 +37,16 @@ def test_history_replaces_only_the_rerun_day(spark):
         per_day.setdefault(r["run_date"], set()).add(r["processing_timestamp"])
     assert per_day == {dt.date(2025, 1, 1): {dt.datetime(2025, 1, 1, 6)},
                        dt.date(2025, 1, 2): {dt.datetime(2025, 1, 2, 9, 30)}}
+
+
+def test_views_hold_when_one_outcome_is_empty(spark, scratch):
+    from curata.jobs import silver
+
+    # One made-up clean line: the quarantine partition is never written.
+    spark.createDataFrame(
+        [("o1", 1, "p1", "s1", "1.00", "0.5", "2024-01-01 00:00:00")],
+        "order_id string, order_item_id bigint, product_id string, seller_id string, price string, "
+        "freight_value string, shipping_limit_date string",
+    ).write.parquet(f"{scratch}/raw_order_items.parquet")
+    assert silver.run_clean_order_items(spark, scratch).count() == 1
+    assert silver.run_quarantine_order_items(spark, scratch).count() == 0
