@@ -75,3 +75,7 @@ def run_approx_price_quantiles_by_category(spark: SparkSession, root: str) -> Da
     return analytics.approx_price_quantiles_by_category(
         silver.sales_lines(silver.clean_order_items(raw.items)), raw.products, raw.categories
     )
+
+
+def run_approval_delay_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.approval_delay_by_month(RawTables(spark, root).orders)

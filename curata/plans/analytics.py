@@ -283,3 +283,32 @@ def approx_price_quantiles_by_category(
         "category", "lines",
         F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99"),
     )
+
+
+def approval_delay_by_month(orders: DataFrame) -> DataFrame:
+    """Per UTC purchase month: orders, approved orders, mean approval delay, anomalies.
+
+    Orders are the distinct raw orders with an id and a parseable purchase time;
+    an order is approved when its approval time parses. ``avg_approval_hours`` is
+    the mean of (approved - purchased) in hours over approved orders, and
+    ``approved_before_purchase`` counts approvals stamped before the purchase.
+    """
+    from curata.functions import parse_time
+
+    typed = distinct_on_key_partitions(
+        orders.select(
+            "order_id",
+            parse_time("order_purchase_timestamp").alias("purchase_at"),
+            parse_time("order_approved_at").alias("approved_at"),
+        ).where(F.col("purchase_at").isNotNull()),
+        "order_id",
+    )
+    hours = (F.unix_micros("approved_at") - F.unix_micros("purchase_at")) / F.lit(3.6e9)
+    return typed.groupBy(F.trunc("purchase_at", "month").alias("month")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("orders"),
+        F.count("approved_at").cast("bigint").alias("approved"),
+        F.avg(hours).alias("avg_approval_hours"),
+        F.count_if(F.col("approved_at") < F.col("purchase_at")).cast("bigint").alias(
+            "approved_before_purchase"
+        ),
+    )
