@@ -19,7 +19,12 @@ from pyspark.sql import functions as F
 def orphans(child: DataFrame, parent: DataFrame, child_key: str, parent_key: str | None = None) -> DataFrame:
     """Child rows with a non-null key that matches no non-null parent key."""
     parent_key = parent_key or child_key
-    keys = parent.select(F.col(parent_key).alias(child_key)).where(F.col(child_key).isNotNull())
+    # Distinct keys (collapsed map-side) keep a heavily repeated parent key small.
+    keys = (
+        parent.select(F.col(parent_key).alias(child_key))
+        .where(F.col(child_key).isNotNull())
+        .distinct()
+    )
     return (
         child.where(F.col(child_key).isNotNull())
         .join(keys, child_key, "left_anti")

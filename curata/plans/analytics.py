@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from curata.functions import folded_lower, folded_upper, number, zip5
 from curata.operators.ranking import top_k
 from curata.plans.gold import with_category
-from curata.plans.silver import distinct_on_key_partitions
+from curata.plans.silver import distinct_keyed_rows
 
 # lgConfigK of the HLL sketches: 2^14 buckets, about 0.8% relative standard
 # error; counts up to ~1,500 stay in exact coupon mode.
@@ -23,13 +23,13 @@ HLL_LG_K = 14
 
 
 def _valid_orders(clean_orders: DataFrame) -> DataFrame:
-    """Distinct orders with an id and a parsed purchase time, partitioned by order id."""
-    return distinct_on_key_partitions(clean_orders.where(F.col("purchase_at").isNotNull()), "order_id")
+    """Distinct orders with an id and a parsed purchase time."""
+    return distinct_keyed_rows(clean_orders.where(F.col("purchase_at").isNotNull()), "order_id")
 
 
 def _lines_per_order(clean_items: DataFrame) -> DataFrame:
-    """Distinct clean lines reduced to (order_id, lines, revenue), one shuffle by order id."""
-    return distinct_on_key_partitions(clean_items, "order_id").groupBy("order_id").agg(
+    """Distinct clean lines reduced to (order_id, lines, revenue)."""
+    return distinct_keyed_rows(clean_items, "order_id").groupBy("order_id").agg(
         F.count(F.lit(1)).alias("lines"), F.sum("price").alias("revenue")
     )
 
@@ -295,7 +295,7 @@ def approval_delay_by_month(orders: DataFrame) -> DataFrame:
     """
     from curata.functions import parse_time
 
-    typed = distinct_on_key_partitions(
+    typed = distinct_keyed_rows(
         orders.select(
             "order_id",
             parse_time("order_purchase_timestamp").alias("purchase_at"),

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from curata.functions import exact_number, is_number_text
 from curata.operators.joins import not_in, orphans
 from curata.plans.gold import instant_literal
-from curata.plans.silver import distinct_on_key_partitions
+from curata.plans.silver import distinct_keyed_rows
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:
@@ -307,11 +307,11 @@ def payment_reconciliation(orders: DataFrame, items: DataFrame, payments: DataFr
     """Per distinct order id: exact line cost versus exact amount paid.
 
     Lines and payments are reduced to distinct rows and then to one total per
-    order before joining the order ids, so no order fans out. Each input is
-    shuffled once by order id; de-duplication, totals and joins reuse that
-    partitioning. Sums are exact decimals rounded half-up to cents.
+    order before joining the order ids, so no order fans out; replays collapse
+    map-side before any shuffle. Sums are exact decimals rounded half-up to
+    cents.
     """
-    lines = distinct_on_key_partitions(items.select(
+    lines = distinct_keyed_rows(items.select(
         "order_id", "order_item_id", "product_id",
         exact_number("price").alias("price"), exact_number("freight_value").alias("freight"),
     ), "order_id")
@@ -319,13 +319,13 @@ def payment_reconciliation(orders: DataFrame, items: DataFrame, payments: DataFr
     items_total = lines.groupBy("order_id").agg(
         F.count(F.lit(1)).alias("line_rows"), F.sum(line_cost).alias("items_sum")
     )
-    pays = distinct_on_key_partitions(payments.select(
+    pays = distinct_keyed_rows(payments.select(
         "order_id", "payment_sequential", "payment_type", exact_number("payment_value").alias("amount")
     ), "order_id")
     paid_total = pays.groupBy("order_id").agg(
         F.count(F.lit(1)).alias("payment_rows"), F.sum("amount").alias("paid_sum")
     )
-    ids = distinct_on_key_partitions(orders.select("order_id"), "order_id")
+    ids = distinct_keyed_rows(orders.select("order_id"), "order_id")
     cents = "decimal(18,2)"
     joined = ids.join(items_total, "order_id", "left").join(paid_total, "order_id", "left")
     items_amount = F.round(F.coalesce("items_sum", F.lit(0)), 2).cast(cents)

@@ -133,14 +133,15 @@ def clean_products(products: DataFrame) -> DataFrame:
 # --- validated sales ----------------------------------------------------------------------
 
 
-def distinct_on_key_partitions(df: DataFrame, key: str) -> DataFrame:
-    """Distinct rows with a non-null ``key``, hash-partitioned by ``key``.
+def distinct_keyed_rows(df: DataFrame, key: str) -> DataFrame:
+    """Distinct rows of ``df`` whose ``key`` is non-null.
 
-    Shuffling once by the join key lets the de-duplication reuse that
-    partitioning (all copies of a row share its key) and lets a following join
-    on the same key run without another exchange.
+    ``distinct()`` plans a partial aggregate in every map task before its
+    shuffle, so landing replays collapse where they are read: even a single row
+    copied a million times leaves each task as one row. Joins on ``key`` that
+    follow then move only distinct rows.
     """
-    return df.where(F.col(key).isNotNull()).repartition(key).distinct()
+    return df.where(F.col(key).isNotNull()).distinct()
 
 
 VALIDATED_SALES_COLUMNS = [
@@ -170,16 +171,16 @@ def validated_sales_checked(
     With ``keep_line_identity`` the raw columns identifying the order line of
     each row are kept too (for counting lines once).
     """
-    o = distinct_on_key_partitions(
+    o = distinct_keyed_rows(
         orders.select("order_id", "customer_id", "order_status", "order_purchase_timestamp"),
         "order_id",
     )
-    i = distinct_on_key_partitions(
+    i = distinct_keyed_rows(
         items.select("order_id", "order_item_id", "product_id", "seller_id", "price",
                      "freight_value", "shipping_limit_date"),
         "order_id",
     )
-    p = distinct_on_key_partitions(
+    p = distinct_keyed_rows(
         payments.select("order_id", "payment_sequential", "payment_type",
                         "payment_installments", "payment_value"),
         "order_id",

@@ -25,11 +25,20 @@ def no_broadcast(spark):
     spark.conf.set("spark.sql.adaptive.enabled", "true")
 
 
-def test_validated_sales_shuffles_each_input_once(no_broadcast):
+def test_replays_collapse_before_any_shuffle(no_broadcast):
     raw = RawTables(no_broadcast, data_dir("sf0.01"))
-    plan = plan_text(silver.validated_sales(raw.orders, raw.items, raw.payments))
-    assert plan.count("Exchange hashpartitioning") == 3
-    assert "SortMergeJoin" in plan
+    plan = silver.validated_sales(raw.orders, raw.items, raw.payments)._jdf.queryExecution().executedPlan()
+    text = plan.toString()
+    assert "SortMergeJoin" in text
+    # Every input scan feeds a partial (map-side) de-duplication before its first exchange.
+    lines = text.splitlines()
+    scans = [i for i, line in enumerate(lines) if "FileScan parquet" in line]
+    assert len(scans) == 3
+    for at in scans:
+        above = lines[:at]
+        first_exchange = max(i for i, line in enumerate(above) if "Exchange" in line)
+        between = lines[first_exchange:at]
+        assert any("HashAggregate" in line for line in between)
 
 
 def test_replenishment_aggregates_before_joining(no_broadcast):
