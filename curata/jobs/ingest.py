@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from curata.jobs.common import RawTables, run_folder
 from curata.plans import silver
 from curata.sources import tables as store
 from curata.sources.seeds import CATEGORY_SEED_SCHEMA, load_csv
-from curata.streaming.batches import batch_prefix, is_applied
+from curata.streaming.batches import KeyedState
 
 
 def land_snapshot(source: DataFrame, raw_table: str) -> store.Staged:
@@ -40,43 +39,45 @@ def load_category_lookup(spark: SparkSession, csv_path: str, lookup_table: str)
 # --- incremental Silver order lines -------------------------------------------------------
 
 ITEM_KEY = ["order_id", "item_number"]
+ITEM_STATE_SCHEMA = (
+    "order_id string, item_number string, product_id string, seller_id string, "
+    "price double, freight double, ship_by timestamp, applied_batch bigint"
+)
 
 
-def merge_items(state: DataFrame | None, batch_clean: DataFrame) -> DataFrame:
-    """Upsert clean lines into the state keyed by (order_id, item_number).
+def latest_batch_per_key(rows: DataFrame) -> DataFrame:
+    """For each (order_id, item_number), the row from the latest batch holding it."""
+    values = [c for c in silver.CLEAN_ORDER_ITEM_COLUMNS if c not in ITEM_KEY] + ["applied_batch"]
+    latest = rows.groupBy(*ITEM_KEY).agg(
+        F.max_by(F.struct(*values), F.col("applied_batch")).alias("s")
+    )
+    return latest.select(*ITEM_KEY, *[F.col(f"s.{c}").alias(c) for c in values])
 
-    One row per key is kept from the batch, and it replaces the state's row for
-    that key; keys absent from the batch keep their state row.
-    """
-    incoming = batch_clean.dropDuplicates(ITEM_KEY)
-    if state is None:
-        return incoming
-    kept = state.join(incoming.select(*ITEM_KEY), ITEM_KEY, "left_anti")
-    return kept.unionByName(incoming)
+
+def items_state(table: str, compact_every: int = 16) -> KeyedState:
+    return KeyedState(table, latest_batch_per_key, ITEM_STATE_SCHEMA, compact_every)
 
 
 def upsert_items_batch(
-    spark: SparkSession, raw_batch: DataFrame, state_table: str, batch_id: int
+    spark: SparkSession, raw_batch: DataFrame, state_table: str, batch_id: int,
+    compact_every: int = 16,
 ) -> bool:
     """Clean one batch of raw lines and merge it into the stored Silver table.
 
-    Each applied batch is recorded by its commit, so re-running a batch after a
-    stop changes nothing. Returns False when the batch was already applied.
+    A key's row from a later batch replaces the earlier one; inside one batch
+    one row per key is kept. Each applied batch is recorded by its commit, so
+    re-running a batch after a stop changes nothing; returns False then.
     """
-    if is_applied(spark, state_table, batch_id):
-        return False
-    previous = store.read_current(spark, state_table)
-    merged = merge_items(previous, silver.clean_order_items(raw_batch))
-    staged = store.stage(merged, state_table, f"{batch_prefix(batch_id)}-{uuid.uuid4().hex[:8]}")
-    store.publish(spark, staged)
-    return True
+    rows = (
+        silver.clean_order_items(raw_batch)
+        .dropDuplicates(ITEM_KEY)
+        .withColumn("applied_batch", F.lit(batch_id).cast("bigint"))
+    )
+    return items_state(state_table, compact_every).apply(spark, rows, batch_id)
 
 
 def read_items_state(spark: SparkSession, state_table: str) -> DataFrame:
-    state = store.read_current(spark, state_table)
+    state = items_state(state_table).read(spark)
     if state is None:
-        return spark.createDataFrame(
-            [], "order_id string, item_number string, product_id string, seller_id string, "
-                "price double, freight double, ship_by timestamp"
-        )
+        return spark.createDataFrame([], ITEM_STATE_SCHEMA).select(*silver.CLEAN_ORDER_ITEM_COLUMNS)
     return state.select(*silver.CLEAN_ORDER_ITEM_COLUMNS)

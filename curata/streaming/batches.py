@@ -1,18 +1,34 @@
-"""Idempotent micro-batch commits into versioned tables.
+"""Keyed state tables maintained batch by batch, merge-on-read.
 
-A micro-batch may be re-run after a failure (Spark replays the last batch whose
-offsets were logged but not committed). Each batch writes a version named after
-its batch id, and a batch whose version is already committed is skipped, so a
-replay never applies twice. Attempts carry a nonce, so a write interrupted half
-way is simply ignored by readers and redone under a new name.
+Rewriting a whole state table for every micro-batch costs O(state) per batch.
+Here a batch writes only its own folded rows (a *delta*, O(batch)); readers fold
+the current *base* version with the deltas written after it; and every
+``compact_every`` batches the folded result becomes a new base. The fold must be
+associative, commutative and idempotent over state-shaped rows (latest position
+wins, largest count wins, latest batch wins), which makes the order in which
+base and deltas are combined irrelevant.
+
+Batch ids name everything a batch writes. A batch whose delta (or a base built
+after it) is already committed is skipped, so a micro-batch replayed after a
+failure never applies twice. Attempts carry a nonce: a write interrupted half
+way is ignored by readers and redone under a new name.
+
+Layout under the table folder:
+
+    versions/b<batch>-<nonce>/        base: full folded state up to <batch>
+    commits/b<batch>-<nonce>          base commit markers
+    _deltas/versions/b<batch>-<nonce> rows of one batch, folded
+    _deltas/commits/b<batch>-<nonce>  delta commit markers
 """
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from curata.sources import fs
 from curata.sources import tables as store
@@ -22,27 +38,88 @@ def batch_prefix(batch_id: int) -> str:
     return f"b{batch_id:012d}"
 
 
+def _batch_of(version: str) -> int:
+    return int(version[1:13])
+
+
+def _committed(spark: SparkSession, table: str) -> list[str]:
+    """Committed, complete version names of a versioned table, oldest first."""
+    names = fs.list_names(spark, f"{table.rstrip('/')}/commits")
+    return [n for n in names if store.is_complete(spark, table, n)]
+
+
 def is_applied(spark: SparkSession, table: str, batch_id: int) -> bool:
+    """True when a version of ``table`` for ``batch_id`` is committed."""
     prefix = batch_prefix(batch_id)
     return any(n.startswith(prefix) for n in fs.list_names(spark, f"{table.rstrip('/')}/commits"))
 
 
-def commit_batch(
-    table: str, fold: Callable[[DataFrame, DataFrame | None], DataFrame]
-) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function folding each batch into the next version of ``table``.
+@dataclass
+class KeyedState:
+    """A state table folded from batches of state-shaped rows."""
+
+    table: str
+    fold: Callable[[DataFrame], DataFrame]
+    schema: T.StructType | str
+    compact_every: int = 16
+
+    @property
+    def deltas(self) -> str:
+        return f"{self.table.rstrip('/')}/_deltas"
+
+    def _base(self, spark: SparkSession) -> str | None:
+        committed = _committed(spark, self.table)
+        return committed[-1] if committed else None
+
+    def _paths(self, spark: SparkSession) -> list[str]:
+        base = self._base(spark)
+        after = -1 if base is None else _batch_of(base)
+        paths = [] if base is None else [store.version_path(self.table, base)]
+        seen = set()
+        for name in _committed(spark, self.deltas):
+            batch = _batch_of(name)
+            if batch > after and batch not in seen:
+                seen.add(batch)
+                paths.append(store.version_path(self.deltas, name))
+        return paths
+
+    def read(self, spark: SparkSession) -> DataFrame | None:
+        """The current state: the base folded with every later delta."""
+        paths = self._paths(spark)
+        if not paths:
+            return None
+        rows = spark.read.schema(self.schema).parquet(*paths)
+        return rows if len(paths) == 1 else self.fold(rows)
+
+    def applied(self, spark: SparkSession, batch_id: int) -> bool:
+        if is_applied(spark, self.deltas, batch_id):
+            return True
+        base = self._base(spark)
+        return base is not None and _batch_of(base) >= batch_id
+
+    def apply(self, spark: SparkSession, rows: DataFrame, batch_id: int) -> bool:
+        """Fold one batch in; False when that batch was already applied."""
+        if self.applied(spark, batch_id):
+            return False
+        name = f"{batch_prefix(batch_id)}-{uuid.uuid4().hex[:8]}"
+        store.publish(spark, store.stage(self.fold(rows), self.deltas, name))
+        if (batch_id + 1) % self.compact_every == 0:
+            self.compact(spark, batch_id)
+        return True
+
+    def compact(self, spark: SparkSession, batch_id: int) -> None:
+        """Fold base and deltas up to ``batch_id`` into a new base version."""
+        state = self.read(spark)
+        if state is not None:
+            name = f"{batch_prefix(batch_id)}-{uuid.uuid4().hex[:8]}"
+            store.publish(spark, store.stage(state, self.table, name))
 
-    ``fold(batch, previous_state)`` returns the new full state; the previous
-    state is the current published version (None before the first batch).
-    """
+    def foreach_batch(
+        self, to_rows: Callable[[DataFrame], DataFrame]
+    ) -> Callable[[DataFrame, int], None]:
+        """A ``foreachBatch`` function applying each micro-batch through ``to_rows``."""
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        if is_applied(spark, table, batch_id):
-            return
-        previous = store.read_current(spark, table)
-        version = f"{batch_prefix(batch_id)}-{uuid.uuid4().hex[:8]}"
-        staged = store.stage(fold(batch, previous), table, version)
-        store.publish(spark, staged)
+        def apply(batch: DataFrame, batch_id: int) -> None:
+            self.apply(batch.sparkSession, to_rows(batch), batch_id)
 
-    return apply
+        return apply

@@ -6,12 +6,12 @@ point taking ``(spark, raw_root)`` that consumes everything landed so far
 (``availableNow``), stops, restarts once on the same checkpoint (which must find
 nothing new to apply) and reads the maintained table back.
 
-* Product state: ``foreachBatch`` folds each batch into a new state version
-  named by batch id; tombstones and positions stay in the state, so late and
-  replayed changes cannot alter the result.
+* Product state: ``foreachBatch`` writes each batch's folded changes as a delta
+  named by batch id and compacts periodically (``KeyedState``); tombstones and
+  positions stay in the state, so late and replayed changes cannot alter it.
 * Sales counts: a streaming aggregation whose counts live in Spark's
-  checkpointed state store; each batch's updated counts are merged into the
-  maintained table by batch id.
+  checkpointed state store; each batch's updated counts become a delta of the
+  maintained table.
 * Silver order lines and review orphans: the file sink, whose metadata log
   makes every micro-batch's output visible exactly once.
 """
@@ -29,9 +29,8 @@ from curata.operators import changes as change_ops
 from curata.operators.joins import orphans
 from curata.plans import gold, silver
 from curata.session import prepare
-from curata.sources import tables as store
 from curata.sources.raw import stream_raw
-from curata.streaming.batches import commit_batch
+from curata.streaming.batches import KeyedState
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -53,33 +52,51 @@ def _start(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
 # --- product state from the change log ---------------------------------------------------
 
 
-def fold_product_batch(batch: DataFrame, previous: DataFrame | None) -> DataFrame:
-    return change_ops.fold_changes(change_ops.change_rows(batch), previous)
+def product_state(table: str, compact_every: int = 16) -> KeyedState:
+    """Product state (tombstones and positions included), merge-on-read."""
+    return KeyedState(table, fold_product_rows, change_ops.STATE_SCHEMA, compact_every)
+
+
+def fold_product_rows(rows: DataFrame) -> DataFrame:
+    return change_ops.fold_changes(rows)
 
 
 def stream_product_changes(
-    changes: DataFrame, state_table: str, checkpoint: str, available_now: bool = True
+    changes: DataFrame, state_table: str, checkpoint: str, available_now: bool = True,
+    compact_every: int = 16,
 ) -> StreamingQuery:
     """Keep the product state table current from a stream of change-log rows."""
-    writer = changes.writeStream.foreachBatch(commit_batch(state_table, fold_product_batch))
+    state = product_state(state_table, compact_every)
+    writer = changes.writeStream.foreachBatch(state.foreach_batch(change_ops.change_rows))
     return _start(writer, checkpoint, available_now)
 
 
 # --- running sales counts -------------------------------------------------------------------
 
+COUNT_SCHEMA = "product_id string, total_sales bigint"
 
-def merge_counts(batch: DataFrame, previous: DataFrame | None) -> DataFrame:
+
+def largest_count(rows: DataFrame) -> DataFrame:
     """Counts only grow, so the newest count of a product is its largest one."""
-    rows = batch if previous is None else previous.unionByName(batch)
     return rows.groupBy("product_id").agg(F.max("total_sales").alias("total_sales"))
 
 
+def sales_counts(table: str, compact_every: int = 16) -> KeyedState:
+    return KeyedState(table, largest_count, COUNT_SCHEMA, compact_every)
+
+
 def stream_sales_counts(
-    items: DataFrame, table: str, checkpoint: str, available_now: bool = True
+    items: DataFrame, table: str, checkpoint: str, available_now: bool = True,
+    compact_every: int = 16,
 ) -> StreamingQuery:
-    """Running sales-line count per product over a stream of raw order lines."""
+    """Running sales-line count per product over a stream of raw order lines.
+
+    The counts live in Spark's checkpointed aggregation state; each micro-batch
+    emits only the products whose count changed, merged into the table.
+    """
     counts = gold.sales_per_product(silver.sales_lines(silver.clean_order_items(items)))
-    writer = counts.writeStream.outputMode("update").foreachBatch(commit_batch(table, merge_counts))
+    state = sales_counts(table, compact_every)
+    writer = counts.writeStream.outputMode("update").foreachBatch(state.foreach_batch(lambda b: b))
     return _start(writer, checkpoint, available_now)
 
 
@@ -138,7 +155,7 @@ def run_products_stream_changes(spark: SparkSession, root: str) -> DataFrame:
     run_until_caught_up(
         lambda: stream_product_changes(stream_raw(spark, root, "product_changes"), table, ckpt)
     )
-    state = store.read_current(spark, table)
+    state = product_state(table).read(spark)
     if state is None:
         return spark.createDataFrame([], change_ops.STATE_SCHEMA).select(*change_ops.CURRENT_COLUMNS)
     return change_ops.live_rows(state)
@@ -152,7 +169,9 @@ def run_stream_sales_counts(spark: SparkSession, root: str) -> DataFrame:
     run_until_caught_up(
         lambda: stream_sales_counts(stream_raw(spark, root, "raw_order_items"), table, ckpt)
     )
-    counts = store.read_current(spark, table)
+    counts = sales_counts(table).read(spark)
+    if counts is None:
+        return spark.createDataFrame([], COUNT_SCHEMA)
     return counts.select("product_id", F.col("total_sales").cast("bigint"))
 
 

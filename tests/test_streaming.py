@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from curata.jobs.common import RawTables
 from curata.operators import changes as ops
 from curata.plans import gold, silver
-from curata.sources import tables as store
 from curata.sources.raw import stream_raw
 from curata.streaming import jobs as streams
 from tests.conftest import data_dir
@@ -23,16 +22,21 @@ def test_product_stream_survives_restarts(spark, scratch):
     land_in_files(spark, "product_changes", scratch, 5)
     table, ckpt = f"{scratch}/state", f"{scratch}/ckpt"
     for _ in range(3):
-        q = streams.stream_product_changes(stream_raw(spark, scratch, "product_changes", 2), table, ckpt)
+        q = streams.stream_product_changes(
+            stream_raw(spark, scratch, "product_changes", 2), table, ckpt, compact_every=2
+        )
         q.awaitTermination()
-    got = sorted(tuple(r) for r in ops.live_rows(store.read_current(spark, table)).collect())
+    got = sorted(tuple(r) for r in ops.live_rows(streams.product_state(table).read(spark)).collect())
     batch = RawTables(spark, data_dir("sf0.01")).changes
     want = sorted(tuple(r) for r in ops.live_rows(ops.fold_changes(ops.change_rows(batch))).collect())
     assert got == want
     files = [n for n in os.listdir(f"{scratch}/product_changes.parquet") if n.endswith(".parquet")]
-    # Two files per micro-batch, one state version per batch; restarts add none.
-    markers = [n for n in os.listdir(f"{table}/commits") if not n.startswith(".")]
-    assert len(markers) == (len(files) + 1) // 2 > 1
+    # Two files per micro-batch, one delta per batch, a base every two batches;
+    # the restarts apply nothing.
+    deltas = [n for n in os.listdir(f"{table}/_deltas/commits") if not n.startswith(".")]
+    bases = [n for n in os.listdir(f"{table}/commits") if not n.startswith(".")]
+    assert len(deltas) == (len(files) + 1) // 2 > 1
+    assert len(bases) == len(deltas) // 2
 
 
 def test_sales_counts_and_silver_stream(spark, scratch):
@@ -41,9 +45,11 @@ def test_sales_counts_and_silver_stream(spark, scratch):
     counts, ckpt = f"{scratch}/counts", f"{scratch}/ckpt_counts"
     sink, ckpt2 = f"{scratch}/silver", f"{scratch}/ckpt_silver"
     for _ in range(2):
-        streams.stream_sales_counts(stream_raw(spark, scratch, "raw_order_items", 1), counts, ckpt).awaitTermination()
+        streams.stream_sales_counts(
+            stream_raw(spark, scratch, "raw_order_items", 1), counts, ckpt, compact_every=3
+        ).awaitTermination()
         streams.stream_items_to_silver(stream_raw(spark, scratch, "raw_order_items", 1), sink, ckpt2).awaitTermination()
-    got = sorted(tuple(r) for r in store.read_current(spark, counts).collect())
+    got = sorted(tuple(r) for r in streams.sales_counts(counts).read(spark).collect())
     want = sorted(tuple(r) for r in gold.sales_per_product(silver.sales_lines(silver.clean_order_items(items))).collect())
     assert got == want
     clean, quarantined = streams.read_streamed_items(spark, sink)
