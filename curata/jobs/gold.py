@@ -233,3 +233,29 @@ def run_gold_history_append(
         instant = gold.as_of_instant(as_of)
         append_history(spark, build_replenishment(products, lines, instant), history, instant)
     return read_history(spark, history)
+
+
+def main(argv: list[str] | None = None) -> int:
+    """Command line of the daily run; exit status 1 when any check fails.
+
+    ``python -m curata.jobs.gold RAW_ROOT GOLD_TABLE [--as-of ISO] [--min-rows N]``
+    """
+    import argparse
+    import sys
+
+    parser = argparse.ArgumentParser(prog="curata.jobs.gold", description=main.__doc__)
+    parser.add_argument("raw_root")
+    parser.add_argument("gold_table")
+    parser.add_argument("--as-of", default=None, help="run instant, ISO 8601 (default: now, UTC)")
+    parser.add_argument("--min-rows", type=int, default=DEFAULT_MIN_ROWS)
+    args = parser.parse_args(sys.argv[1:] if argv is None else argv)
+    spark = SparkSession.builder.appName("replenishment-daily-run").getOrCreate()
+    products, lines = gold_inputs(RawTables(spark, args.raw_root))
+    checks = daily_run(spark, products, lines, args.gold_table, args.as_of, args.min_rows).collect()
+    for check in checks:
+        print(f"{check['check_name']}: observed {check['observed']}, passed {check['passed']}")
+    return 0 if all(c["passed"] for c in checks) else 1
+
+
+if __name__ == "__main__":
+    raise SystemExit(main())

@@ -63,6 +63,7 @@ JOBS = {
     "seller_scorecard": analytics.run_seller_scorecard,
     "top_products_by_lines": analytics.run_top_products_by_lines,
     "zip_centroids": analytics.run_zip_centroids,
+    "publish_curated_views": silver.run_publish_curated_views,
     "approval_delay_by_month": analytics.run_approval_delay_by_month,
     "replenishment": gold.run_replenishment,
     "replenishment_window": gold.run_replenishment_window,
