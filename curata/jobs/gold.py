@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import argparse
 import datetime as dt
 import logging
+import sys
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -240,9 +242,6 @@ def main(argv: list[str] | None = None) -> int:
 
     ``python -m curata.jobs.gold RAW_ROOT GOLD_TABLE [--as-of ISO] [--min-rows N]``
     """
-    import argparse
-    import sys
-
     parser = argparse.ArgumentParser(prog="curata.jobs.gold", description=main.__doc__)
     parser.add_argument("raw_root")
     parser.add_argument("gold_table")

@@ -9,12 +9,12 @@ map-side and keep one small buffer per group whatever the data size.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from curata.functions import folded_lower, folded_upper, number, zip5
+from curata.functions import folded_lower, folded_upper, number, parse_time, zip5
 from curata.operators.ranking import top_k
-from curata.plans.gold import with_category
+from curata.plans.gold import sales_per_product, with_category
 from curata.plans.silver import distinct_keyed_rows
 
 # lgConfigK of the HLL sketches: 2^14 buckets, about 0.8% relative standard
@@ -129,8 +129,6 @@ def payment_type_mix(clean_payments: DataFrame) -> DataFrame:
     The grand total is a sum over the per-type rows (a handful), taken with a
     window over that small result rather than a second pass over payments.
     """
-    from pyspark.sql import Window
-
     per_type = clean_payments.distinct().groupBy("payment_type").agg(
         F.count(F.lit(1)).cast("bigint").alias("payments"),
         F.count_distinct("order_id").cast("bigint").alias("orders"),
@@ -144,10 +142,6 @@ def payment_type_mix(clean_payments: DataFrame) -> DataFrame:
 
 def top_products_by_lines(sales_lines: DataFrame, k: int = 10) -> DataFrame:
     """The k products with most sales lines, ranked, with their share of all lines."""
-    from curata.plans.gold import sales_per_product
-
-    from pyspark.sql import Window
-
     totals = sales_per_product(sales_lines)
     ranked = top_k(totals, k, [F.col("total_sales").desc(), F.col("product_id").asc()])
     # The k ranked rows and a one-row total of all lines are stacked; a window over
@@ -293,8 +287,6 @@ def approval_delay_by_month(orders: DataFrame) -> DataFrame:
     the mean of (approved - purchased) in hours over approved orders, and
     ``approved_before_purchase`` counts approvals stamped before the purchase.
     """
-    from curata.functions import parse_time
-
     typed = distinct_keyed_rows(
         orders.select(
             "order_id",
