@@ -169,5 +169,15 @@ def run_approx_column_cardinality(spark: SparkSession, root: str) -> DataFrame:
     return profiling.approx_column_cardinality({t: raw[t] for t in PROFILED_TABLES})
 
 
+def run_category_name_coverage(spark: SparkSession, root: str) -> DataFrame:
+    raw = RawTables(spark, root)
+    return quality.category_name_coverage(raw.products, raw.categories)
+
+
+def run_customer_zip_coverage(spark: SparkSession, root: str) -> DataFrame:
+    raw = RawTables(spark, root)
+    return quality.customer_zip_coverage(silver.clean_customers(raw.customers), raw.geolocation)
+
+
 if __name__ == "__main__":
     raise SystemExit(main())

@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curata.functions import exact_number, is_number_text
+from curata.functions import exact_number, folded_upper, is_number_text, zip5
 from curata.operators.joins import not_in, orphans
 from curata.plans.gold import instant_literal
 from curata.plans.silver import distinct_keyed_rows
@@ -383,3 +383,57 @@ def source_freshness(
         "table_name", "latest", lag.alias("lag_hours"),
         F.coalesce(lag <= F.lit(max_lag_hours), F.lit(False)).alias("fresh"),
     )
+
+
+# --- lookup and geography coverage ----------------------------------------------------------
+
+
+def category_name_coverage(products: DataFrame, translation: DataFrame) -> DataFrame:
+    """How each raw category name resolves against the category lookup.
+
+    One row per raw ``product_category_name`` (NULL included): distinct product
+    ids carrying it, whether it matches a lookup name exactly, and the English
+    name a case- and space-insensitive match would give (the smallest when
+    several lookup names fold alike), so near misses can be fixed at the source.
+    """
+    names = products.groupBy("product_category_name").agg(
+        F.count_distinct("product_id").cast("bigint").alias("products")
+    )
+    exact = translation.select(
+        F.col("category_name").alias("product_category_name"), F.lit(True).alias("exact_match")
+    )
+    folded = translation.groupBy(F.lower(F.trim("category_name")).alias("_folded")).agg(
+        F.min("category_name_english").alias("folded_match")
+    )
+    return (
+        names.join(exact, "product_category_name", "left")
+        .withColumn("_folded", F.lower(F.trim("product_category_name")))
+        .join(folded, "_folded", "left")
+        .select(
+            F.col("product_category_name").alias("category_name"),
+            "products",
+            F.coalesce("exact_match", F.lit(False)).alias("exact_match"),
+            "folded_match",
+        )
+    )
+
+
+def customer_zip_coverage(clean_customers: DataFrame, geo: DataFrame) -> DataFrame:
+    """Per normalised state: customers and zips without any geolocation point.
+
+    Customer zips are trimmed and left-padded to five digits before matching
+    the geolocation zip codes exactly.
+    """
+    zips = geo.select("zip_code").where(F.col("zip_code").isNotNull()).distinct().withColumn(
+        "_located", F.lit(True)
+    )
+    customers = clean_customers.select(
+        folded_upper("customer_state").alias("state"), zip5("customer_zip_code_prefix").alias("zip_code")
+    )
+    missing = F.col("_located").isNull()
+    return customers.join(zips, "zip_code", "left").groupBy("state").agg(
+        F.count(F.lit(1)).cast("bigint").alias("customers"),
+        F.count_distinct("zip_code").cast("bigint").alias("zips"),
+        F.count_if(missing).cast("bigint").alias("unlocated_customers"),
+        F.count_distinct(F.when(missing, F.col("zip_code"))).cast("bigint").alias("unlocated_zips"),
+    )

@@ -63,6 +63,8 @@ JOBS = {
     "seller_scorecard": analytics.run_seller_scorecard,
     "top_products_by_lines": analytics.run_top_products_by_lines,
     "zip_centroids": analytics.run_zip_centroids,
+    "category_name_coverage": quality.run_category_name_coverage,
+    "customer_zip_coverage": quality.run_customer_zip_coverage,
     "publish_curated_views": silver.run_publish_curated_views,
     "approval_delay_by_month": analytics.run_approval_delay_by_month,
     "replenishment": gold.run_replenishment,
