@@ -1,10 +1,10 @@
 """Column profiles of the Raw landings.
 
-Each table is profiled by one aggregation computing every figure of every
-column; the one-row result is then unpivoted into one row per column, and the
-tables' results are concatenated. Exact distinct counts use Spark's distinct
-aggregation; the approximate variant uses HLL sketches, which merge map-side
-and keep a few kilobytes per column however large the table is.
+The exact profile unpivots each table into (column, value) pairs and counts the
+copies of every distinct pair, collapsing repeats map-side; all per-column
+figures then come from those counts. The approximate variant computes one HLL
+sketch per column in a single aggregation, merged map-side, a few kilobytes per
+column however large the table is.
 """
 
 from __future__ import annotations
@@ -29,44 +29,60 @@ TIME_COLUMNS = {
 PROFILE_FIGURES = ["nulls", "empty", "malformed", "distinct_values"]
 
 
-def _fails_type(name: str) -> Column | None:
-    c = F.col(name)
-    if name in NUMBER_COLUMNS:
-        return ~is_number_text(c)
-    if name in INTEGER_COLUMNS:
-        return ~is_integer_text(c)
-    if name in TIME_COLUMNS:
-        return ~is_time_text(c)
-    return None
+def _fails_type(column: Column, value: Column) -> Column:
+    """True when ``value`` (text) fails the target type of the column it came from."""
+    return (
+        F.when(column.isin(*sorted(NUMBER_COLUMNS)), ~is_number_text(value))
+        .when(column.isin(*sorted(INTEGER_COLUMNS)), ~is_integer_text(value))
+        .when(column.isin(*sorted(TIME_COLUMNS)), ~is_time_text(value))
+        .otherwise(F.lit(False))
+    )
 
 
-def _per_column_rows(one_row: DataFrame, table: str, ids: list[str]) -> DataFrame:
-    """Unpivot a one-row result whose non-id fields are per-column structs."""
-    columns = [c for c in one_row.columns if c not in ids]
-    long = one_row.unpivot(ids, columns, "column_name", "figures")
-    return long.select(F.lit(table).alias("table_name"), "column_name", *ids, "figures.*")
+def column_values(df: DataFrame) -> DataFrame:
+    """Copies of each distinct value of each column: (column_name, value, copies).
+
+    Every row becomes one (column, value-as-text) pair per column, and equal
+    pairs are counted with a map-side partial aggregate, so a value repeated
+    across a third of the table leaves each task as one row.
+    """
+    pairs = F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
+        for c in df.columns
+    ]))
+    return (
+        df.select(pairs.alias("p"))
+        .select("p.column_name", "p.value")
+        .groupBy("column_name", "value")
+        .agg(F.count(F.lit(1)).alias("copies"))
+    )
 
 
 def column_profile(table: str, df: DataFrame) -> DataFrame:
-    """rows, nulls, empty, malformed and exact distinct_values per column of ``df``."""
-    per_column = []
-    for name in df.columns:
-        c = F.col(name)
-        is_text = isinstance(df.schema[name].dataType, T.StringType)
-        fails = _fails_type(name)
-        empty = F.count_if(c == "") if is_text else F.lit(0)
-        malformed = F.count_if(c.isNotNull() & (c != "") & fails) if fails is not None else F.lit(0)
-        per_column.append(
-            F.struct(
-                F.count_if(c.isNull()).cast("bigint").alias("nulls"),
-                empty.cast("bigint").alias("empty"),
-                malformed.cast("bigint").alias("malformed"),
-                F.count_distinct(c).cast("bigint").alias("distinct_values"),
-            ).alias(name)
-        )
-    one_row = df.agg(F.count(F.lit(1)).cast("bigint").alias("rows"), *per_column)
-    return _per_column_rows(one_row, table, ["rows"]).select(
-        "table_name", "column_name", "rows", *PROFILE_FIGURES
+    """rows, nulls, empty, malformed and exact distinct_values per column of ``df``.
+
+    All figures come from the per-value copy counts, so each text grammar is
+    evaluated once per distinct value rather than once per row. Non-text
+    columns never hold '' and have no target grammar, so their empty and
+    malformed counts are 0.
+    """
+    v, copies = F.col("value"), F.col("copies")
+    fails = _fails_type(F.col("column_name"), v)
+    # A zero-copy marker per column (from the schema) keeps every column in the
+    # report even when the table is empty; it adds nothing to any figure.
+    markers = df.sparkSession.createDataFrame(
+        [(c, None, 0) for c in df.columns], "column_name string, value string, copies bigint"
+    )
+    figures = column_values(df).unionByName(markers).groupBy("column_name").agg(
+        F.sum(copies).cast("bigint").alias("rows"),
+        F.coalesce(F.sum(F.when(v.isNull(), copies)), F.lit(0)).cast("bigint").alias("nulls"),
+        F.coalesce(F.sum(F.when(v == "", copies)), F.lit(0)).cast("bigint").alias("empty"),
+        F.coalesce(F.sum(F.when(v.isNotNull() & (v != "") & fails, copies)), F.lit(0))
+        .cast("bigint").alias("malformed"),
+        F.count(v).cast("bigint").alias("distinct_values"),
+    )
+    return figures.select(
+        F.lit(table).alias("table_name"), "column_name", "rows", *PROFILE_FIGURES
     )
 
 

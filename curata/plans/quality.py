@@ -254,32 +254,26 @@ NATURAL_KEYS = {
 def key_uniqueness(name: str, df: DataFrame, keys: list[str]) -> DataFrame:
     """Rows, NULL keys, distinct non-null keys, and keys with several distinct rows.
 
-    Distinct rows per key come from one grouping by every column (copies
-    collapse), then one grouping by the key; both shuffles carry one row per
-    distinct row, not per replay.
+    One chain of aggregates: copies per distinct row (grouping by every column,
+    NULL equal to NULL, replays collapsed map-side), then distinct rows and
+    copies per key (keys with a NULL part form their own groups and count only
+    as NULL-key rows), then one row of totals.
     """
     any_null = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
     per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
-    per_row = per_row.withColumn("_null_key", any_null)
-    per_key = (
-        per_row.where(~F.col("_null_key"))
-        .groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("versions"))
-    )
-    totals = per_row.agg(
+    per_key = per_row.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("versions"), F.sum("copies").alias("copies")
+    ).withColumn("_null_key", any_null)
+    return per_key.agg(
         _as_bigint(F.sum("copies")).alias("rows"),
         _as_bigint(F.sum(F.when(F.col("_null_key"), F.col("copies")))).alias("null_keys"),
-    )
-    key_stats = per_key.agg(
-        F.count(F.lit(1)).cast("bigint").alias("distinct_keys"),
-        F.count_if(F.col("versions") >= 2).cast("bigint").alias("conflicting_keys"),
-    )
-    # Two one-row aggregates are merged by a union and a final sum, not a join.
-    figures = ["rows", "null_keys", "distinct_keys", "conflicting_keys"]
-    return totals.unionByName(key_stats, allowMissingColumns=True).agg(
-        *[_as_bigint(F.sum(c)).alias(c) for c in figures]
+        F.count_if(~F.col("_null_key")).cast("bigint").alias("distinct_keys"),
+        F.count_if(~F.col("_null_key") & (F.col("versions") >= 2)).cast("bigint").alias(
+            "conflicting_keys"
+        ),
     ).select(
-        F.lit(name).alias("table_name"), F.lit(",".join(keys)).alias("key_columns"), *figures
+        F.lit(name).alias("table_name"), F.lit(",".join(keys)).alias("key_columns"),
+        "rows", "null_keys", "distinct_keys", "conflicting_keys",
     )
 
 
