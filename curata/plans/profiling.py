@@ -91,14 +91,20 @@ def raw_column_profile(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def approx_column_cardinality(tables: dict[str, DataFrame]) -> DataFrame:
-    """Estimated distinct non-null values of every column, one sketch per column."""
+    """Estimated distinct non-null values of every column, one sketch per column.
+
+    Each table is read once: one aggregation holds a sketch per column, and its
+    one-row result is unpivoted into one row per column.
+    """
     parts = []
     for table, df in tables.items():
-        one_row = df.agg(
-            *[F.struct(
-                approx_distinct(F.col(c), isinstance(df.schema[c].dataType, T.StringType))
-                .cast("bigint").alias("distinct_estimate")
-            ).alias(c) for c in df.columns]
+        one_row = df.agg(*[
+            approx_distinct(F.col(c), isinstance(df.schema[c].dataType, T.StringType))
+            .cast("bigint").alias(c)
+            for c in df.columns
+        ])
+        parts.append(
+            one_row.unpivot([], df.columns, "column_name", "distinct_estimate")
+            .select(F.lit(table).alias("table_name"), "column_name", "distinct_estimate")
         )
-        parts.append(_per_column_rows(one_row, table, []))
     return reduce(DataFrame.unionByName, parts)
