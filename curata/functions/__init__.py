@@ -12,6 +12,7 @@ from curata.functions.parse import (
     parse_time,
 )
 from curata.functions.text import folded_lower, folded_upper, zip5
+from curata.functions.time import utc_date, utc_month
 
 __all__ = [
     "exact_decimal",
@@ -25,5 +26,7 @@ __all__ = [
     "number",
     "parse_seconds",
     "parse_time",
+    "utc_date",
+    "utc_month",
     "zip5",
 ]

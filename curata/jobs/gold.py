@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from curata.functions import utc_date
 from curata.jobs.common import RawTables, run_folder
 from curata.operators import changes as change_ops
 from curata.operators import gates
@@ -115,7 +116,7 @@ def daily_run(
             gold.eligible_inventory(products), gold.sales_per_product(lines), instant, tiers, default
         )
         day = instant.date()
-        stamped = F.to_date(F.col("processing_timestamp")) == F.lit(day)
+        stamped = utc_date("processing_timestamp") == F.lit(day)
         staged, observed = gates.stage_with_count(rows, gold_table, stamped)
         checks.append(("gold_volume", observed, observed > min_rows))
         if all(ok for _, _, ok in checks):

@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from curata.functions import utc_date
 from curata.sources import tables as store
 
 
@@ -39,7 +40,7 @@ def non_empty_report(inputs: dict[str, DataFrame]) -> DataFrame:
 
 def volume_report(rows: DataFrame, ts_col: str, day: dt.date, more_than: int) -> DataFrame:
     """One row: ``day``, rows whose ``ts_col`` falls on that UTC day, and the verdict."""
-    stamped = F.count_if(F.to_date(F.col(ts_col)) == F.lit(day))
+    stamped = F.count_if(utc_date(ts_col) == F.lit(day))
     return rows.agg(stamped.alias("stamped_rows")).select(
         F.lit(day).alias("day"),
         F.col("stamped_rows").cast("bigint").alias("stamped_rows"),

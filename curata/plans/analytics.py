@@ -12,7 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from curata.functions import folded_lower, folded_upper, number, parse_time, zip5
+from curata.functions import (
+    folded_lower, folded_upper, number, parse_time, utc_date, utc_month, zip5,
+)
 from curata.operators.ranking import top_k
 from curata.plans.gold import sales_per_product, with_category
 from curata.plans.silver import distinct_keyed_rows
@@ -45,7 +47,7 @@ def revenue_per_day(clean_orders: DataFrame, clean_items: DataFrame) -> DataFram
     per_order = _lines_per_order(clean_items)
     return (
         orders.join(per_order, "order_id")
-        .groupBy(F.to_date("purchase_at").alias("day"))
+        .groupBy(utc_date("purchase_at").alias("day"))
         .agg(
             F.count_distinct("order_id").cast("bigint").alias("orders"),
             F.sum("lines").cast("bigint").alias("item_lines"),
@@ -111,7 +113,7 @@ def monthly_sales_by_state(
         .join(per_order, "order_id", "left")
         .select(
             F.coalesce("state", F.lit("unknown")).alias("state"),
-            F.trunc("purchase_at", "month").alias("month"),
+            utc_month("purchase_at").alias("month"),
             "order_id",
             F.coalesce("revenue", F.lit(0.0)).alias("revenue"),
         )
@@ -296,7 +298,7 @@ def approval_delay_by_month(orders: DataFrame) -> DataFrame:
         "order_id",
     )
     hours = (F.unix_micros("approved_at") - F.unix_micros("purchase_at")) / F.lit(3.6e9)
-    return typed.groupBy(F.trunc("purchase_at", "month").alias("month")).agg(
+    return typed.groupBy(utc_month("purchase_at").alias("month")).agg(
         F.count(F.lit(1)).cast("bigint").alias("orders"),
         F.count("approved_at").cast("bigint").alias("approved"),
         F.avg(hours).alias("avg_approval_hours"),

@@ -55,3 +55,15 @@ def test_exact_decimal_keeps_digits(spark):
            .select(exact_decimal("s")).collect()]
     assert str(got[0]) == "-23.545600000000001000"
     assert got[1:] == [None, None, got[3], None] and str(got[3]) == "1.500000000000000000"
+
+
+def test_days_and_months_are_utc_in_any_session_zone(spark):
+    from curata.functions import utc_date, utc_month
+
+    df = spark.range(1).select(F.timestamp_micros(F.lit(1704151800000000)).alias("t"))  # 2024-01-01 23:30 UTC
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        row = df.select(utc_date("t"), utc_month("t")).collect()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert tuple(row) == (dt.date(2024, 1, 1), dt.date(2024, 1, 1))
