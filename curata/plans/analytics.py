@@ -185,14 +185,16 @@ def customer_unique_rollup(clean_customers: DataFrame, clean_orders: DataFrame)
     orders = clean_orders.where(F.col("order_id").isNotNull()).select(
         "customer_id", "order_id", "purchase_at"
     )
-    per_customer = orders.groupBy("customer_id", "order_id").agg(F.min("purchase_at").alias("t"))
+    per_customer = orders.groupBy("customer_id", "order_id").agg(
+        F.min("purchase_at").alias("first"), F.max("purchase_at").alias("last")
+    )
     bought = (
         people.join(per_customer, "customer_id")
         .groupBy("customer_unique_id")
         .agg(
             F.count_distinct("order_id").cast("bigint").alias("orders"),
-            F.min("t").alias("first_purchase"),
-            F.max("t").alias("last_purchase"),
+            F.min("first").alias("first_purchase"),
+            F.max("last").alias("last_purchase"),
         )
     )
     return ids.join(bought, "customer_unique_id", "left").select(
