@@ -5,6 +5,8 @@ import datetime as dt
 import pytest
 
 from curata.jobs import gold, quality, silver
+from curata.jobs.common import RawTables
+from curata.plans import silver as silver_plans
 from tests.conftest import write_parquet
 
 AS_OF = "2025-03-01T06:00:00Z"
@@ -76,3 +78,48 @@ def test_orphan_order_ids_and_review_check(spark, shop):
 
 def test_price_cast_audit(spark, shop):
     assert tuple(quality.run_price_cast_audit(spark, shop).collect()[0]) == (9, 1, 1)
+
+
+@pytest.fixture(scope="module")
+def edge_shop(spark, tmp_path_factory):
+    """Made-up rows for rounding, replayed products and malformed strict values."""
+    root = str(tmp_path_factory.mktemp("edge"))
+    products = [("I", "1.9999984"), ("J", "4"), ("J", "4"), ("K", "3")]
+    write_parquet(spark, [(p, "cat", w, 1) for p, w in products],
+                  "product_id string, product_category_name string, product_weight_g string, product_photos_qty bigint",
+                  f"{root}/raw_products.parquet")
+    items = [("o1", "I", "1.00", "2.00"), ("o1", "J", "2.00", "bad"), (None, "K", "3.00", "1.00")]
+    write_parquet(spark, [(o, i + 1, p, "s1", pr, fr, None) for i, (o, p, pr, fr) in enumerate(items)],
+                  "order_id string, order_item_id bigint, product_id string, seller_id string, price string, "
+                  "freight_value string, shipping_limit_date string", f"{root}/raw_order_items.parquet")
+    write_parquet(spark, [("o1", "c1", "delivered", "2024-01-01 00:00:00", None, None)],
+                  "order_id string, customer_id string, order_status string, order_purchase_timestamp string, "
+                  "order_approved_at string, order_estimated_delivery_date string", f"{root}/raw_orders.parquet")
+    write_parquet(spark, [("o1", 1, "credit_card", 1, "1,50")],
+                  "order_id string, payment_sequential bigint, payment_type string, payment_installments bigint, "
+                  "payment_value string", f"{root}/raw_payments.parquet")
+    return root
+
+
+def test_tier_reads_the_rounded_velocity(spark, edge_shop):
+    rows = {r["product_id"]: r for r in gold.run_replenishment(spark, edge_shop, as_of=AS_OF).collect()}
+    assert (rows["I"]["sales_velocity"], rows["I"]["reorder_status"]) == (0.5, "MONITORIZAR")
+
+
+def test_replayed_product_rows_repeat_in_gold(spark, edge_shop):
+    rows = [r for r in gold.run_replenishment(spark, edge_shop, as_of=AS_OF).collect() if r["product_id"] == "J"]
+    assert len(rows) == 2 and {r["total_sales"] for r in rows} == {1}
+
+
+def test_lines_without_order_ids_count_zero(spark, edge_shop):
+    # K's only line has no order id, so clean lines drop it and K has no sales.
+    sales = {r["product_id"]: r["total_sales"] for r in gold.run_sales_per_product(spark, edge_shop).collect()}
+    assert "K" not in sales and sales == {"I": 1, "J": 1}
+
+
+def test_malformed_strict_values_are_quarantined_by_column(spark, edge_shop):
+    raw = RawTables(spark, edge_shop)
+    assert silver.run_validated_sales(spark, edge_shop).count() == 0
+    errors = sorted(r["bad_columns"] for r in
+                    silver_plans.validated_sales_errors(raw.orders, raw.items, raw.payments).collect())
+    assert errors == ["freight,total_payment", "total_payment"]
