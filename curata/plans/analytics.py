@@ -248,8 +248,9 @@ def approx_distinct_customers_by_state(clean_customers: DataFrame) -> DataFrame:
     )
 
 
-# Rank accuracy of the percentile summaries: 1/10000 of the group's lines.
-QUANTILE_ACCURACY = 10000
+# Rank accuracy of the percentile summaries: 1/1000 of the group's lines, ten times
+# tighter than a 1% rank tolerance, with summaries a tenth the size of 1/10000.
+QUANTILE_ACCURACY = 1000
 
 
 def product_categories(products: DataFrame, translation: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Sketch-based figures stay within their stated error of the exact values."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from curata.jobs import analytics, quality
@@ -30,8 +31,9 @@ def test_distinct_people_per_state(spark):
     assert all(within(approx[s], exact[s]) for s in exact)
 
 
-def test_price_quantile_ranks(spark):
-    root = data_dir("sf0.01")
+@pytest.mark.parametrize("dataset", ["sf0.01", "sf0.1"])
+def test_price_quantile_ranks(spark, dataset):
+    root = data_dir(dataset)
     raw = RawTables(spark, root)
     from curata.plans.analytics import product_categories
 
