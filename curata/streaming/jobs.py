@@ -18,6 +18,8 @@ nothing new to apply) and reads the maintained table back.
 
 from __future__ import annotations
 
+import argparse
+import sys
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -195,3 +197,57 @@ def run_stream_review_fk_check(spark: SparkSession, root: str) -> DataFrame:
         lambda: stream_review_orphans(stream_raw(spark, root, "raw_reviews"), raw.orders, sink, ckpt)
     )
     return spark.read.parquet(sink).select("review_id", "order_id")
+
+
+# --- command line -----------------------------------------------------------------------------
+
+STREAMS = {
+    # name: (Raw table streamed, starter taking (stream, spark, raw_root, target, checkpoint, now))
+    "product_state": (
+        "product_changes",
+        lambda s, spark, root, target, ckpt, now: stream_product_changes(s, target, ckpt, now),
+    ),
+    "sales_counts": (
+        "raw_order_items",
+        lambda s, spark, root, target, ckpt, now: stream_sales_counts(s, target, ckpt, now),
+    ),
+    "silver_order_items": (
+        "raw_order_items",
+        lambda s, spark, root, target, ckpt, now: stream_items_to_silver(s, target, ckpt, now),
+    ),
+    "review_orphans": (
+        "raw_reviews",
+        lambda s, spark, root, target, ckpt, now: stream_review_orphans(
+            s, RawTables(spark, root).orders, target, ckpt, now
+        ),
+    ),
+}
+
+
+def main(argv: list[str] | None = None) -> int:
+    """Run one stream: ``python -m curata.streaming.jobs NAME RAW_ROOT TARGET CHECKPOINT``.
+
+    Without ``--available-now`` the query runs until stopped, one micro-batch a
+    minute; with it, the query consumes what has landed and exits. Restarting on
+    the same checkpoint resumes where the last run stopped.
+    """
+    parser = argparse.ArgumentParser(prog="curata.streaming.jobs", description=main.__doc__)
+    parser.add_argument("name", choices=sorted(STREAMS))
+    parser.add_argument("raw_root")
+    parser.add_argument("target")
+    parser.add_argument("checkpoint")
+    parser.add_argument("--available-now", action="store_true")
+    parser.add_argument("--max-files-per-trigger", type=int, default=None)
+    args = parser.parse_args(sys.argv[1:] if argv is None else argv)
+    spark = prepare(SparkSession.builder.appName(f"stream-{args.name}").getOrCreate())
+    if args.name == "sales_counts":
+        _use_rocksdb_state(spark)
+    table, start = STREAMS[args.name]
+    stream = stream_raw(spark, args.raw_root, table, args.max_files_per_trigger)
+    query = start(stream, spark, args.raw_root, args.target, args.checkpoint, args.available_now)
+    query.awaitTermination()
+    return 0 if query.exception() is None else 1
+
+
+if __name__ == "__main__":
+    raise SystemExit(main())
