@@ -13,16 +13,18 @@ def within(estimate, exact):
     return estimate == exact if exact <= 100 else abs(estimate - exact) <= 0.05 * exact
 
 
-def test_column_cardinality(spark):
-    root = data_dir("sf0.1")
+@pytest.mark.parametrize("dataset", ["sf0.1", "odd"])
+def test_column_cardinality(spark, dataset):
+    root = data_dir(dataset)
     exact = {(r[0], r[1]): r[6] for r in quality.run_raw_column_profile(spark, root).collect()}
     approx = {(r[0], r[1]): r[2] for r in quality.run_approx_column_cardinality(spark, root).collect()}
     assert approx.keys() == exact.keys()
     assert all(within(approx[k], exact[k]) for k in exact)
 
 
-def test_distinct_people_per_state(spark):
-    root = data_dir("sf0.1")
+@pytest.mark.parametrize("dataset", ["sf0.1", "odd"])
+def test_distinct_people_per_state(spark, dataset):
+    root = data_dir(dataset)
     customers = silver.clean_customers(RawTables(spark, root).customers)
     exact = {r[0]: r[1] for r in customers.groupBy(F.upper(F.trim("customer_state"))).agg(
         F.count_distinct("customer_unique_id")).collect()}
