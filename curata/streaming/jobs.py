@@ -73,6 +73,42 @@ def stream_product_changes(
     return _start(writer, checkpoint, available_now)
 
 
+# --- product history from the change log ---------------------------------------------------
+
+CHANGE_SCHEMA = (
+    "log_position bigint, product_id string, change_type string, source_ts timestamp, "
+    "ingested_at timestamp, product_category_name string, product_weight_g string"
+)
+
+
+def one_row_per_change(rows: DataFrame) -> DataFrame:
+    """Landing replays share a log position and are identical: keep one."""
+    return rows.dropDuplicates(["log_position"])
+
+
+def change_set(table: str, compact_every: int = 16) -> KeyedState:
+    """Every change seen so far, once each, merge-on-read."""
+    return KeyedState(table, one_row_per_change, CHANGE_SCHEMA, compact_every)
+
+
+def stream_product_history(
+    changes: DataFrame, table: str, checkpoint: str, available_now: bool = True,
+    compact_every: int = 16,
+) -> StreamingQuery:
+    """Keep the change set current; the versioned history is derived from it on read."""
+    state = change_set(table, compact_every)
+    writer = changes.writeStream.foreachBatch(state.foreach_batch(lambda b: b))
+    return _start(writer, checkpoint, available_now)
+
+
+def read_product_history(spark: SparkSession, table: str) -> DataFrame:
+    """Versions with validity intervals from the changes stored so far."""
+    rows = change_set(table).read(spark)
+    if rows is None:
+        rows = spark.createDataFrame([], CHANGE_SCHEMA)
+    return change_ops.history_versions(rows)
+
+
 # --- running sales counts -------------------------------------------------------------------
 
 COUNT_SCHEMA = "product_id string, total_sales bigint"
@@ -163,6 +199,16 @@ def run_products_stream_changes(spark: SparkSession, root: str) -> DataFrame:
     return change_ops.live_rows(state)
 
 
+def run_stream_product_history(spark: SparkSession, root: str) -> DataFrame:
+    prepare(spark)
+    folder = run_folder(spark, "product_history")
+    table, ckpt = f"{folder}/product_changes", f"{folder}/_checkpoint"
+    run_until_caught_up(
+        lambda: stream_product_history(stream_raw(spark, root, "product_changes"), table, ckpt)
+    )
+    return read_product_history(spark, table)
+
+
 def run_stream_sales_counts(spark: SparkSession, root: str) -> DataFrame:
     prepare(spark)
     _use_rocksdb_state(spark)
@@ -207,6 +253,10 @@ STREAMS = {
         "product_changes",
         lambda s, spark, root, target, ckpt, now: stream_product_changes(s, target, ckpt, now),
     ),
+    "product_history": (
+        "product_changes",
+        lambda s, spark, root, target, ckpt, now: stream_product_history(s, target, ckpt, now),
+    ),
     "sales_counts": (
         "raw_order_items",
         lambda s, spark, root, target, ckpt, now: stream_sales_counts(s, target, ckpt, now),

@@ -75,6 +75,7 @@ JOBS = {
     "land_raw_snapshot": ingest.run_land_raw_snapshot,
     "products_stream_changes": streams.run_products_stream_changes,
     "stream_sales_counts": streams.run_stream_sales_counts,
+    "stream_product_history": streams.run_stream_product_history,
     "stream_items_to_silver": streams.run_stream_items_to_silver,
     "stream_review_fk_check": streams.run_stream_review_fk_check,
 }

@@ -55,3 +55,15 @@ def test_sales_counts_and_silver_stream(spark, scratch):
     clean, quarantined = streams.read_streamed_items(spark, sink)
     assert sorted(map(tuple, clean.collect()), key=str) == sorted(map(tuple, silver.clean_order_items(items).collect()), key=str)
     assert clean.count() + quarantined.count() == items.count()
+
+
+def test_product_history_stream_matches_batch(spark, scratch):
+    land_in_files(spark, "product_changes", scratch, 4)
+    table, ckpt = f"{scratch}/history", f"{scratch}/ckpt_history"
+    for _ in range(2):
+        streams.stream_product_history(
+            stream_raw(spark, scratch, "product_changes", 1), table, ckpt, compact_every=3
+        ).awaitTermination()
+    got = sorted(tuple(r) for r in streams.read_product_history(spark, table).collect())
+    batch = RawTables(spark, data_dir("sf0.01")).changes
+    assert got == sorted(tuple(r) for r in ops.history_versions(batch).collect())
