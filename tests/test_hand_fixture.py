@@ -123,3 +123,15 @@ def test_malformed_strict_values_are_quarantined_by_column(spark, edge_shop):
     errors = sorted(r["bad_columns"] for r in
                     silver_plans.validated_sales_errors(raw.orders, raw.items, raw.payments).collect())
     assert errors == ["freight,total_payment", "total_payment"]
+
+
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_every_raw_line_is_clean_or_quarantined(spark, dataset):
+    from tests.conftest import data_dir
+
+    items = RawTables(spark, data_dir(dataset)).items
+    clean = silver_plans.clean_order_items(items).count()
+    quarantined = silver_plans.quarantine_order_items(items)
+    assert clean + quarantined.count() == items.count()
+    reasons = {r[0] for r in quarantined.select("reason").distinct().collect()}
+    assert reasons <= {"missing_order_id", "missing_product_id", "missing_price", "malformed_price"}
