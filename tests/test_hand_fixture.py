@@ -7,7 +7,7 @@ import pytest
 from curata.jobs import gold, quality, silver
 from curata.jobs.common import RawTables
 from curata.plans import silver as silver_plans
-from tests.conftest import write_parquet
+from tests.conftest import data_dir, write_parquet
 
 AS_OF = "2025-03-01T06:00:00Z"
 
@@ -127,8 +127,6 @@ def test_malformed_strict_values_are_quarantined_by_column(spark, edge_shop):
 
 @pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
 def test_every_raw_line_is_clean_or_quarantined(spark, dataset):
-    from tests.conftest import data_dir
-
     items = RawTables(spark, data_dir(dataset)).items
     clean = silver_plans.clean_order_items(items).count()
     quarantined = silver_plans.quarantine_order_items(items)
