@@ -39,17 +39,21 @@ def _rejection_reason() -> Column:
 def order_items_outcome(items: DataFrame) -> DataFrame:
     """Every raw order line tagged with its cleaning outcome, in one pass.
 
-    ``reason`` is NULL for lines that pass. Passing lines carry the typed Silver
-    columns; all lines keep their raw columns, so one scan feeds both the Silver
-    table and its quarantine.
+    ``reason`` is NULL for lines that pass. One scan feeds both the Silver table
+    and its quarantine: passing lines carry the typed values and rejected lines
+    the raw text they were rejected for, so neither kind stores both.
     """
+    reason = _rejection_reason()
+    rejected, passed = reason.isNotNull(), reason.isNull()
+    raw_text = ["price", "freight_value", "shipping_limit_date"]
     return items.select(
-        *ORDER_ITEM_RAW_COLUMNS,
-        _rejection_reason().alias("reason"),
+        *[F.when(rejected, F.col(c)).alias(c) if c in raw_text else F.col(c)
+          for c in ORDER_ITEM_RAW_COLUMNS],
+        reason.alias("reason"),
         F.col("order_item_id").cast("string").alias("item_number"),
-        number("price").alias("price_value"),
-        number("freight_value").alias("freight"),
-        parse_time("shipping_limit_date").alias("ship_by"),
+        F.when(passed, number("price")).alias("price_value"),
+        F.when(passed, number("freight_value")).alias("freight"),
+        F.when(passed, parse_time("shipping_limit_date")).alias("ship_by"),
     )
 
 
