@@ -72,6 +72,12 @@ def run_validated_sales(spark: SparkSession, root: str) -> DataFrame:
     checked = silver.validated_sales_checked(raw.orders, raw.items, raw.payments).withColumn(
         "outcome", F.when(F.col("bad_columns").isNull(), "valid").otherwise("error")
     )
+    # Valid rows need only their typed values; the raw text stays on error rows.
+    texts = [c for c in checked.columns if c.endswith("_text")]
+    checked = checked.select(
+        *[F.when(F.col("outcome") == "error", F.col(c)).alias(c) if c in texts else F.col(c)
+          for c in checked.columns]
+    )
     staged = replace_table(checked, f"{run_folder(spark, 'validated_sales')}/validated_sales",
                            partition_by=["outcome"])
     location = curated_location(spark)
