@@ -7,9 +7,13 @@ from curata.functions.parse import (
     is_number_text,
     is_time_text,
     exact_number,
+    exact_total,
+    nearest_double,
     number,
     parse_seconds,
     parse_time,
+    stable_avg,
+    stable_sum,
 )
 from curata.functions.text import folded_lower, folded_upper, zip5
 from curata.functions.time import utc_date, utc_month
@@ -23,9 +27,13 @@ __all__ = [
     "is_number_text",
     "is_time_text",
     "exact_number",
+    "exact_total",
+    "nearest_double",
     "number",
     "parse_seconds",
     "parse_time",
+    "stable_avg",
+    "stable_sum",
     "utc_date",
     "utc_month",
     "zip5",

@@ -98,3 +98,35 @@ def exact_number(c: Column | str) -> Column:
     """
     t = F.trim(_col(c))
     return F.when(t.rlike(NUMBER_TEXT), t.try_cast("decimal(38,18)"))
+
+
+EXACT_TOTAL = "decimal(38,10)"
+
+
+def exact_total(c: Column | str) -> Column:
+    """Exact decimal sum of double values (10 fraction digits).
+
+    Ten fraction digits hold any two-decimal money amount exactly; values that
+    do not fit (infinite, or beyond 28 integer digits) are left out.
+    """
+    return F.sum(_col(c).try_cast(EXACT_TOTAL))
+
+
+def nearest_double(c: Column | str) -> Column:
+    """The double nearest to an exact decimal, read through its decimal text."""
+    return _col(c).cast("string").cast("double")
+
+
+def stable_sum(c: Column | str) -> Column:
+    """Sum of doubles that does not depend on row order or partitioning.
+
+    A plain double sum differs in the last bits from run to run as partitions
+    arrive in a different order; this one is the double nearest to the exact
+    total.
+    """
+    return nearest_double(exact_total(c))
+
+
+def stable_avg(c: Column | str) -> Column:
+    """Mean of the values counted by ``stable_sum``, as a double."""
+    return stable_sum(c) / F.count(_col(c).try_cast(EXACT_TOTAL)).cast("double")

@@ -13,8 +13,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from curata.functions import (
-    folded_lower, folded_upper, number, parse_time, utc_date, utc_month, zip5,
+    exact_total, folded_lower, folded_upper, nearest_double, number, parse_time, stable_sum,
+    utc_date, utc_month, zip5,
 )
+from curata.functions.parse import EXACT_TOTAL
 from curata.operators.ranking import top_k
 from curata.plans.gold import sales_per_product, with_category
 from curata.plans.silver import distinct_keyed_rows
@@ -32,7 +34,7 @@ def _valid_orders(clean_orders: DataFrame) -> DataFrame:
 def _lines_per_order(clean_items: DataFrame) -> DataFrame:
     """Distinct clean lines reduced to (order_id, lines, revenue)."""
     return distinct_keyed_rows(clean_items, "order_id").groupBy("order_id").agg(
-        F.count(F.lit(1)).alias("lines"), F.sum("price").alias("revenue")
+        F.count(F.lit(1)).alias("lines"), exact_total("price").alias("revenue")
     )
 
 
@@ -51,7 +53,7 @@ def revenue_per_day(clean_orders: DataFrame, clean_items: DataFrame) -> DataFram
         .agg(
             F.count_distinct("order_id").cast("bigint").alias("orders"),
             F.sum("lines").cast("bigint").alias("item_lines"),
-            F.sum("revenue").alias("revenue"),
+            nearest_double(F.sum("revenue")).alias("revenue"),
         )
     )
 
@@ -72,7 +74,7 @@ def seller_scorecard(clean_items: DataFrame, typed_reviews: DataFrame) -> DataFr
     sales = lines.groupBy("seller_id").agg(
         F.count(F.lit(1)).cast("bigint").alias("item_lines"),
         F.count_distinct("order_id").cast("bigint").alias("orders"),
-        F.sum("price").alias("revenue"),
+        stable_sum("price").alias("revenue"),
     )
     pairs = lines.select("seller_id", "order_id").distinct()
     scores = (
@@ -115,12 +117,12 @@ def monthly_sales_by_state(
             F.coalesce("state", F.lit("unknown")).alias("state"),
             utc_month("purchase_at").alias("month"),
             "order_id",
-            F.coalesce("revenue", F.lit(0.0)).alias("revenue"),
+            F.coalesce("revenue", F.lit(0).cast(EXACT_TOTAL)).alias("revenue"),
         )
         .groupBy("state", "month")
         .agg(
             F.count_distinct("order_id").cast("bigint").alias("orders"),
-            F.sum("revenue").alias("revenue"),
+            nearest_double(F.sum("revenue")).alias("revenue"),
         )
     )
 
@@ -130,15 +132,18 @@ def payment_type_mix(clean_payments: DataFrame) -> DataFrame:
 
     The grand total is a sum over the per-type rows (a handful), taken with a
     window over that small result rather than a second pass over payments.
+    Totals stay exact decimals until the final doubles are read.
     """
     per_type = clean_payments.distinct().groupBy("payment_type").agg(
         F.count(F.lit(1)).cast("bigint").alias("payments"),
         F.count_distinct("order_id").cast("bigint").alias("orders"),
-        F.coalesce(F.sum("amount"), F.lit(0.0)).alias("total_amount"),
+        F.coalesce(exact_total("amount"), F.lit(0).cast(EXACT_TOTAL)).alias("exact_amount"),
     )
-    grand = F.sum("total_amount").over(Window.partitionBy(F.lit(1)))
-    return per_type.withColumn(
-        "amount_share", F.when(grand != 0, F.col("total_amount") / grand)
+    grand = F.sum("exact_amount").over(Window.partitionBy(F.lit(1)))
+    return per_type.select(
+        "payment_type", "payments", "orders",
+        nearest_double("exact_amount").alias("total_amount"),
+        F.when(grand != 0, nearest_double("exact_amount") / nearest_double(grand)).alias("amount_share"),
     )
 
 
@@ -300,11 +305,13 @@ def approval_delay_by_month(orders: DataFrame) -> DataFrame:
         ).where(F.col("purchase_at").isNotNull()),
         "order_id",
     )
-    hours = (F.unix_micros("approved_at") - F.unix_micros("purchase_at")) / F.lit(3.6e9)
+    # Exact integer microseconds are summed, so the mean does not depend on order.
+    delay = F.unix_micros("approved_at") - F.unix_micros("purchase_at")
+    mean_hours = F.sum(delay).cast("double") / F.count(delay).cast("double") / F.lit(3.6e9)
     return typed.groupBy(utc_month("purchase_at").alias("month")).agg(
         F.count(F.lit(1)).cast("bigint").alias("orders"),
         F.count("approved_at").cast("bigint").alias("approved"),
-        F.avg(hours).alias("avg_approval_hours"),
+        mean_hours.alias("avg_approval_hours"),
         F.count_if(F.col("approved_at") < F.col("purchase_at")).cast("bigint").alias(
             "approved_before_purchase"
         ),

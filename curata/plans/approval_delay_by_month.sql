@@ -4,6 +4,6 @@ WITH o AS (
   FROM raw_orders WHERE order_id IS NOT NULL
 )
 SELECT CAST(date_trunc('month', purchase_at) AS DATE) AS month, count(*) AS orders, count(approved_at) AS approved,
-       avg((epoch_us(approved_at) - epoch_us(purchase_at)) / 3600000000.0) AS avg_approval_hours,
+       CAST(sum(epoch_us(approved_at) - epoch_us(purchase_at)) AS DOUBLE) / CAST(count(approved_at) AS DOUBLE) / CAST(3600000000 AS DOUBLE) AS avg_approval_hours,
        count(*) FILTER (WHERE approved_at < purchase_at) AS approved_before_purchase
 FROM o WHERE purchase_at IS NOT NULL GROUP BY 1

@@ -25,5 +25,6 @@ good AS (
 ),
 once AS (SELECT DISTINCT order_id, order_item_id, product_id, seller_id, price_text, freight_value, shipping_limit_date, price FROM good)
 SELECT (SELECT count(*) FROM good) AS sales_rows, (SELECT count(*) FROM once) AS item_rows,
-       (SELECT sum(price) FROM good) AS price_sum, (SELECT sum(price) FROM once) AS price_sum_once,
-       (SELECT sum(price) FROM good) - (SELECT sum(price) FROM once) AS overstatement
+       (SELECT CAST(CAST(sum(TRY_CAST(price AS DECIMAL(38,10))) AS VARCHAR) AS DOUBLE) FROM good) AS price_sum,
+       (SELECT CAST(CAST(sum(TRY_CAST(price AS DECIMAL(38,10))) AS VARCHAR) AS DOUBLE) FROM once) AS price_sum_once,
+       CAST(CAST((SELECT sum(TRY_CAST(price AS DECIMAL(38,10))) FROM good) - (SELECT sum(TRY_CAST(price AS DECIMAL(38,10))) FROM once) AS VARCHAR) AS DOUBLE) AS overstatement

@@ -15,7 +15,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curata.functions import exact_number, folded_upper, is_number_text, zip5
+from curata.functions import (
+    exact_number, folded_upper, is_number_text, nearest_double, stable_avg, stable_sum, zip5,
+)
+from curata.functions.parse import EXACT_TOTAL
 from curata.operators.joins import not_in, orphans
 from curata.plans.gold import instant_literal
 from curata.plans.silver import distinct_keyed_rows
@@ -107,7 +110,7 @@ def null_audit(orders: DataFrame, typed_items: DataFrame, payments: DataFrame) -
 def price_stats(typed_items: DataFrame) -> DataFrame:
     """Sum, mean and maximum of non-null line prices (all NULL when there are none)."""
     return typed_items.agg(
-        F.sum("price").alias("price_sum"), F.avg("price").alias("price_avg"),
+        stable_sum("price").alias("price_sum"), stable_avg("price").alias("price_avg"),
         F.max("price").alias("price_max"),
     )
 
@@ -132,7 +135,7 @@ def validated_sales_summary(sales: DataFrame) -> DataFrame:
     """Rows, price sum (fan-out included) and NULL prices of validated sales."""
     return sales.agg(
         F.count(F.lit(1)).cast("bigint").alias("sales_rows"),
-        F.sum("price").alias("price_sum"),
+        stable_sum("price").alias("price_sum"),
         F.count_if(F.col("price").isNull()).cast("bigint").alias("null_prices"),
     )
 
@@ -350,14 +353,19 @@ def fanout_audit(checked_sales_with_items: DataFrame) -> DataFrame:
     ]
     per_item = good.groupBy(*item_identity).agg(
         F.count(F.lit(1)).alias("pairs"), F.first("price").alias("price")
-    )
-    return per_item.agg(
+    ).withColumn("exact_price", F.col("price").try_cast(EXACT_TOTAL))
+    # Exact decimal totals keep the difference free of rounding noise.
+    totals = per_item.agg(
         _as_bigint(F.sum("pairs")).alias("sales_rows"),
         F.count(F.lit(1)).cast("bigint").alias("item_rows"),
-        F.sum(F.col("price") * F.col("pairs")).alias("price_sum"),
-        F.sum("price").alias("price_sum_once"),
-    ).withColumn("overstatement", F.col("price_sum") - F.col("price_sum_once")).select(
-        "sales_rows", "item_rows", "price_sum", "price_sum_once", "overstatement"
+        F.sum(F.col("exact_price") * F.col("pairs")).alias("all_pairs"),
+        F.sum("exact_price").alias("once"),
+    )
+    return totals.select(
+        "sales_rows", "item_rows",
+        nearest_double("all_pairs").alias("price_sum"),
+        nearest_double("once").alias("price_sum_once"),
+        nearest_double(F.col("all_pairs") - F.col("once")).alias("overstatement"),
     )
 
 

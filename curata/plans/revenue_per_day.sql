@@ -10,5 +10,5 @@ l AS (SELECT DISTINCT * FROM (SELECT order_id, CAST(order_item_id AS VARCHAR) AS
   FROM raw_order_items
   WHERE order_id IS NOT NULL AND product_id IS NOT NULL
     AND CASE WHEN regexp_full_match(trim(price), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN CAST(trim(price) AS DOUBLE) END IS NOT NULL) AS b)
-SELECT CAST(o.purchase_at AS DATE) AS day, count(DISTINCT o.order_id) AS orders, count(*) AS item_lines, sum(l.price) AS revenue
+SELECT CAST(o.purchase_at AS DATE) AS day, count(DISTINCT o.order_id) AS orders, count(*) AS item_lines, CAST(CAST(sum(TRY_CAST(l.price AS DECIMAL(38,10))) AS VARCHAR) AS DOUBLE) AS revenue
 FROM o JOIN l ON o.order_id = l.order_id GROUP BY 1
