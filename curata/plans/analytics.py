@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from curata.functions import (
-    exact_total, folded_lower, folded_upper, nearest_double, number, parse_time, stable_sum,
+    exact_number, exact_total, folded_lower, folded_upper, nearest_double, number, parse_time, stable_sum,
     utc_date, utc_month, zip5,
 )
 from curata.functions.parse import EXACT_TOTAL
@@ -210,13 +210,19 @@ def customer_unique_rollup(clean_customers: DataFrame, clean_orders: DataFrame)
 
 
 def zip_centroids(geo: DataFrame) -> DataFrame:
-    """Mean coordinate per exact zip code over points where both values are number text."""
-    lat, lng = number("lat"), number("lng")
+    """Mean coordinate per exact zip code over points where both values are number text.
+
+    Coordinates are summed as exact decimals parsed from their text and the mean
+    is read back as a double, so it is the same on every run however the
+    points are partitioned.
+    """
+    lat, lng = exact_number("lat"), exact_number("lng")
     usable = lat.isNotNull() & lng.isNotNull()
+    points = F.count_if(usable)
     return geo.groupBy("zip_code").agg(
-        F.count_if(usable).cast("bigint").alias("points"),
-        F.avg(F.when(usable, lat)).alias("latitude"),
-        F.avg(F.when(usable, lng)).alias("longitude"),
+        points.cast("bigint").alias("points"),
+        (nearest_double(F.sum(F.when(usable, lat))) / points.cast("double")).alias("latitude"),
+        (nearest_double(F.sum(F.when(usable, lng))) / points.cast("double")).alias("longitude"),
     )
 
 
