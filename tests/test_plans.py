@@ -69,3 +69,19 @@ def test_columns_are_pruned_at_the_scan(spark):
     raw = RawTables(spark, data_dir("sf0.01"))
     plan = plan_text(quality_plans.price_stats(silver.typed_order_items(raw.items)))
     assert "ReadSchema: struct<price:string>" in plan
+
+
+def test_money_totals_do_not_depend_on_partitioning(spark):
+    from curata.jobs import analytics
+
+    results = []
+    for partitions in ("3", "17"):
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+        try:
+            rows = analytics.run_revenue_per_day(spark, data_dir("sf0.01")).collect()
+            results.append(sorted((r["day"], r["revenue"]) for r in rows))
+        finally:
+            spark.conf.set("spark.sql.shuffle.partitions", "4")
+            spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert results[0] == results[1]
