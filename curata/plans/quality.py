@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curata.functions import (
-    exact_number, folded_upper, is_number_text, nearest_double, stable_avg, stable_sum, zip5,
+    exact_number, exact_total, folded_upper, is_number_text, nearest_double, stable_avg,
+    stable_sum, zip5,
 )
 from curata.functions.parse import EXACT_TOTAL
 from curata.operators.joins import not_in, orphans
@@ -144,8 +145,8 @@ def order_items_summary(clean_items: DataFrame) -> DataFrame:
     """Line count, mean and sum of price rounded half-up to cents, and NULL prices."""
     return clean_items.agg(
         F.count(F.lit(1)).cast("bigint").alias("total_items"),
-        F.round(F.avg("price"), 2).alias("avg_price"),
-        F.round(F.sum("price"), 2).alias("total_revenue"),
+        F.round(stable_avg("price"), 2).alias("avg_price"),
+        F.round(exact_total("price"), 2).cast("double").alias("total_revenue"),
         F.count_if(F.col("price").isNull()).cast("bigint").alias("null_prices"),
     )
 
