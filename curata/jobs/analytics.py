@@ -9,16 +9,19 @@ from curata.plans import analytics, silver
 
 
 def run_revenue_per_day(spark: SparkSession, root: str) -> DataFrame:
+    """Orders, lines and revenue per UTC purchase day, cancelled orders excluded."""
     raw = RawTables(spark, root)
     return analytics.revenue_per_day(silver.clean_orders(raw.orders), silver.clean_order_items(raw.items))
 
 
 def run_seller_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    """Lines, orders, revenue and mean review score per seller."""
     raw = RawTables(spark, root)
     return analytics.seller_scorecard(silver.clean_order_items(raw.items), silver.typed_reviews(raw.reviews))
 
 
 def run_review_score_by_product(spark: SparkSession, root: str) -> DataFrame:
+    """Mean review score per product over the orders containing it."""
     raw = RawTables(spark, root)
     return analytics.review_score_by_product(
         silver.clean_order_items(raw.items), silver.typed_reviews(raw.reviews)
@@ -26,6 +29,7 @@ def run_review_score_by_product(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_monthly_sales_by_state(spark: SparkSession, root: str) -> DataFrame:
+    """Orders and revenue per customer state and UTC purchase month."""
     raw = RawTables(spark, root)
     return analytics.monthly_sales_by_state(
         silver.clean_orders(raw.orders), silver.clean_order_items(raw.items),
@@ -34,19 +38,23 @@ def run_monthly_sales_by_state(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_payment_type_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Payments, orders and amount per payment type with its share."""
     return analytics.payment_type_mix(silver.clean_payments(RawTables(spark, root).payments))
 
 
 def run_top_products_by_lines(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The k products with most sales lines and their share."""
     lines = silver.sales_lines(silver.clean_order_items(RawTables(spark, root).items))
     return analytics.top_products_by_lines(lines, k)
 
 
 def run_order_status_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct orders per normalised status."""
     return analytics.order_status_counts(RawTables(spark, root).orders)
 
 
 def run_customer_unique_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Customer ids, orders, first and last purchase per person."""
     raw = RawTables(spark, root)
     return analytics.customer_unique_rollup(
         silver.clean_customers(raw.customers), silver.clean_orders(raw.orders)
@@ -54,10 +62,12 @@ def run_customer_unique_rollup(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_zip_centroids(spark: SparkSession, root: str) -> DataFrame:
+    """Mean coordinate per zip code."""
     return analytics.zip_centroids(RawTables(spark, root).geolocation)
 
 
 def run_customer_geo_enrichment(spark: SparkSession, root: str) -> DataFrame:
+    """Each customer with the centroid of its padded zip code."""
     raw = RawTables(spark, root)
     return analytics.customer_geo_enrichment(
         silver.clean_customers(raw.customers), analytics.zip_centroids(raw.geolocation)
@@ -65,12 +75,14 @@ def run_customer_geo_enrichment(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_approx_distinct_customers_by_state(spark: SparkSession, root: str) -> DataFrame:
+    """Sketch estimate of distinct people per state."""
     return analytics.approx_distinct_customers_by_state(
         silver.clean_customers(RawTables(spark, root).customers)
     )
 
 
 def run_approx_price_quantiles_by_category(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate p50, p90, p99 line price per category."""
     raw = RawTables(spark, root)
     return analytics.approx_price_quantiles_by_category(
         silver.sales_lines(silver.clean_order_items(raw.items)), raw.products, raw.categories
@@ -78,4 +90,5 @@ def run_approx_price_quantiles_by_category(spark: SparkSession, root: str) -> Da
 
 
 def run_approval_delay_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Approval delay and early approvals per UTC purchase month."""
     return analytics.approval_delay_by_month(RawTables(spark, root).orders)

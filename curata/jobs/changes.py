@@ -27,6 +27,7 @@ def apply_changes(
 
 
 def run_products_apply_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Fold the whole change log into a new product state version; live rows."""
     raw = RawTables(spark, root)
     table = f"{run_folder(spark, 'products_state')}/products_state"
     staged = apply_changes(spark, raw.changes, table)
@@ -38,14 +39,17 @@ DEFAULT_AS_OF = "2023-07-01T00:00:00Z"
 
 
 def run_products_as_of(spark: SparkSession, root: str, t=None) -> DataFrame:
+    """Live products as they stood at instant ``t``."""
     changes = ops.changes_until(RawTables(spark, root).changes,
                                 instant_literal(as_of_instant(t or DEFAULT_AS_OF)))
     return ops.live_rows(ops.fold_changes(ops.change_rows(changes)))
 
 
 def run_product_history_versions(spark: SparkSession, root: str) -> DataFrame:
+    """Product versions with validity intervals."""
     return ops.history_versions(RawTables(spark, root).changes)
 
 
 def run_change_log_audit(spark: SparkSession, root: str, late_after_hours: float = 24) -> DataFrame:
+    """Replays, late arrivals, deletes and keys of the change log."""
     return ops.change_log_audit(RawTables(spark, root).changes, int(late_after_hours * 3600))

@@ -42,11 +42,13 @@ def build_replenishment(
 
 
 def run_eligible_inventory(spark: SparkSession, root: str) -> DataFrame:
+    """Products with a known id and a positive weight."""
     products, _ = gold_inputs(RawTables(spark, root))
     return gold.eligible_inventory(products)
 
 
 def run_sales_per_product(spark: SparkSession, root: str) -> DataFrame:
+    """Sales lines per product, the demand side of replenishment."""
     _, lines = gold_inputs(RawTables(spark, root))
     return gold.sales_per_product(lines)
 
@@ -65,6 +67,7 @@ def publish_replenishment(
 
 
 def run_replenishment(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Build Gold with one run instant, publish it as a full replacement, read it back."""
     products, lines = gold_inputs(RawTables(spark, root))
     table = f"{run_folder(spark, 'gold')}/replenishment"
     staged = publish_replenishment(spark, products, lines, table, as_of)
@@ -72,6 +75,7 @@ def run_replenishment(spark: SparkSession, root: str, as_of=None) -> DataFrame:
 
 
 def run_silver_input_gate(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each Gold input holds at least one row."""
     products, lines = gold_inputs(RawTables(spark, root))
     return gates.non_empty_report({"clean_products": products, "sales_lines": lines})
 
@@ -135,6 +139,7 @@ def run_replenishment_daily_run(
 
 
 def run_replenishment_current_inventory(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Gold against the live product state folded from the change log."""
     raw = RawTables(spark, root)
     _, lines = gold_inputs(raw)
     current = change_ops.live_rows(change_ops.fold_changes(change_ops.change_rows(raw.changes)))
@@ -144,6 +149,7 @@ def run_replenishment_current_inventory(spark: SparkSession, root: str, as_of=No
 
 
 def run_replenishment_by_category(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Gold products and sales per English category and reorder status."""
     raw = RawTables(spark, root)
     products, lines = gold_inputs(raw)
     rows = build_replenishment(
@@ -172,6 +178,7 @@ def run_replenishment_window(
 
 
 def run_most_urgent_products(spark: SparkSession, root: str, k: int = 20, as_of=None) -> DataFrame:
+    """The k products with the highest sales velocity, ranked."""
     products, lines = gold_inputs(RawTables(spark, root))
     return gold.most_urgent_products(build_replenishment(products, lines, gold.as_of_instant(as_of)), k)
 

@@ -23,6 +23,7 @@ def land_snapshot(source: DataFrame, raw_table: str) -> store.Staged:
 
 
 def run_land_raw_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """Copy the landed order lines into the Raw store as a new snapshot and read it back."""
     source = RawTables(spark, root).items
     table = f"{run_folder(spark, 'raw_store')}/raw_order_items"
     staged = land_snapshot(source, table)

@@ -12,10 +12,12 @@ from curata.sources.raw import PROFILED_TABLES
 
 
 def run_item_totals_preview(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
+    """First n lines with price plus freight, to eyeball the casts."""
     return quality.item_totals_preview(silver.typed_order_items(RawTables(spark, root).items), n)
 
 
 def run_row_counts_wide(spark: SparkSession, root: str) -> DataFrame:
+    """One row with the sizes of the orders, order-line and payment views."""
     raw = RawTables(spark, root)
     return quality.row_counts_wide({
         "total_orders": silver.clean_orders(raw.orders),
@@ -37,6 +39,7 @@ VIEW_LABELS = {
 
 
 def run_row_counts_long(spark: SparkSession, root: str) -> DataFrame:
+    """Size of each curated view with its source domain and owner."""
     raw = RawTables(spark, root)
     views = {
         "clean_customers": silver.clean_customers(raw.customers),
@@ -51,6 +54,7 @@ def run_row_counts_long(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_null_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Missing purchase times, prices and amounts over the order fan-out."""
     raw = RawTables(spark, root)
     return quality.null_audit(
         silver.clean_orders(raw.orders), silver.typed_order_items(raw.items),
@@ -59,10 +63,12 @@ def run_null_audit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_price_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Sum, mean and maximum line price."""
     return quality.price_stats(silver.typed_order_items(RawTables(spark, root).items))
 
 
 def run_orphan_item_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Line order ids missing from the orders, with NOT IN semantics."""
     raw = RawTables(spark, root)
     return quality.orphan_item_orders(
         silver.typed_order_items(raw.items), silver.clean_orders(raw.orders)
@@ -70,15 +76,18 @@ def run_orphan_item_orders(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_price_cast_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Missing and malformed raw line prices."""
     return quality.cast_audit(RawTables(spark, root).items, "price")
 
 
 def run_validated_sales_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Rows, price total and missing prices of validated sales."""
     raw = RawTables(spark, root)
     return quality.validated_sales_summary(silver.validated_sales(raw.orders, raw.items, raw.payments))
 
 
 def run_order_items_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Line count, rounded mean and total price of the Silver lines."""
     return quality.order_items_summary(silver.clean_order_items(RawTables(spark, root).items))
 
 
@@ -108,6 +117,7 @@ def main(argv: list[str] | None = None) -> int:
 
 
 def run_referential_integrity_report(spark: SparkSession, root: str) -> DataFrame:
+    """Orphan rows and keys for every Raw foreign key."""
     raw = RawTables(spark, root)
     names = {"raw_orders", "raw_order_items", "raw_payments", "raw_reviews", "raw_products",
              "raw_customers"}
@@ -115,17 +125,20 @@ def run_referential_integrity_report(spark: SparkSession, root: str) -> DataFram
 
 
 def run_raw_duplicate_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Rows, distinct rows and replays per landed table."""
     raw = RawTables(spark, root)
     names = [*PROFILED_TABLES, "product_changes", "category_translation"]
     return quality.duplicate_audit({n: raw[n] for n in names})
 
 
 def run_key_uniqueness_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Presence and uniqueness of each table's natural key."""
     raw = RawTables(spark, root)
     return quality.key_uniqueness_audit({n: raw[n] for n in quality.NATURAL_KEYS})
 
 
 def run_ship_by_before_purchase(spark: SparkSession, root: str) -> DataFrame:
+    """Lines whose shipping deadline precedes the purchase."""
     raw = RawTables(spark, root)
     return quality.ship_by_before_purchase(
         silver.clean_order_items(raw.items), silver.clean_orders(raw.orders)
@@ -133,11 +146,13 @@ def run_ship_by_before_purchase(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_payment_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Per order: exact line cost against exact amount paid."""
     raw = RawTables(spark, root)
     return quality.payment_reconciliation(raw.orders, raw.items, raw.payments)
 
 
 def run_fanout_audit(spark: SparkSession, root: str) -> DataFrame:
+    """How much the line-by-payment grain overstates revenue."""
     raw = RawTables(spark, root)
     checked = silver.validated_sales_checked(raw.orders, raw.items, raw.payments, keep_line_identity=True)
     return quality.fanout_audit(checked)
@@ -160,21 +175,25 @@ def run_source_freshness(
 
 
 def run_raw_column_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Nulls, empty strings, malformed and distinct values per Raw column."""
     raw = RawTables(spark, root)
     return profiling.raw_column_profile({t: raw[t] for t in PROFILED_TABLES})
 
 
 def run_approx_column_cardinality(spark: SparkSession, root: str) -> DataFrame:
+    """Sketch estimates of distinct values per Raw column."""
     raw = RawTables(spark, root)
     return profiling.approx_column_cardinality({t: raw[t] for t in PROFILED_TABLES})
 
 
 def run_category_name_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """How raw category names resolve against the lookup."""
     raw = RawTables(spark, root)
     return quality.category_name_coverage(raw.products, raw.categories)
 
 
 def run_customer_zip_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Customers and zips without a geolocation point, per state."""
     raw = RawTables(spark, root)
     return quality.customer_zip_coverage(silver.clean_customers(raw.customers), raw.geolocation)
 

@@ -35,6 +35,7 @@ def store_order_items(items: DataFrame, table: str):
 
 
 def run_clean_order_items(spark: SparkSession, root: str) -> DataFrame:
+    """Store Silver lines and their quarantine in one pass; publish both views."""
     raw = RawTables(spark, root)
     folder = run_folder(spark, "order_items")
     staged = store_order_items(raw.items, f"{folder}/order_items")
@@ -54,15 +55,18 @@ def run_clean_order_items(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_quarantine_order_items(spark: SparkSession, root: str) -> DataFrame:
+    """Store Silver lines and their quarantine in one pass; read the rejected lines."""
     run_clean_order_items(spark, root)
     return spark.table(f"{CURATED_SCHEMA}.quarantine_order_items")
 
 
 def run_typed_order_items(spark: SparkSession, root: str) -> DataFrame:
+    """All raw lines with numeric price and freight."""
     return silver.typed_order_items(RawTables(spark, root).items)
 
 
 def run_sales_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Sales at order-line grain."""
     return silver.sales_lines(silver.clean_order_items(RawTables(spark, root).items))
 
 
@@ -95,38 +99,47 @@ def run_validated_sales(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_clean_products(spark: SparkSession, root: str) -> DataFrame:
+    """Products with a numeric weight."""
     return silver.clean_products(RawTables(spark, root).products)
 
 
 def run_clean_payments(spark: SparkSession, root: str) -> DataFrame:
+    """Payments with a numeric amount."""
     return silver.clean_payments(RawTables(spark, root).payments)
 
 
 def run_clean_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Orders with a parsed purchase time."""
     return silver.clean_orders(RawTables(spark, root).orders)
 
 
 def run_typed_reviews(spark: SparkSession, root: str) -> DataFrame:
+    """Reviews with an integer score and a parsed creation time."""
     return silver.typed_reviews(RawTables(spark, root).reviews)
 
 
 def run_clean_reviews(spark: SparkSession, root: str) -> DataFrame:
+    """Reviews that have an id, as landed."""
     return silver.clean_reviews(RawTables(spark, root).reviews)
 
 
 def run_customer_profile(spark: SparkSession, root: str) -> DataFrame:
+    """The five customer columns, unfiltered."""
     return silver.customer_profile(RawTables(spark, root).customers)
 
 
 def run_clean_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Customers that have an id, as landed."""
     return silver.clean_customers(RawTables(spark, root).customers)
 
 
 def run_typed_geolocation(spark: SparkSession, root: str) -> DataFrame:
+    """Geolocation with exact decimal coordinates."""
     return silver.typed_geolocation(RawTables(spark, root).geolocation)
 
 
 def run_silver_geolocation(spark: SparkSession, root: str) -> DataFrame:
+    """Geolocation as landed."""
     return silver.silver_geolocation(RawTables(spark, root).geolocation)
 
 
@@ -177,4 +190,5 @@ def publish_curated_views(spark: SparkSession, raw: RawTables, warehouse: str) -
 
 
 def run_publish_curated_views(spark: SparkSession, root: str) -> DataFrame:
+    """Store and publish every Silver view; rows per view."""
     return publish_curated_views(spark, RawTables(spark, root), run_folder(spark, "curated"))

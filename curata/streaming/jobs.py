@@ -187,6 +187,7 @@ def run_until_caught_up(start: Callable[[], StreamingQuery], restarts: int = 1)
 
 
 def run_products_stream_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Catch the product state stream up, restart once, read the live rows."""
     prepare(spark)
     folder = run_folder(spark, "products_stream")
     table, ckpt = f"{folder}/products_state", f"{folder}/_checkpoint"
@@ -200,6 +201,7 @@ def run_products_stream_changes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_stream_product_history(spark: SparkSession, root: str) -> DataFrame:
+    """Catch the change-set stream up, restart once, read the versions."""
     prepare(spark)
     folder = run_folder(spark, "product_history")
     table, ckpt = f"{folder}/product_changes", f"{folder}/_checkpoint"
@@ -210,6 +212,7 @@ def run_stream_product_history(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_stream_sales_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Catch the running sales counts up, restart once, read them."""
     prepare(spark)
     _use_rocksdb_state(spark)
     folder = run_folder(spark, "sales_counts")
@@ -224,6 +227,7 @@ def run_stream_sales_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_stream_items_to_silver(spark: SparkSession, root: str) -> DataFrame:
+    """Catch the Silver order-line stream up, restart once, read the clean lines."""
     prepare(spark)
     folder = run_folder(spark, "items_stream")
     sink, ckpt = f"{folder}/order_items", f"{folder}/_checkpoint"
@@ -235,6 +239,7 @@ def run_stream_items_to_silver(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_stream_review_fk_check(spark: SparkSession, root: str) -> DataFrame:
+    """Catch the review check stream up, restart once, read the orphans."""
     prepare(spark)
     raw = RawTables(spark, root)
     folder = run_folder(spark, "review_fk")
