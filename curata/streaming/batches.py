@@ -15,10 +15,13 @@ way is ignored by readers and redone under a new name.
 
 Layout under the table folder:
 
-    versions/b<batch>-<nonce>/        base: full folded state up to <batch>
-    commits/b<batch>-<nonce>          base commit markers
-    _deltas/versions/b<batch>-<nonce> rows of one batch, folded
-    _deltas/commits/b<batch>-<nonce>  delta commit markers
+    versions/b<batch>-<nonce>/                 base: folded state up to <batch>
+    commits/b<batch>-<nonce>                   base commit markers
+    _deltas/<base>/versions/b<batch>-<nonce>/  one batch's folded rows, written
+    _deltas/<base>/commits/b<batch>-<nonce>    after <base> ('initial' before any)
+
+Deltas live under the base they follow, so a reader lists at most
+``compact_every`` of them however long the stream has run.
 """
 
 from __future__ import annotations
@@ -63,24 +66,23 @@ class KeyedState:
     schema: T.StructType | str
     compact_every: int = 16
 
-    @property
-    def deltas(self) -> str:
-        return f"{self.table.rstrip('/')}/_deltas"
+    def deltas(self, base: str | None) -> str:
+        """Folder of the deltas written after ``base``."""
+        return f"{self.table.rstrip('/')}/_deltas/{base or 'initial'}"
 
     def _base(self, spark: SparkSession) -> str | None:
-        committed = _committed(spark, self.table)
-        return committed[-1] if committed else None
+        return store.current_version(spark, self.table)
 
     def _paths(self, spark: SparkSession) -> list[str]:
         base = self._base(spark)
         after = -1 if base is None else _batch_of(base)
         paths = [] if base is None else [store.version_path(self.table, base)]
         seen = set()
-        for name in _committed(spark, self.deltas):
+        for name in _committed(spark, self.deltas(base)):
             batch = _batch_of(name)
             if batch > after and batch not in seen:
                 seen.add(batch)
-                paths.append(store.version_path(self.deltas, name))
+                paths.append(store.version_path(self.deltas(base), name))
         return paths
 
     def read(self, spark: SparkSession) -> DataFrame | None:
@@ -92,17 +94,17 @@ class KeyedState:
         return rows if len(paths) == 1 else self.fold(rows)
 
     def applied(self, spark: SparkSession, batch_id: int) -> bool:
-        if is_applied(spark, self.deltas, batch_id):
-            return True
         base = self._base(spark)
-        return base is not None and _batch_of(base) >= batch_id
+        if base is not None and _batch_of(base) >= batch_id:
+            return True
+        return is_applied(spark, self.deltas(base), batch_id)
 
     def apply(self, spark: SparkSession, rows: DataFrame, batch_id: int) -> bool:
         """Fold one batch in; False when that batch was already applied."""
         if self.applied(spark, batch_id):
             return False
         name = f"{batch_prefix(batch_id)}-{uuid.uuid4().hex[:8]}"
-        store.publish(spark, store.stage(self.fold(rows), self.deltas, name))
+        store.publish(spark, store.stage(self.fold(rows), self.deltas(self._base(spark)), name))
         if (batch_id + 1) % self.compact_every == 0:
             self.compact(spark, batch_id)
         return True

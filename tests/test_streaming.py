@@ -33,7 +33,8 @@ def test_product_stream_survives_restarts(spark, scratch):
     files = [n for n in os.listdir(f"{scratch}/product_changes.parquet") if n.endswith(".parquet")]
     # Two files per micro-batch, one delta per batch, a base every two batches;
     # the restarts apply nothing.
-    deltas = [n for n in os.listdir(f"{table}/_deltas/commits") if not n.startswith(".")]
+    deltas = [n for epoch in os.listdir(f"{table}/_deltas")
+              for n in os.listdir(f"{table}/_deltas/{epoch}/commits") if not n.startswith(".")]
     bases = [n for n in os.listdir(f"{table}/commits") if not n.startswith(".")]
     assert len(deltas) == (len(files) + 1) // 2 > 1
     assert len(bases) == len(deltas) // 2
