@@ -207,12 +207,21 @@ def append_history(spark: SparkSession, rows: DataFrame, history: str, as_of: dt
     return staged
 
 
-def read_history(spark: SparkSession, history: str) -> DataFrame:
-    """Current version of every date of the history, read in one scan."""
+def read_history(
+    spark: SparkSession, history: str, since: dt.date | None = None, until: dt.date | None = None
+) -> DataFrame:
+    """Current version of each date of the history (within [since, until]), in one scan.
+
+    Dates outside the range are skipped by folder name, before any listing of
+    their versions.
+    """
     paths = []
     for name in fs.list_names(spark, history, dirs_only=True):
         if not name.startswith("run_date="):
             continue
+        day = dt.date.fromisoformat(name[len("run_date="):])
+        if (since and day < since) or (until and day > until):
+            continue
         table = f"{history.rstrip('/')}/{name}"
         version = store.current_version(spark, table)
         if version is not None:

@@ -50,3 +50,14 @@ def test_views_hold_when_one_outcome_is_empty(spark, scratch):
     ).write.parquet(f"{scratch}/raw_order_items.parquet")
     assert silver.run_clean_order_items(spark, scratch).count() == 1
     assert silver.run_quarantine_order_items(spark, scratch).count() == 0
+
+
+def test_history_reads_a_date_range(spark, scratch):
+    raw = RawTables(spark, data_dir("sf0.001"))
+    products, lines = gold.gold_inputs(raw)
+    history = f"{scratch}/history"
+    for as_of in ("2025-01-01T06:00:00Z", "2025-01-02T06:00:00Z", "2025-01-03T06:00:00Z"):
+        instant = gold.gold.as_of_instant(as_of)
+        gold.append_history(spark, gold.build_replenishment(products, lines, instant), history, instant)
+    days = {r[0] for r in gold.read_history(spark, history, since=dt.date(2025, 1, 2)).select("run_date").distinct().collect()}
+    assert days == {dt.date(2025, 1, 2), dt.date(2025, 1, 3)}
