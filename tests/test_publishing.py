@@ -4,6 +4,7 @@ import datetime as dt
 
 from curata.jobs import gold
 from curata.jobs.common import RawTables
+from curata.plans.gold import as_of_instant
 from curata.sources import tables as store
 from tests.conftest import data_dir
 
@@ -57,7 +58,7 @@ def test_history_reads_a_date_range(spark, scratch):
     products, lines = gold.gold_inputs(raw)
     history = f"{scratch}/history"
     for as_of in ("2025-01-01T06:00:00Z", "2025-01-02T06:00:00Z", "2025-01-03T06:00:00Z"):
-        instant = gold.gold.as_of_instant(as_of)
+        instant = as_of_instant(as_of)
         gold.append_history(spark, gold.build_replenishment(products, lines, instant), history, instant)
     days = {r[0] for r in gold.read_history(spark, history, since=dt.date(2025, 1, 2)).select("run_date").distinct().collect()}
     assert days == {dt.date(2025, 1, 2), dt.date(2025, 1, 3)}
