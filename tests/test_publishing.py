@@ -62,3 +62,17 @@ def test_history_reads_a_date_range(spark, scratch):
         gold.append_history(spark, gold.build_replenishment(products, lines, instant), history, instant)
     days = {r[0] for r in gold.read_history(spark, history, since=dt.date(2025, 1, 2)).select("run_date").distinct().collect()}
     assert days == {dt.date(2025, 1, 2), dt.date(2025, 1, 3)}
+
+
+def test_command_lines_report_failures_by_exit_status(spark, scratch, capsys):
+    from curata.jobs import quality
+
+    root = data_dir("sf0.001")
+    table = f"{scratch}/gold"
+    assert gold.main([root, table, "--as-of", "2025-01-01T06:00:00Z", "--min-rows", "1"]) == 0
+    published = store.current_version(spark, table)
+    assert gold.main([root, table, "--min-rows", "1000000"]) == 1
+    assert store.current_version(spark, table) == published
+    orphans = quality.run_cross_domain_review_check(spark, root).count()
+    assert quality.main([root]) == (1 if orphans else 0)
+    assert f"orphan reviews: {orphans}" in capsys.readouterr().out
