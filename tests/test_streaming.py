@@ -68,3 +68,13 @@ def test_product_history_stream_matches_batch(spark, scratch):
     got = sorted(tuple(r) for r in streams.read_product_history(spark, table).collect())
     batch = RawTables(spark, data_dir("sf0.01")).changes
     assert got == sorted(tuple(r) for r in ops.history_versions(batch).collect())
+
+
+def test_stream_command_line_resumes(spark, scratch):
+    root = data_dir("sf0.001")
+    args = ["product_state", root, f"{scratch}/state", f"{scratch}/ckpt", "--available-now"]
+    assert streams.main(args) == 0
+    assert streams.main(args) == 0
+    got = sorted(tuple(r) for r in ops.live_rows(streams.product_state(f"{scratch}/state").read(spark)).collect())
+    batch = RawTables(spark, root).changes
+    assert got == sorted(tuple(r) for r in ops.live_rows(ops.fold_changes(ops.change_rows(batch))).collect())
