@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from curata.jobs.common import (
     CURATED_SCHEMA,
@@ -34,6 +35,18 @@ def store_order_items(items: DataFrame, table: str):
     return replace_table(tagged, table, partition_by=["outcome"])
 
 
+def _view_body(staged, select: str, outcome: str, empty_schema: T.StructType) -> str:
+    """SQL of a view over one outcome of a stored, outcome-partitioned version.
+
+    A version written from no rows has no files (and so no schema to read); its
+    views are typed empty relations instead.
+    """
+    if staged.rows == 0:
+        nulls = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in empty_schema)
+        return f"SELECT {nulls} WHERE false"
+    return f"SELECT {select} FROM parquet.`{staged.path}` WHERE outcome = '{outcome}'"
+
+
 def run_clean_order_items(spark: SparkSession, root: str) -> DataFrame:
     """Store Silver lines and their quarantine in one pass; publish both views."""
     raw = RawTables(spark, root)
@@ -41,15 +54,20 @@ def run_clean_order_items(spark: SparkSession, root: str) -> DataFrame:
     staged = store_order_items(raw.items, f"{folder}/order_items")
     location = curated_location(spark)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {CURATED_SCHEMA} LOCATION '{location}'")
+    clean = silver.clean_order_items(raw.items)
+    quarantine = silver.quarantine_order_items(raw.items)
     spark.sql(
-        f"CREATE OR REPLACE VIEW {CURATED_SCHEMA}.clean_order_items AS "
-        "SELECT order_id, item_number, product_id, seller_id, price_value AS price, freight, ship_by "
-        f"FROM parquet.`{staged.path}` WHERE outcome = 'clean'"
+        f"CREATE OR REPLACE VIEW {CURATED_SCHEMA}.clean_order_items AS " + _view_body(
+            staged,
+            "order_id, item_number, product_id, seller_id, price_value AS price, freight, ship_by",
+            "clean", clean.schema,
+        )
     )
     spark.sql(
-        f"CREATE OR REPLACE VIEW {CURATED_SCHEMA}.quarantine_order_items AS "
-        f"SELECT {', '.join(silver.ORDER_ITEM_RAW_COLUMNS)}, reason "
-        f"FROM parquet.`{staged.path}` WHERE outcome = 'quarantine'"
+        f"CREATE OR REPLACE VIEW {CURATED_SCHEMA}.quarantine_order_items AS " + _view_body(
+            staged, f"{', '.join(silver.ORDER_ITEM_RAW_COLUMNS)}, reason", "quarantine",
+            quarantine.schema,
+        )
     )
     return spark.table(f"{CURATED_SCHEMA}.clean_order_items")
 
@@ -86,14 +104,15 @@ def run_validated_sales(spark: SparkSession, root: str) -> DataFrame:
                            partition_by=["outcome"])
     location = curated_location(spark)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {CURATED_SCHEMA} LOCATION '{location}'")
+    valid_schema = checked.select(*silver.VALIDATED_SALES_COLUMNS).schema
     spark.sql(
-        f"CREATE OR REPLACE VIEW {CURATED_SCHEMA}.validated_sales AS "
-        f"SELECT {', '.join(silver.VALIDATED_SALES_COLUMNS)} FROM parquet.`{staged.path}` "
-        "WHERE outcome = 'valid'"
+        f"CREATE OR REPLACE VIEW {CURATED_SCHEMA}.validated_sales AS " + _view_body(
+            staged, ", ".join(silver.VALIDATED_SALES_COLUMNS), "valid", valid_schema
+        )
     )
     spark.sql(
         f"CREATE OR REPLACE VIEW {CURATED_SCHEMA}.validated_sales_errors AS "
-        f"SELECT * FROM parquet.`{staged.path}` WHERE outcome = 'error'"
+        + _view_body(staged, "*", "error", checked.schema)
     )
     return spark.table(f"{CURATED_SCHEMA}.validated_sales")
 

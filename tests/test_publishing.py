@@ -76,3 +76,15 @@ def test_command_lines_report_failures_by_exit_status(spark, scratch, capsys):
     orphans = quality.run_cross_domain_review_check(spark, root).count()
     assert quality.main([root]) == (1 if orphans else 0)
     assert f"orphan reviews: {orphans}" in capsys.readouterr().out
+
+
+def test_views_of_an_empty_landing_are_empty(spark, scratch):
+    from curata.jobs import silver
+    from curata.sources.raw import RAW_SCHEMAS
+
+    for table in ("raw_order_items", "raw_orders", "raw_payments"):
+        spark.createDataFrame([], RAW_SCHEMAS[table]).write.parquet(f"{scratch}/{table}.parquet")
+    clean = silver.run_clean_order_items(spark, scratch)
+    assert clean.count() == 0 and len(clean.columns) == 7
+    assert silver.run_quarantine_order_items(spark, scratch).count() == 0
+    assert silver.run_validated_sales(spark, scratch).count() == 0
