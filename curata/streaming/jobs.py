@@ -31,7 +31,7 @@ from curata.operators import changes as change_ops
 from curata.operators.joins import orphans
 from curata.plans import gold, silver
 from curata.session import prepare
-from curata.sources.raw import stream_raw
+from curata.sources.raw import RAW_SCHEMAS, stream_raw
 from curata.streaming.batches import KeyedState
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -152,12 +152,30 @@ def stream_items_to_silver(
     return _start(writer, checkpoint, available_now)
 
 
+def tagged_items_schema(spark: SparkSession):
+    """Schema of the rows ``stream_items_to_silver`` stores (outcome included)."""
+    empty = spark.createDataFrame([], RAW_SCHEMAS["raw_order_items"])
+    return silver.order_items_outcome(empty).withColumn("outcome", F.lit("clean")).schema
+
+
 def read_streamed_items(spark: SparkSession, sink: str) -> tuple[DataFrame, DataFrame]:
-    """(Silver lines, quarantined lines) committed so far by ``stream_items_to_silver``."""
-    stored = spark.read.parquet(sink)
+    """(Silver lines, quarantined lines) committed so far by ``stream_items_to_silver``.
+
+    The schema is declared, so a sink that has not received a file yet reads as
+    empty.
+    """
+    stored = spark.read.schema(tagged_items_schema(spark)).parquet(sink)
     return silver.clean_from_outcome(stored), silver.quarantine_from_outcome(stored)
 
 
+ORPHAN_SCHEMA = "review_id string, order_id string"
+
+
+def read_review_orphans(spark: SparkSession, sink: str) -> DataFrame:
+    """Orphan reviews appended so far (empty while none has been found)."""
+    return spark.read.schema(ORPHAN_SCHEMA).parquet(sink).select("review_id", "order_id")
+
+
 # --- review orphans ---------------------------------------------------------------------------
 
 
@@ -247,7 +265,7 @@ def run_stream_review_fk_check(spark: SparkSession, root: str) -> DataFrame:
     run_until_caught_up(
         lambda: stream_review_orphans(stream_raw(spark, root, "raw_reviews"), raw.orders, sink, ckpt)
     )
-    return spark.read.parquet(sink).select("review_id", "order_id")
+    return read_review_orphans(spark, sink)
 
 
 # --- command line -----------------------------------------------------------------------------

@@ -78,3 +78,14 @@ def test_stream_command_line_resumes(spark, scratch):
     got = sorted(tuple(r) for r in ops.live_rows(streams.product_state(f"{scratch}/state").read(spark)).collect())
     batch = RawTables(spark, root).changes
     assert got == sorted(tuple(r) for r in ops.live_rows(ops.fold_changes(ops.change_rows(batch))).collect())
+
+
+def test_review_stream_with_no_orphans_reads_empty(spark, scratch):
+    # Made-up landing: every review names a known order, so no orphan file is ever written.
+    from curata.sources.raw import RAW_SCHEMAS
+
+    spark.createDataFrame([("o1", "c1", "delivered", None, None, None)], RAW_SCHEMAS["raw_orders"]) \
+        .write.parquet(f"{scratch}/raw_orders.parquet")
+    spark.createDataFrame([("r1", "o1", "5", None, None, "2024-01-01 00:00:00", None)], RAW_SCHEMAS["raw_reviews"]) \
+        .write.parquet(f"{scratch}/raw_reviews.parquet")
+    assert streams.run_stream_review_fk_check(spark, scratch).count() == 0
