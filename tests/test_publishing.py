@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+import pytest
+
 from curata.jobs import gold
 from curata.jobs.common import RawTables
 from curata.plans.gold import as_of_instant
@@ -88,3 +90,22 @@ def test_views_of_an_empty_landing_are_empty(spark, scratch):
     assert clean.count() == 0 and len(clean.columns) == 7
     assert silver.run_quarantine_order_items(spark, scratch).count() == 0
     assert silver.run_validated_sales(spark, scratch).count() == 0
+
+
+def test_failed_history_run_changes_nothing(spark, scratch):
+    from pyspark.sql import functions as F
+
+    raw = RawTables(spark, data_dir("sf0.001"))
+    products, lines = gold.gold_inputs(raw)
+    history = f"{scratch}/history"
+    day_one = as_of_instant("2025-01-01T06:00:00Z")
+    gold.append_history(spark, gold.build_replenishment(products, lines, day_one), history, day_one)
+    before = sorted(map(tuple, gold.read_history(spark, history).collect()))
+    rerun = as_of_instant("2025-01-01T08:00:00Z")
+    # A run that fails while writing (a value that raises on every row).
+    failing = gold.build_replenishment(products, lines, rerun).withColumn(
+        "weight_g", F.raise_error(F.lit("write failed")).cast("double")
+    )
+    with pytest.raises(Exception):
+        gold.append_history(spark, failing, history, rerun)
+    assert sorted(map(tuple, gold.read_history(spark, history).collect())) == before
