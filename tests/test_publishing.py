@@ -109,3 +109,18 @@ def test_failed_history_run_changes_nothing(spark, scratch):
     with pytest.raises(Exception):
         gold.append_history(spark, failing, history, rerun)
     assert sorted(map(tuple, gold.read_history(spark, history).collect())) == before
+
+
+def test_failed_daily_write_keeps_previous_gold(spark, scratch):
+    from pyspark.sql import functions as F
+
+    raw = RawTables(spark, data_dir("sf0.001"))
+    products, lines = gold.gold_inputs(raw)
+    table = f"{scratch}/gold"
+    gold.daily_run(spark, products, lines, table, "2025-01-01T06:00:00Z", min_rows=1)
+    published = store.current_version(spark, table)
+    # Weights that raise while the new version is being written (made-up failure).
+    broken = products.withColumn("weight_g", F.raise_error(F.lit("write failed")).cast("double"))
+    with pytest.raises(Exception):
+        gold.daily_run(spark, broken.union(products), lines, table, "2025-01-02T06:00:00Z", min_rows=1)
+    assert store.current_version(spark, table) == published
