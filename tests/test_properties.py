@@ -5,6 +5,7 @@ All inputs here are made up by the test generators.
 
 import datetime as dt
 import re
+from decimal import ROUND_HALF_UP, Decimal
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -173,3 +174,43 @@ def test_null_audit_equals_materialised_fan_out(spark, orders, lines, payments):
         rows += [(o_missing, lm, pm) for lm in li for pm in pa]
     want = (len(rows), sum(r[0] for r in rows), sum(r[1] for r in rows), sum(r[2] for r in rows))
     assert tuple(quality.null_audit(o, i, p).collect()[0]) == want
+
+
+money_text = st.one_of(st.none(), st.sampled_from(["", "n/a", "12,90"]),
+                       st.decimals(min_value=-50, max_value=500, places=2).map(str))
+
+
+@SLOW
+@given(
+    st.lists(st.tuples(st.sampled_from(["o1", "o2", "o3"]), st.integers(1, 3), money_text, money_text), max_size=8),
+    st.lists(st.tuples(st.sampled_from(["o1", "o2", "o4"]), st.integers(1, 2), money_text), max_size=6),
+)
+def test_payment_reconciliation_equals_exact_model(spark, lines, payments):
+    orders = spark.createDataFrame([(o, "c", "delivered", None, None, None) for o in ["o1", "o2", "o3"]],
+                                   "order_id string, customer_id string, order_status string, "
+                                   "order_purchase_timestamp string, order_approved_at string, "
+                                   "order_estimated_delivery_date string")
+    items = spark.createDataFrame([(o, n, "p", "s", pr, fr, None) for o, n, pr, fr in lines],
+                                  "order_id string, order_item_id bigint, product_id string, seller_id string, "
+                                  "price string, freight_value string, shipping_limit_date string")
+    pays = spark.createDataFrame([(o, n, "card", 1, v) for o, n, v in payments],
+                                 "order_id string, payment_sequential bigint, payment_type string, "
+                                 "payment_installments bigint, payment_value string")
+
+    def parse(v):
+        t = None if v is None else v.strip(" ")
+        return Decimal(t) if t is not None and NUMBER.fullmatch(t) else None
+
+    cents = Decimal("0.01")
+    want = []
+    for o in ["o1", "o2", "o3"]:
+        ls = {(n, parse(p), parse(f)) for k, n, p, f in lines if k == o}
+        ps = {(n, parse(v)) for k, n, v in payments if k == o}
+        items_total = sum((p + (f or 0) for _, p, f in ls if p is not None), Decimal(0))
+        paid = sum((v for _, v in ps if v is not None), Decimal(0))
+        it, pt = items_total.quantize(cents, ROUND_HALF_UP), paid.quantize(cents, ROUND_HALF_UP)
+        status = ("no_items" if not ls else "no_payment" if not ps
+                  else "match" if abs(pt - it) <= cents else "mismatch")
+        want.append((o, it, pt, pt - it, status))
+    got = sorted(tuple(r) for r in quality.payment_reconciliation(orders, items, pays).collect())
+    assert got == sorted(want)
