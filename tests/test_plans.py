@@ -85,3 +85,18 @@ def test_money_totals_do_not_depend_on_partitioning(spark):
             spark.conf.set("spark.sql.shuffle.partitions", "4")
             spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     assert results[0] == results[1]
+
+
+def test_history_window_is_split_by_position_range(spark):
+    from curata.operators import changes as ops
+
+    plan = plan_text(ops.history_versions(RawTables(spark, data_dir("sf0.01")).changes))
+    windows = [line for line in plan.splitlines() if "Window [" in line]
+    # The window over changes is keyed by product and position range; only the
+    # small per-range table (first change of each range) has a window keyed by
+    # product alone.
+    over_changes = [w for w in windows if "next_in_bucket" in w]
+    over_ranges = [w for w in windows if "next_bucket_first" in w]
+    assert len(over_changes) == len(over_ranges) == 1
+    assert "bucket" in over_changes[0].split("], [")[1]
+    assert "first_ts" in over_ranges[0]
