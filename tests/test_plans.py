@@ -100,3 +100,11 @@ def test_history_window_is_split_by_position_range(spark):
     assert len(over_changes) == len(over_ranges) == 1
     assert "bucket" in over_changes[0].split("], [")[1]
     assert "first_ts" in over_ranges[0]
+
+
+def test_gold_reads_only_the_columns_it_uses(spark):
+    raw = RawTables(spark, data_dir("sf0.01"))
+    products, lines = gold.gold_inputs(raw)
+    plan = plan_text(gold.build_replenishment(products, lines, dt.datetime(2025, 1, 1)))
+    assert "ReadSchema: struct<product_id:string,product_weight_g:string>" in plan
+    assert "ReadSchema: struct<order_id:string,product_id:string,price:string>" in plan
