@@ -51,9 +51,9 @@ def stored(df: DataFrame, label: str) -> DataFrame:
 _shipped: set[str] = set()
 
 
-def map_batches(df: DataFrame, run: Callable, schema: StructType | str) -> DataFrame:
-    """``df.mapInArrow(run, schema)`` with this package on the executors' import path."""
-    context = df.sparkSession.sparkContext
+def ship_package(spark: SparkSession) -> None:
+    """Put this package on the import path of the executors' Python, once per session."""
+    context = spark.sparkContext
     if context.applicationId not in _shipped:
         root = Path(curata.__file__).parent
         archive = Path(tempfile.mkdtemp(prefix="curata-")) / "curata.zip"
@@ -62,6 +62,11 @@ def map_batches(df: DataFrame, run: Callable, schema: StructType | str) -> DataF
                 out.write(file, file.relative_to(root.parent))
         context.addPyFile(str(archive))
         _shipped.add(context.applicationId)
+
+
+def map_batches(df: DataFrame, run: Callable, schema: StructType | str) -> DataFrame:
+    """``df.mapInArrow(run, schema)`` for functions of this package."""
+    ship_package(df.sparkSession)
     return df.mapInArrow(run, schema)
 
 
@@ -95,28 +100,33 @@ def append_columns(df: DataFrame, inputs: list[str], outputs: str, make: Callabl
     return map_batches(df, run, StructType(kept + list(added)))
 
 
-def number_within(df: DataFrame, key: str, order: list[str], into: str, rows_per_task: int = 100_000) -> DataFrame:
-    """Number the rows of each ``key`` from 0 without gaps, in no set order.
+def small(df: DataFrame, rows: int) -> DataFrame:
+    """Let a join send ``df`` to all executors if it has at most a million rows."""
+    return F.broadcast(df) if rows <= 1_000_000 else df
 
-    A key's rows are dealt by a hash of ``order`` over as many parts as its count
-    asks for; each part is numbered on its own and starts where the earlier parts
-    end. No task holds a whole key. ``df`` must give the same rows when read twice.
+
+def number_within(
+    df: DataFrame, key: str, order: list[str], into: str, sizes: dict, rows_per_task: int = 100_000
+) -> DataFrame:
+    """Number the rows of each ``key`` from 0 without gaps, in an order set by a hash.
+
+    ``sizes`` has the number of rows of each key. A hash of ``order`` deals the rows of
+    a key over as many parts as the largest key needs; each part is numbered on its own
+    and starts where the earlier ones end, so no task holds a whole key. ``df`` must give
+    the same rows when read twice.
     """
-    sizes = df.groupBy(F.col(key).alias("_key")).agg(
-        F.ceil(F.count(F.lit(1)) / rows_per_task).cast("long").alias("_parts")
-    )
-    dealt = df.join(sizes, df[key].eqNullSafe(sizes["_key"])).withColumn(
-        "_part", F.pmod(F.xxhash64(*order), F.col("_parts"))
+    parts = -(-max(sizes.values(), default=1) // rows_per_task)
+    dealt = df.withColumn("_hash", F.xxhash64(*order)).withColumn("_part", F.pmod("_hash", F.lit(parts)))
+    before = Window.partitionBy("_key").orderBy("_from").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (
+        dealt.groupBy(F.col(key).alias("_key"), F.col("_part").alias("_from"))
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .select("_key", "_from", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
     )
-    counts = dealt.groupBy("_key", "_part").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy("_key").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    starts = counts.select(
-        F.col("_key").alias("_k"), F.col("_part").alias("_p"),
-        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"),
+    place = F.row_number().over(Window.partitionBy(key, "_part").orderBy("_hash", *order)) - 1
+    found = dealt.withColumn("_place", place).join(
+        small(starts, parts * len(sizes)), (F.col(key) == F.col("_key")) & (F.col("_part") == F.col("_from"))
     )
-    place = F.row_number().over(Window.partitionBy("_key", "_part").orderBy(*order)) - 1
-    return (
-        dealt.join(starts, dealt["_key"].eqNullSafe(starts["_k"]) & (dealt["_part"] == starts["_p"]))
-        .withColumn(into, F.col("_start") + place)
-        .drop("_key", "_parts", "_part", "_k", "_p", "_start")
+    return found.withColumn(into, F.col("_start") + F.col("_place")).drop(
+        "_hash", "_part", "_key", "_from", "_start", "_place"
     )

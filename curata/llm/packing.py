@@ -152,7 +152,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
     places = _places(layouts_for(counts, capacity))
     names = [n for n in pieces.columns if n != "length"]
-    numbered = number_within(pieces, "length", names, "_rank")
+    numbered = number_within(pieces, "length", names, "_rank", counts)
 
     def place():
         keys = (places[:, 0] << 48) + places[:, 1]
