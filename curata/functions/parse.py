@@ -16,20 +16,20 @@ from pyspark.sql import functions as F
 
 # Number text, checked after trimming spaces: optional sign, then digits with an
 # optional '.' and fraction digits, or '.' and digits; then an optional exponent.
-NUMBER_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # The same grammar without an exponent, for values read as exact decimals.
-PLAIN_DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+PLAIN_DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 # Integer text, checked after trimming spaces: optional sign and digits only.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 
 # Time text: exactly 'yyyy-MM-dd HH:mm:ss', optionally '.' and 1 to 9 fraction digits.
-TIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?$"
+TIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?\z"
 TIME_PATTERN = "yyyy-MM-dd HH:mm:ss[.SSSSSSSSS]"
 
 # Whole-second time text: exactly 'yyyy-MM-dd HH:mm:ss'.
-SECONDS_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+SECONDS_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 SECONDS_PATTERN = "yyyy-MM-dd HH:mm:ss"
 
 
@@ -101,32 +101,47 @@ def exact_number(c: Column | str) -> Column:
 
 
 EXACT_TOTAL = "decimal(38,10)"
+EXACT_LIMIT = 1e15  # smaller values can be summed as decimals over any number of rows
+
+
+def nearest_double(c: Column | str) -> Column:
+    """The double nearest to an exact decimal, read through its decimal text."""
+    return _col(c).cast("string").cast("double")
+
+
+def exact_part(c: Column | str) -> Column:
+    """A double as a decimal with ten fraction digits; NULL from ``EXACT_LIMIT`` on."""
+    return F.when(F.abs(_col(c)) < EXACT_LIMIT, _col(c).try_cast(EXACT_TOTAL))
 
 
 def exact_total(c: Column | str) -> Column:
-    """Exact decimal sum of double values (10 fraction digits).
+    """Sum of the exact parts of double values, which hold any money amount in full.
 
-    Ten fraction digits hold any two-decimal money amount exactly; values that
-    do not fit (infinite, or beyond 28 integer digits) are left out.
+    ``rest_total`` has what they leave out.
     """
-    return F.sum(_col(c).try_cast(EXACT_TOTAL))
+    return F.sum(exact_part(c))
 
 
-def nearest_double(c: Column | str) -> Column:
-    """The double nearest to an exact decimal, read through its decimal text."""
-    return _col(c).cast("string").cast("double")
+def rest_total(c: Column | str) -> Column:
+    """Sum of what the exact parts lack: 0 for money, all of a value that has no exact part."""
+    return F.sum(_col(c) - F.coalesce(exact_part(c).cast("double"), F.lit(0.0)))
+
+
+def whole_total(exact: Column, rest: Column) -> Column:
+    """The double for an exact total and its rest; NULL when no value was summed."""
+    return F.coalesce(nearest_double(exact), F.lit(0.0)) + rest
 
 
 def stable_sum(c: Column | str) -> Column:
     """Sum of doubles that does not depend on row order or partitioning.
 
     A plain double sum differs in the last bits from run to run as partitions
-    arrive in a different order; this one is the double nearest to the exact
-    total.
+    arrive in a different order; for money amounts this one is the double nearest
+    to the exact total. Values beyond exact decimals are added as doubles.
     """
-    return nearest_double(exact_total(c))
+    return whole_total(exact_total(c), rest_total(c))
 
 
 def stable_avg(c: Column | str) -> Column:
-    """Mean of the values counted by ``stable_sum``, as a double."""
-    return stable_sum(c) / F.count(_col(c).try_cast(EXACT_TOTAL)).cast("double")
+    """Mean of all non-null values, as a double."""
+    return stable_sum(c) / F.count(_col(c)).cast("double")

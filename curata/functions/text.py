@@ -18,5 +18,6 @@ def folded_upper(c: Column | str) -> Column:
 
 
 def zip5(c: Column | str) -> Column:
-    """Zip prefix trimmed and left-padded with '0' to five characters."""
-    return F.lpad(F.trim(F.col(c) if isinstance(c, str) else c), 5, "0")
+    """Zip prefix trimmed and left-padded with '0' to five characters; longer ones stay whole."""
+    t = F.trim(F.col(c) if isinstance(c, str) else c)
+    return F.when(F.length(t) < 5, F.lpad(t, 5, "0")).otherwise(t)

@@ -9,14 +9,14 @@ map-side and keep one small buffer per group whatever the data size.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curata.functions import (
-    exact_number, exact_total, folded_lower, folded_upper, nearest_double, number, parse_time, stable_sum,
-    utc_date, utc_month, zip5,
+    exact_number, exact_total, folded_lower, folded_upper, is_number_text, nearest_double, number, parse_time,
+    stable_sum, utc_date, utc_month, zip5,
 )
-from curata.functions.parse import EXACT_TOTAL
+from curata.functions.parse import EXACT_LIMIT, EXACT_TOTAL, rest_total, whole_total
 from curata.operators.ranking import top_k
 from curata.plans.gold import sales_per_product, with_category
 from curata.plans.silver import distinct_keyed_rows
@@ -34,7 +34,8 @@ def _valid_orders(clean_orders: DataFrame) -> DataFrame:
 def _lines_per_order(clean_items: DataFrame) -> DataFrame:
     """Distinct clean lines reduced to (order_id, lines, revenue)."""
     return distinct_keyed_rows(clean_items, "order_id").groupBy("order_id").agg(
-        F.count(F.lit(1)).alias("lines"), exact_total("price").alias("revenue")
+        F.count(F.lit(1)).alias("lines"), exact_total("price").alias("revenue"),
+        rest_total("price").alias("revenue_rest"),
     )
 
 
@@ -53,7 +54,7 @@ def revenue_per_day(clean_orders: DataFrame, clean_items: DataFrame) -> DataFram
         .agg(
             F.count_distinct("order_id").cast("bigint").alias("orders"),
             F.sum("lines").cast("bigint").alias("item_lines"),
-            nearest_double(F.sum("revenue")).alias("revenue"),
+            whole_total(F.sum("revenue"), F.sum("revenue_rest")).alias("revenue"),
         )
     )
 
@@ -118,11 +119,12 @@ def monthly_sales_by_state(
             utc_month("purchase_at").alias("month"),
             "order_id",
             F.coalesce("revenue", F.lit(0).cast(EXACT_TOTAL)).alias("revenue"),
+            F.coalesce("revenue_rest", F.lit(0.0)).alias("revenue_rest"),
         )
         .groupBy("state", "month")
         .agg(
             F.count_distinct("order_id").cast("bigint").alias("orders"),
-            nearest_double(F.sum("revenue")).alias("revenue"),
+            whole_total(F.sum("revenue"), F.sum("revenue_rest")).alias("revenue"),
         )
     )
 
@@ -138,12 +140,14 @@ def payment_type_mix(clean_payments: DataFrame) -> DataFrame:
         F.count(F.lit(1)).cast("bigint").alias("payments"),
         F.count_distinct("order_id").cast("bigint").alias("orders"),
         F.coalesce(exact_total("amount"), F.lit(0).cast(EXACT_TOTAL)).alias("exact_amount"),
+        F.coalesce(rest_total("amount"), F.lit(0.0)).alias("rest"),
     )
-    grand = F.sum("exact_amount").over(Window.partitionBy(F.lit(1)))
+    everything = Window.partitionBy(F.lit(1))
+    grand = whole_total(F.sum("exact_amount").over(everything), F.sum("rest").over(everything))
+    amount = whole_total(F.col("exact_amount"), F.col("rest"))
     return per_type.select(
         "payment_type", "payments", "orders",
-        nearest_double("exact_amount").alias("total_amount"),
-        F.when(grand != 0, nearest_double("exact_amount") / nearest_double(grand)).alias("amount_share"),
+        amount.alias("total_amount"), F.when(grand != 0, amount / grand).alias("amount_share"),
     )
 
 
@@ -216,13 +220,19 @@ def zip_centroids(geo: DataFrame) -> DataFrame:
     is read back as a double, so it is the same on every run however the
     points are partitioned.
     """
-    lat, lng = exact_number("lat"), exact_number("lng")
-    usable = lat.isNotNull() & lng.isNotNull()
+    usable = is_number_text("lat") & is_number_text("lng")
     points = F.count_if(usable)
+
+    def mean(column: str) -> Column:
+        fits = usable & (F.abs(number(column)) < EXACT_LIMIT)
+        exact = nearest_double(F.sum(F.when(fits, exact_number(column))))
+        beyond = F.sum(F.when(usable & ~fits, number(column)))
+        total = F.coalesce(exact + beyond, exact, beyond)
+        return total / F.when(points > 0, points.cast("double"))
+
     return geo.groupBy("zip_code").agg(
         points.cast("bigint").alias("points"),
-        (nearest_double(F.sum(F.when(usable, lat))) / points.cast("double")).alias("latitude"),
-        (nearest_double(F.sum(F.when(usable, lng))) / points.cast("double")).alias("longitude"),
+        mean("lat").alias("latitude"), mean("lng").alias("longitude"),
     )
 
 

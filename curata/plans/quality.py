@@ -16,10 +16,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curata.functions import (
-    exact_number, exact_total, folded_upper, is_number_text, nearest_double, stable_avg,
-    stable_sum, zip5,
+    exact_number, folded_upper, is_number_text, number, stable_avg, stable_sum, zip5,
 )
-from curata.functions.parse import EXACT_TOTAL
+from curata.functions.parse import EXACT_LIMIT, exact_part, whole_total
 from curata.operators.joins import not_in, orphans
 from curata.plans.gold import instant_literal
 from curata.plans.silver import distinct_keyed_rows
@@ -146,7 +145,7 @@ def order_items_summary(clean_items: DataFrame) -> DataFrame:
     return clean_items.agg(
         F.count(F.lit(1)).cast("bigint").alias("total_items"),
         F.round(stable_avg("price"), 2).alias("avg_price"),
-        F.round(exact_total("price"), 2).cast("double").alias("total_revenue"),
+        F.round(stable_sum("price"), 2).alias("total_revenue"),
         F.count_if(F.col("price").isNull()).cast("bigint").alias("null_prices"),
     )
 
@@ -301,37 +300,51 @@ def ship_by_before_purchase(clean_items: DataFrame, clean_orders: DataFrame) ->
     )
 
 
+def _too_large(column: str) -> Column:
+    """Whether number text is beyond what totals in exact decimals can hold."""
+    return F.coalesce(F.abs(number(column)) >= EXACT_LIMIT, F.lit(False))
+
+
+def _sum_if_exact(amount: Column) -> Column:
+    """The total of ``amount``; NULL if a row of the group is ``too_large``."""
+    known = F.sum(F.when(~F.col("too_large"), amount))
+    return F.when(F.count_if("too_large") == 0, F.coalesce(known, F.lit(0)))
+
+
 def payment_reconciliation(orders: DataFrame, items: DataFrame, payments: DataFrame) -> DataFrame:
     """Per distinct order id: exact line cost versus exact amount paid.
 
     Lines and payments are reduced to distinct rows and then to one total per
     order before joining the order ids, so no order fans out; replays collapse
     map-side before any shuffle. Sums are exact decimals rounded half-up to
-    cents.
+    cents. A total that holds an amount too large for them is NULL, and its order
+    a mismatch.
     """
     lines = distinct_keyed_rows(items.select(
         "order_id", "order_item_id", "product_id",
         exact_number("price").alias("price"), exact_number("freight_value").alias("freight"),
+        (_too_large("price") | (is_number_text("price") & _too_large("freight_value"))).alias("too_large"),
     ), "order_id")
     line_cost = F.when(F.col("price").isNotNull(), F.col("price") + F.coalesce("freight", F.lit(0)))
     items_total = lines.groupBy("order_id").agg(
-        F.count(F.lit(1)).alias("line_rows"), F.sum(line_cost).alias("items_sum")
+        F.count(F.lit(1)).alias("line_rows"), _sum_if_exact(line_cost).alias("items_sum")
     )
     pays = distinct_keyed_rows(payments.select(
-        "order_id", "payment_sequential", "payment_type", exact_number("payment_value").alias("amount")
+        "order_id", "payment_sequential", "payment_type", exact_number("payment_value").alias("amount"),
+        _too_large("payment_value").alias("too_large"),
     ), "order_id")
     paid_total = pays.groupBy("order_id").agg(
-        F.count(F.lit(1)).alias("payment_rows"), F.sum("amount").alias("paid_sum")
+        F.count(F.lit(1)).alias("payment_rows"), _sum_if_exact(F.col("amount")).alias("paid_sum")
     )
     ids = distinct_keyed_rows(orders.select("order_id"), "order_id")
     cents = "decimal(18,2)"
     joined = ids.join(items_total, "order_id", "left").join(paid_total, "order_id", "left")
-    items_amount = F.round(F.coalesce("items_sum", F.lit(0)), 2).cast(cents)
-    paid_amount = F.round(F.coalesce("paid_sum", F.lit(0)), 2).cast(cents)
+    items_amount = F.when(F.col("line_rows").isNull(), 0).otherwise(F.round("items_sum", 2).try_cast(cents))
+    paid_amount = F.when(F.col("payment_rows").isNull(), 0).otherwise(F.round("paid_sum", 2).try_cast(cents))
     out = joined.select(
-        "order_id", items_amount.alias("items_total"), paid_amount.alias("paid_total"),
+        "order_id", items_amount.cast(cents).alias("items_total"), paid_amount.cast(cents).alias("paid_total"),
         "line_rows", "payment_rows",
-    ).withColumn("difference", (F.col("paid_total") - F.col("items_total")).cast(cents))
+    ).withColumn("difference", (F.col("paid_total") - F.col("items_total")).try_cast(cents))
     status = (
         F.when(F.col("line_rows").isNull(), "no_items")
         .when(F.col("payment_rows").isNull(), "no_payment")
@@ -354,19 +367,23 @@ def fanout_audit(checked_sales_with_items: DataFrame) -> DataFrame:
     ]
     per_item = good.groupBy(*item_identity).agg(
         F.count(F.lit(1)).alias("pairs"), F.first("price").alias("price")
-    ).withColumn("exact_price", F.col("price").try_cast(EXACT_TOTAL))
+    ).withColumn("exact_price", exact_part("price")).withColumn(
+        "rest", F.col("price") - F.coalesce(F.col("exact_price").cast("double"), F.lit(0.0))
+    )
     # Exact decimal totals keep the difference free of rounding noise.
     totals = per_item.agg(
         _as_bigint(F.sum("pairs")).alias("sales_rows"),
         F.count(F.lit(1)).cast("bigint").alias("item_rows"),
         F.sum(F.col("exact_price") * F.col("pairs")).alias("all_pairs"),
         F.sum("exact_price").alias("once"),
+        F.sum(F.col("rest") * F.col("pairs")).alias("all_rest"), F.sum("rest").alias("once_rest"),
     )
     return totals.select(
         "sales_rows", "item_rows",
-        nearest_double("all_pairs").alias("price_sum"),
-        nearest_double("once").alias("price_sum_once"),
-        nearest_double(F.col("all_pairs") - F.col("once")).alias("overstatement"),
+        whole_total(F.col("all_pairs"), F.col("all_rest")).alias("price_sum"),
+        whole_total(F.col("once"), F.col("once_rest")).alias("price_sum_once"),
+        whole_total(F.col("all_pairs") - F.col("once"), F.col("all_rest") - F.col("once_rest"))
+        .alias("overstatement"),
     )
 
 

@@ -4,7 +4,10 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from curata.functions import exact_decimal, integer, number, parse_seconds, parse_time
+from curata.functions import (
+    exact_decimal, integer, number, parse_seconds, parse_time, stable_avg, stable_sum, zip5,
+)
+from curata.plans.quality import payment_reconciliation
 
 
 def one_column(spark, values):
@@ -67,3 +70,36 @@ def test_days_and_months_are_utc_in_any_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert tuple(row) == (dt.date(2024, 1, 1), dt.date(2024, 1, 1))
+
+
+def test_line_breaks_are_malformed(spark):
+    # Made-up values that end in a line break, which '$' would overlook.
+    rows = one_column(spark, ["5\n", "5\r", "12.90\n", "2018-01-02 03:04:05\n"])
+    for parse in (number, integer, exact_decimal, parse_time, parse_seconds):
+        assert [r[0] for r in rows.select(parse("s")).collect()] == [None] * 4
+
+
+def test_sums_keep_values_beyond_exact_decimals(spark):
+    prices = spark.createDataFrame([(1e30, 1e-11), (1.0, 1e-11), (None, None)], "big double, tiny double")
+    row = prices.select(stable_sum("big"), stable_avg("big"), stable_sum("tiny")).first()
+    assert tuple(row) == (1e30, 5e29, 2e-11)
+
+
+def test_zips_are_padded_but_never_cut(spark):
+    got = [r[0] for r in one_column(spark, ["123", " 12345 ", "123456", "", None]).select(zip5("s")).collect()]
+    assert got == ["00123", "12345", "123456", "00000", None]
+
+
+def test_amounts_too_large_for_cents_are_a_mismatch(spark):
+    orders = spark.createDataFrame([("a",), ("b",)], "order_id string")
+    items = spark.createDataFrame(
+        [("a", 1, "p", "12345678901234567.00", "1"), ("b", 1, "p", "2.00", "1")],
+        "order_id string, order_item_id bigint, product_id string, price string, freight_value string",
+    )
+    payments = spark.createDataFrame(
+        [("a", 1, "card", "3"), ("b", 1, "card", "3")],
+        "order_id string, payment_sequential bigint, payment_type string, payment_value string",
+    )
+    got = {r["order_id"]: (r["items_total"], r["status"])
+           for r in payment_reconciliation(orders, items, payments).collect()}
+    assert got["a"] == (None, "mismatch") and got["b"][1] == "match"
