@@ -47,35 +47,41 @@ def _view_body(staged, select: str, outcome: str, empty_schema: T.StructType) ->
     return f"SELECT {select} FROM parquet.`{staged.path}` WHERE outcome = '{outcome}'"
 
 
-def run_clean_order_items(spark: SparkSession, root: str) -> DataFrame:
+def _publish(spark: SparkSession, bodies: dict[str, str]) -> dict[str, DataFrame]:
+    """Create or replace curated views; returns the rows of these bodies.
+
+    A view may soon show another run's data, so callers read what they stored.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {CURATED_SCHEMA} LOCATION '{curated_location(spark)}'")
+    for name, body in bodies.items():
+        spark.sql(f"CREATE OR REPLACE VIEW {CURATED_SCHEMA}.{name} AS {body}")
+    return {name: spark.sql(body) for name, body in bodies.items()}
+
+
+def _publish_order_items(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """Store Silver lines and their quarantine in one pass; publish both views."""
     raw = RawTables(spark, root)
-    folder = run_folder(spark, "order_items")
-    staged = store_order_items(raw.items, f"{folder}/order_items")
-    location = curated_location(spark)
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {CURATED_SCHEMA} LOCATION '{location}'")
-    clean = silver.clean_order_items(raw.items)
-    quarantine = silver.quarantine_order_items(raw.items)
-    spark.sql(
-        f"CREATE OR REPLACE VIEW {CURATED_SCHEMA}.clean_order_items AS " + _view_body(
-            staged,
-            "order_id, item_number, product_id, seller_id, price_value AS price, freight, ship_by",
-            "clean", clean.schema,
-        )
-    )
-    spark.sql(
-        f"CREATE OR REPLACE VIEW {CURATED_SCHEMA}.quarantine_order_items AS " + _view_body(
+    staged = store_order_items(raw.items, f"{run_folder(spark, 'order_items')}/order_items")
+    return _publish(spark, {
+        "clean_order_items": _view_body(
+            staged, "order_id, item_number, product_id, seller_id, price_value AS price, freight, ship_by",
+            "clean", silver.clean_order_items(raw.items).schema,
+        ),
+        "quarantine_order_items": _view_body(
             staged, f"{', '.join(silver.ORDER_ITEM_RAW_COLUMNS)}, reason", "quarantine",
-            quarantine.schema,
-        )
-    )
-    return spark.table(f"{CURATED_SCHEMA}.clean_order_items")
+            silver.quarantine_order_items(raw.items).schema,
+        ),
+    })
+
+
+def run_clean_order_items(spark: SparkSession, root: str) -> DataFrame:
+    """Store and publish Silver lines and their quarantine; read the good lines."""
+    return _publish_order_items(spark, root)["clean_order_items"]
 
 
 def run_quarantine_order_items(spark: SparkSession, root: str) -> DataFrame:
-    """Store Silver lines and their quarantine in one pass; read the rejected lines."""
-    run_clean_order_items(spark, root)
-    return spark.table(f"{CURATED_SCHEMA}.quarantine_order_items")
+    """Store and publish Silver lines and their quarantine; read the rejected lines."""
+    return _publish_order_items(spark, root)["quarantine_order_items"]
 
 
 def run_typed_order_items(spark: SparkSession, root: str) -> DataFrame:
@@ -102,19 +108,13 @@ def run_validated_sales(spark: SparkSession, root: str) -> DataFrame:
     )
     staged = replace_table(checked, f"{run_folder(spark, 'validated_sales')}/validated_sales",
                            partition_by=["outcome"])
-    location = curated_location(spark)
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {CURATED_SCHEMA} LOCATION '{location}'")
     valid_schema = checked.select(*silver.VALIDATED_SALES_COLUMNS).schema
-    spark.sql(
-        f"CREATE OR REPLACE VIEW {CURATED_SCHEMA}.validated_sales AS " + _view_body(
+    return _publish(spark, {
+        "validated_sales": _view_body(
             staged, ", ".join(silver.VALIDATED_SALES_COLUMNS), "valid", valid_schema
-        )
-    )
-    spark.sql(
-        f"CREATE OR REPLACE VIEW {CURATED_SCHEMA}.validated_sales_errors AS "
-        + _view_body(staged, "*", "error", checked.schema)
-    )
-    return spark.table(f"{CURATED_SCHEMA}.validated_sales")
+        ),
+        "validated_sales_errors": _view_body(staged, "*", "error", checked.schema),
+    })["validated_sales"]
 
 
 def run_clean_products(spark: SparkSession, root: str) -> DataFrame:

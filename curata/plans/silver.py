@@ -154,11 +154,11 @@ VALIDATED_SALES_COLUMNS = [
 ]
 
 _STRICT_COLUMNS = [
-    # (output column, raw text column)
-    ("price", "price"),
-    ("freight", "freight_value"),
-    ("total_payment", "payment_value"),
-    ("purchase_at", "order_purchase_timestamp"),
+    # (output column, raw text column, parser)
+    ("price", "price", number),
+    ("freight", "freight_value", number),
+    ("total_payment", "payment_value", number),
+    ("purchase_at", "order_purchase_timestamp", parse_time),
 ]
 
 
@@ -189,28 +189,29 @@ def validated_sales_checked(
                         "payment_installments", "payment_value"),
         "order_id",
     )
-    joined = (
-        o.where(F.col("order_status").isNotNull() & (F.col("order_status") != "canceled"))
-        .join(i.where(F.col("price").isNotNull() & (F.col("price") != "")), "order_id")
-        .join(p, "order_id")
-    )
-    typed = joined.select(
-        "order_id", "customer_id", "order_status",
-        parse_time("order_purchase_timestamp").alias("purchase_at"),
-        "product_id",
-        number("price").alias("price"),
-        number("freight_value").alias("freight"),
-        "payment_type",
-        number("payment_value").alias("total_payment"),
-        *[F.col(raw).alias(f"{raw}_text") for _, raw in _STRICT_COLUMNS],
+    # Every text is parsed once per distinct row, before the join repeats it.
+    o = _with_typed(o.where(F.col("order_status").isNotNull() & (F.col("order_status") != "canceled")))
+    i = _with_typed(i.where(F.col("price").isNotNull() & (F.col("price") != "")))
+    joined = o.join(i, "order_id").join(_with_typed(p), "order_id")
+    bad = F.concat_ws(",", *(F.when(F.col(f"{out}_bad"), F.lit(out)) for out, _, _ in _STRICT_COLUMNS))
+    return joined.select(
+        "order_id", "customer_id", "order_status", "purchase_at", "product_id",
+        F.col("price_typed").alias("price"), "freight", "payment_type", "total_payment",
+        *[f"{raw}_text" for _, raw, _ in _STRICT_COLUMNS],
         *(["order_item_id", "seller_id", "shipping_limit_date"] if keep_line_identity else []),
+        F.when(bad != "", bad).alias("bad_columns"),
     )
-    flags = [
-        F.when(F.col(f"{raw}_text").isNotNull() & F.col(out).isNull(), F.lit(out))
-        for out, raw in _STRICT_COLUMNS
-    ]
-    bad = F.concat_ws(",", *flags)
-    return typed.withColumn("bad_columns", F.when(bad != "", bad))
+
+
+def _with_typed(rows: DataFrame) -> DataFrame:
+    """Each strictly typed column of ``rows`` as text, as a value, and whether it is malformed."""
+    for out, raw, parse in _STRICT_COLUMNS:
+        if raw in rows.columns:
+            name = f"{out}_typed" if out == raw else out
+            rows = rows.withColumns({name: parse(raw), f"{raw}_text": F.col(raw)}).withColumn(
+                f"{out}_bad", F.col(raw).isNotNull() & F.col(name).isNull()
+            )
+    return rows
 
 
 def validated_sales(orders: DataFrame, items: DataFrame, payments: DataFrame) -> DataFrame:
