@@ -18,7 +18,7 @@ def load_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     byte-order mark is dropped by the reader. Values are kept exactly as
     written: no trimming, no case change, and an empty field stays ''.
     """
-    return (
+    rows = (
         spark.read.schema(schema)
         .option("header", True)
         .option("enforceSchema", True)
@@ -26,7 +26,9 @@ def load_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
         .option("mode", "FAILFAST")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
-        .option("nullValue", None)
-        .option("emptyValue", "")
+        .option("escape", '"')
         .csv(path)
     )
+    # The reader turns an empty field into NULL; a row cannot lack one, so it was ''.
+    texts = [f.name for f in schema if isinstance(f.dataType, T.StringType)]
+    return rows.fillna("", texts)

@@ -15,7 +15,6 @@ stay readable for audits and time travel).
 
 from __future__ import annotations
 
-import time
 import uuid
 from dataclasses import dataclass
 
@@ -36,9 +35,11 @@ class Staged:
     rows: int
 
 
-def new_version_name() -> str:
-    """Time-ordered version name (milliseconds since the epoch plus a nonce)."""
-    return f"v{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+def new_version_name(spark: SparkSession, table: str) -> str:
+    """A name that sorts after every committed version of ``table``, whatever the clock says."""
+    committed = fs.list_names(spark, f"{table.rstrip('/')}/commits")
+    last = max((int(n[1:16]) for n in committed if n.startswith("v")), default=0)
+    return f"v{last + 1:015d}-{uuid.uuid4().hex[:8]}"
 
 
 def version_path(table: str, version: str) -> str:
@@ -56,7 +57,7 @@ def stage(
     The count comes from an ``Observation`` on the same job, so the data is
     computed once. The version folder must not exist yet.
     """
-    version = version or new_version_name()
+    version = version or new_version_name(df.sparkSession, table)
     path = version_path(table, version)
     obs = Observation(f"rows_{uuid.uuid4().hex[:8]}")
     writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")

@@ -16,11 +16,11 @@ DERBY = "org.apache.derby.jdbc.EmbeddedDriver"
 
 def test_seed_csv_keeps_values_exactly(spark, scratch):
     # Made-up lookup rows with a byte-order mark, padding, quotes and no final newline.
-    text = "\ufeffcategory_name,category_name_english\nbeleza, beauty \n\"a,b\",x\ncasa,"
+    text = "\ufeffcategory_name,category_name_english\nbeleza, beauty \n\"a,b\",\"x \"\"y\"\"\"\n\"z\\\",w\ncasa,"
     with open(f"{scratch}/seed.csv", "w", encoding="utf-8") as f:
         f.write(text)
     got = sorted(tuple(r) for r in load_category_lookup(spark, f"{scratch}/seed.csv", f"{scratch}/lookup").collect())
-    assert got == [("a,b", "x"), ("beleza", " beauty "), ("casa", None)]
+    assert got == [("a,b", 'x "y"'), ("beleza", " beauty "), ("casa", ""), ("z\\", "w")]
 
 
 @pytest.mark.parametrize("points", [["4", "8", "c"], ["1"], []])
@@ -60,3 +60,13 @@ def test_snapshot_round_trip_and_versions(spark, scratch):
     old = store.read_version(spark, f"{scratch}/raw_order_items", first.version, source.schema)
     assert old.schema == source.schema
     assert sorted(map(tuple, old.collect()), key=str) == sorted(map(tuple, source.collect()), key=str)
+
+
+def test_a_later_run_is_current_whatever_the_clock_says(spark, scratch, monkeypatch):
+    import time
+
+    table = f"{scratch}/clock"
+    store.replace_table(spark.range(1), table)
+    monkeypatch.setattr(time, "time", lambda: 1.0)
+    later = store.replace_table(spark.range(2), table)
+    assert store.current_version(spark, table) == later.version
