@@ -27,15 +27,12 @@ def row_counts(inputs: dict[str, DataFrame]) -> dict[str, int]:
 def non_empty_report(inputs: dict[str, DataFrame]) -> DataFrame:
     """One row per input: ``input_name``, ``passed`` (it holds at least one row).
 
-    Each input stops at its first row (``limit(1)``), so a non-empty table is
-    never scanned in full.
+    Each input is read only up to the first partition that holds a row, so a
+    non-empty table is never scanned in full.
     """
-    parts = [
-        df.limit(1).agg((F.count(F.lit(1)) > 0).alias("passed"))
-        .select(F.lit(name).alias("input_name"), "passed")
-        for name, df in inputs.items()
-    ]
-    return reduce(DataFrame.unionByName, parts)
+    found = [(name, not df.isEmpty()) for name, df in inputs.items()]
+    spark = next(iter(inputs.values())).sparkSession
+    return spark.createDataFrame(found, "input_name string, passed boolean")
 
 
 def volume_report(rows: DataFrame, ts_col: str, day: dt.date, more_than: int) -> DataFrame:
