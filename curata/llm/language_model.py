@@ -25,6 +25,7 @@ the untrained model.
 from __future__ import annotations
 
 from collections import Counter
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -45,12 +46,13 @@ ROUNDS = 2
 TASK_TOKENS = 8_000_000
 STEP_TOKENS = 16_384
 RATE = 0.1
+TINY = np.float32(1e-30)  # keeps logarithms finite
 END = b" "  # no word
 _MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], dtype=np.uint64)
 
 
-def word_hash(word: bytes) -> int:
-    return xxhash.xxh64_intdigest(word) - (1 << 63)
+def word_hashes(words) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words)).view(np.int64)
 
 
 def tokens(text: str | None) -> list[bytes]:
@@ -61,8 +63,7 @@ def _count_words(batches):
     counts: Counter[bytes] = Counter()
 
     def rows() -> pa.RecordBatch:
-        hashes = pa.array(map(word_hash, counts), pa.int64())
-        return pa.RecordBatch.from_arrays([hashes, pa.array(counts.values(), pa.int64())], ["word", "n"])
+        return pa.RecordBatch.from_arrays([pa.array(word_hashes(counts)), pa.array(counts.values(), pa.int64())], ["word", "n"])
 
     for batch in batches:
         for text in batch.column("text").to_pylist():
@@ -85,12 +86,12 @@ class Vocabulary:
     def look_up(self, texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For every token of ``texts`` in a row: its hash, its rank or -1, and its feature."""
         distinct = {w: i for i, w in enumerate(set().union(*texts))}
-        hashes = np.fromiter(map(word_hash, distinct), np.int64, len(distinct))
+        hashes = word_hashes(distinct)
         ranks = np.full(len(hashes), -1)
         if len(self.words):
             at = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
             ranks = np.where(self.words[at] == hashes, self.order[at], -1)
-        endings = np.fromiter((word_hash(w[-ENDING:] + END) for w in distinct), np.int64, len(distinct))
+        endings = np.fromiter((crc32(w[-ENDING:]) for w in distinct), np.int64, len(distinct))
         features = np.where((ranks >= 0) & (ranks < OWN_FEATURE), hashes, endings).view(np.uint64)
         found = distinct.__getitem__
         index = np.concatenate([np.fromiter(map(found, t), np.int64, len(t)) for t in texts])
@@ -125,9 +126,10 @@ def _rows(context: np.ndarray, group: np.ndarray | None = None) -> np.ndarray:
     return ROWS + (mixed >> np.uint64(50)).astype(np.int64)
 
 
-def _log_softmax(total: np.ndarray) -> np.ndarray:
+def _softmax(total: np.ndarray) -> np.ndarray:
     total -= total.max(axis=1, keepdims=True)
-    total -= np.log(np.exp(total).sum(axis=1, keepdims=True))
+    np.exp(total, out=total)
+    total /= (total @ np.ones(total.shape[1], total.dtype))[:, None]
     return total
 
 
@@ -136,9 +138,9 @@ def predictions(weights: np.ndarray, offsets: tuple, context: np.ndarray, events
     at = np.arange(len(events))
     group, member = events // MEMBERS, events % MEMBERS
     first, second = _rows(context), _rows(context, group)
-    of_class = _log_softmax(offsets[0] + weights[first[:, 0]] + weights[first[:, 1]])[at, group]
-    in_class = _log_softmax(offsets[1][group] + weights[second[:, 0]] + weights[second[:, 1]])[at, member]
-    return of_class + in_class
+    of_class = _softmax(offsets[0] + weights[first[:, 0]] + weights[first[:, 1]])[at, group]
+    in_class = _softmax(offsets[1][group] + weights[second[:, 0]] + weights[second[:, 1]])[at, member]
+    return np.log(np.maximum(of_class, TINY)) + np.log(np.maximum(in_class, TINY))
 
 
 def learn(
@@ -149,7 +151,7 @@ def learn(
     for rows, start, target in (
         (_rows(context), offsets[0], group), (_rows(context, group), offsets[1][group], member),
     ):
-        error = np.exp(_log_softmax(start + weights[rows[:, 0]] + weights[rows[:, 1]]))
+        error = _softmax(start + weights[rows[:, 0]] + weights[rows[:, 1]])
         error[np.arange(len(target)), target] -= 1
         base = ROWS if rows[0, 0] >= ROWS else 0
         places = ((rows.T[:, :, None] - base) * MEMBERS + np.arange(MEMBERS)).reshape(2, -1)
@@ -252,7 +254,7 @@ class LanguageModel:
 
             def score(texts):
                 out = []
-                for part in _portions([tokens(t) for t in texts], 100_000):
+                for part in _portions([tokens(t) for t in texts]):
                     sizes = np.array([len(t) for t in part])
                     hashes, ranks, features = vocabulary.look_up(part)
                     events, context = _events(ranks), contexts(features, sizes)
