@@ -20,7 +20,8 @@ from tokenizers import Tokenizer
 _PIECES = re.compile(r"[a-zªµºß-öø-ɏ]+|[0-9]|'s|'t|'re|'ve|'m|'ll|'d|[^\sa-zªµºß-öø-ɏ0-9]+")
 _OTHER_TEXT = re.compile(r"[^\t-\r -~À-ſ]")
 LONGEST_PIECE = 40
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 500_000
+TEXTS_AT_ONCE = 500  # whose words are held together
 _NONE = 1 << 30  # ranks behind every merge
 
 
@@ -45,6 +46,10 @@ class WordTokens:
         self.ids: dict[bytes, bytes] = {}
 
     def encode_all(self, texts: list[str | None]) -> list[bytes]:
+        parts = (texts[at : at + TEXTS_AT_ONCE] for at in range(0, len(texts), TEXTS_AT_ONCE))
+        return [ids for part in parts for ids in self._encode(part)]
+
+    def _encode(self, texts: list[str | None]) -> list[bytes]:
         if len(self.ids) > CACHED_WORDS:  # bounds memory; forgotten words are encoded again
             self.ids.clear()
         words = [(t or "").encode().lower().split() for t in texts]
