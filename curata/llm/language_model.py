@@ -25,6 +25,7 @@ the untrained model.
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Iterable
 from zlib import crc32
 
 import numpy as np
@@ -173,7 +174,7 @@ def _trainer(shared):
         offsets = vocabulary.offsets()
         weights, slopes = start.copy(), np.zeros(start.shape, dtype=np.float32)
         for batch in batches:
-            for part in _portions([tokens(t) for t in batch.column("text").to_pylist()]):
+            for part in _portions(map(tokens, batch.column("text").to_pylist())):
                 _, ranks, features = vocabulary.look_up(part)
                 context, events = contexts(features, np.array([len(t) for t in part])), _events(ranks)
                 for at in range(0, len(events), STEP_TOKENS):
@@ -189,7 +190,7 @@ def _trainer(shared):
     return run
 
 
-def _portions(texts: list[list[bytes]], size: int = 400_000):
+def _portions(texts: Iterable[list[bytes]], size: int = 400_000):
     """Runs of texts with at least ``size`` tokens, so that memory stays bounded."""
     part, held = [], 0
     for text in texts:
@@ -254,7 +255,7 @@ class LanguageModel:
 
             def score(texts):
                 out = []
-                for part in _portions([tokens(t) for t in texts]):
+                for part in _portions(map(tokens, texts)):
                     sizes = np.array([len(t) for t in part])
                     hashes, ranks, features = vocabulary.look_up(part)
                     events, context = _events(ranks), contexts(features, sizes)
