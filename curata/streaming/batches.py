@@ -8,17 +8,19 @@ associative, commutative and idempotent over state-shaped rows (latest position
 wins, largest count wins, latest batch wins), which makes the order in which
 base and deltas are combined irrelevant.
 
-Batch ids name everything a batch writes. A batch whose delta (or a base built
-after it) is already committed is skipped, so a micro-batch replayed after a
-failure never applies twice. Attempts carry a nonce: a write interrupted half
-way is ignored by readers and redone under a new name.
+Every commit names the source and the batch it comes from; a stream's source is its
+checkpoint, whose batch numbers start at 0 again when it is replaced. A batch of the
+same source that is already committed is skipped. One that slips through, because
+another source has compacted the table since, changes nothing: the fold is
+idempotent. Attempts carry a nonce: a write interrupted half way is ignored by
+readers and redone under a new name.
 
-Layout under the table folder:
+Layout under the table folder, with <c> = b<order>-<source>-<batch>-<nonce>:
 
-    versions/b<batch>-<nonce>/                 base: folded state up to <batch>
-    commits/b<batch>-<nonce>                   base commit markers
-    _deltas/<base>/versions/b<batch>-<nonce>/  one batch's folded rows, written
-    _deltas/<base>/commits/b<batch>-<nonce>    after <base> ('initial' before any)
+    versions/<c>/                 base: folded state up to that commit
+    commits/<c>                   base commit markers
+    _deltas/<base>/versions/<c>/  one batch's folded rows, written
+    _deltas/<base>/commits/<c>    after <base> ('initial' before any)
 
 Deltas live under the base they follow, so a reader lists at most
 ``compact_every`` of them however long the stream has run.
@@ -37,12 +39,13 @@ from curata.sources import fs
 from curata.sources import tables as store
 
 
-def batch_prefix(batch_id: int) -> str:
-    return f"b{batch_id:012d}"
+DIRECT = "direct"  # the source of batches that do not come from a stream
 
 
-def _batch_of(version: str) -> int:
-    return int(version[1:13])
+def _origin(version: str) -> tuple[str, int]:
+    """Source and batch number in a commit's name."""
+    _, source, batch, _ = version.split("-")
+    return source, int(batch)
 
 
 def _committed(spark: SparkSession, table: str) -> list[str]:
@@ -51,77 +54,66 @@ def _committed(spark: SparkSession, table: str) -> list[str]:
     return [n for n in names if store.is_complete(spark, table, n)]
 
 
-def is_applied(spark: SparkSession, table: str, batch_id: int) -> bool:
-    """True when a version of ``table`` for ``batch_id`` is committed."""
-    prefix = batch_prefix(batch_id)
-    return any(n.startswith(prefix) for n in fs.list_names(spark, f"{table.rstrip('/')}/commits"))
-
-
 @dataclass
 class KeyedState:
-    """A state table folded from batches of state-shaped rows."""
+    """A state table folded from batches of state-shaped rows.
+
+    With ``one_source`` the table accepts batches of a single source only.
+    """
 
     table: str
     fold: Callable[[DataFrame], DataFrame]
     schema: T.StructType | str
     compact_every: int = 16
+    one_source: bool = False
 
     def deltas(self, base: str | None) -> str:
         """Folder of the deltas written after ``base``."""
         return f"{self.table.rstrip('/')}/_deltas/{base or 'initial'}"
 
-    def _base(self, spark: SparkSession) -> str | None:
-        return store.current_version(spark, self.table)
-
-    def _paths(self, spark: SparkSession) -> list[str]:
-        base = self._base(spark)
-        after = -1 if base is None else _batch_of(base)
-        paths = [] if base is None else [store.version_path(self.table, base)]
-        seen = set()
-        for name in _committed(spark, self.deltas(base)):
-            batch = _batch_of(name)
-            if batch > after and batch not in seen:
-                seen.add(batch)
-                paths.append(store.version_path(self.deltas(base), name))
-        return paths
+    def _commits(self, spark: SparkSession) -> tuple[str | None, list[str]]:
+        """The current base and the deltas written after it, oldest first."""
+        base = store.current_version(spark, self.table)
+        return base, _committed(spark, self.deltas(base))
 
     def read(self, spark: SparkSession) -> DataFrame | None:
         """The current state: the base folded with every later delta."""
-        paths = self._paths(spark)
+        base, deltas = self._commits(spark)
+        paths = [] if base is None else [store.version_path(self.table, base)]
+        paths += [store.version_path(self.deltas(base), d) for d in {_origin(n): n for n in deltas}.values()]
         if not paths:
             return None
         rows = spark.read.schema(self.schema).parquet(*paths)
         return rows if len(paths) == 1 else self.fold(rows)
 
-    def applied(self, spark: SparkSession, batch_id: int) -> bool:
-        base = self._base(spark)
-        if base is not None and _batch_of(base) >= batch_id:
-            return True
-        return is_applied(spark, self.deltas(base), batch_id)
-
-    def apply(self, spark: SparkSession, rows: DataFrame, batch_id: int) -> bool:
+    def apply(self, spark: SparkSession, rows: DataFrame, batch_id: int, source: str = DIRECT) -> bool:
         """Fold one batch in; False when that batch was already applied."""
-        if self.applied(spark, batch_id):
+        base, deltas = self._commits(spark)
+        known = [_origin(n) for n in ([] if base is None else [base]) + deltas]
+        if self.one_source and any(other != source for other, _ in known):
+            raise ValueError(
+                f"{self.table} holds the results of another checkpoint, and a new one starts from nothing: "
+                "continue with the old checkpoint, or write to a new table"
+            )
+        if (source, batch_id) in known or (base and known[0][0] == source and known[0][1] >= batch_id):
             return False
-        name = f"{batch_prefix(batch_id)}-{uuid.uuid4().hex[:8]}"
-        store.publish(spark, store.stage(self.fold(rows), self.deltas(self._base(spark)), name))
-        if (batch_id + 1) % self.compact_every == 0:
-            self.compact(spark, batch_id)
+        last = max((int(n[1:13]) for n in [base, *deltas] if n), default=-1)
+        name = f"b{last + 1:012d}-{source}-{batch_id:012d}"
+        folded = store.stage(self.fold(rows), self.deltas(base), f"{name}-{uuid.uuid4().hex[:8]}")
+        store.publish(spark, folded)
+        if len(deltas) + 1 >= self.compact_every:
+            store.publish(spark, store.stage(self.read(spark), self.table, f"{name}-{uuid.uuid4().hex[:8]}"))
         return True
 
-    def compact(self, spark: SparkSession, batch_id: int) -> None:
-        """Fold base and deltas up to ``batch_id`` into a new base version."""
-        state = self.read(spark)
-        if state is not None:
-            name = f"{batch_prefix(batch_id)}-{uuid.uuid4().hex[:8]}"
-            store.publish(spark, store.stage(state, self.table, name))
-
     def foreach_batch(
         self, to_rows: Callable[[DataFrame], DataFrame]
     ) -> Callable[[DataFrame, int], None]:
         """A ``foreachBatch`` function applying each micro-batch through ``to_rows``."""
 
         def apply(batch: DataFrame, batch_id: int) -> None:
-            self.apply(batch.sparkSession, to_rows(batch), batch_id)
+            spark = batch.sparkSession
+            # Spark keeps a query's id in its checkpoint, so it names the checkpoint.
+            checkpoint = spark.sparkContext.getLocalProperty("sql.streaming.queryId").replace("-", "")
+            self.apply(spark, to_rows(batch), batch_id, checkpoint)
 
         return apply

@@ -7,8 +7,9 @@ point taking ``(spark, raw_root)`` that consumes everything landed so far
 nothing new to apply) and reads the maintained table back.
 
 * Product state: ``foreachBatch`` writes each batch's folded changes as a delta
-  named by batch id and compacts periodically (``KeyedState``); tombstones and
-  positions stay in the state, so late and replayed changes cannot alter it.
+  named by checkpoint and batch and compacts periodically (``KeyedState``); tombstones
+  and positions stay in the state, so late and replayed changes cannot alter it, nor
+  can a new checkpoint that reads the log again.
 * Sales counts: a streaming aggregation whose counts live in Spark's
   checkpointed state store; each batch's updated counts become a delta of the
   maintained table.
@@ -120,7 +121,7 @@ def largest_count(rows: DataFrame) -> DataFrame:
 
 
 def sales_counts(table: str, compact_every: int = 16) -> KeyedState:
-    return KeyedState(table, largest_count, COUNT_SCHEMA, compact_every)
+    return KeyedState(table, largest_count, COUNT_SCHEMA, compact_every, one_source=True)
 
 
 def stream_sales_counts(
@@ -130,7 +131,8 @@ def stream_sales_counts(
     """Running sales-line count per product over a stream of raw order lines.
 
     The counts live in Spark's checkpointed aggregation state; each micro-batch
-    emits only the products whose count changed, merged into the table.
+    emits only the products whose count changed, merged into the table. A new
+    checkpoint counts from zero, so it needs a new table; an existing one is refused.
     """
     counts = gold.sales_per_product(silver.sales_lines(silver.clean_order_items(items)))
     state = sales_counts(table, compact_every)
@@ -165,7 +167,8 @@ def read_streamed_items(spark: SparkSession, sink: str) -> tuple[DataFrame, Data
     empty.
     """
     stored = spark.read.schema(tagged_items_schema(spark)).parquet(sink)
-    return silver.clean_from_outcome(stored), silver.quarantine_from_outcome(stored)
+    clean, rejected = (stored.where(F.col("outcome") == outcome) for outcome in ("clean", "quarantine"))
+    return silver.clean_from_outcome(clean), silver.quarantine_from_outcome(rejected)
 
 
 ORPHAN_SCHEMA = "review_id string, order_id string"

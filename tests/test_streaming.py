@@ -1,7 +1,10 @@
 """Streams over multi-file landings: several micro-batches, stops and restarts."""
 
+import datetime as dt
 import os
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from curata.jobs.common import RawTables
@@ -89,3 +92,33 @@ def test_review_stream_with_no_orphans_reads_empty(spark, scratch):
     spark.createDataFrame([("r1", "o1", "5", None, None, "2024-01-01 00:00:00", None)], RAW_SCHEMAS["raw_reviews"]) \
         .write.parquet(f"{scratch}/raw_reviews.parquet")
     assert streams.run_stream_review_fk_check(spark, scratch).count() == 0
+
+
+def test_a_new_checkpoint_loses_nothing(spark, scratch):
+    # Made-up change log: a second product lands after the checkpoint was replaced.
+    from curata.sources.raw import RAW_SCHEMAS
+
+    def land(position, product):
+        row = (position, product, "INSERT", dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 1), "toys", "100")
+        spark.createDataFrame([row], RAW_SCHEMAS["product_changes"]).write.mode("append").parquet(
+            f"{scratch}/product_changes.parquet")
+
+    table = f"{scratch}/state"
+    for position, product in enumerate(["p1", "p2"]):
+        land(position, product)
+        streams.stream_product_changes(
+            stream_raw(spark, scratch, "product_changes"), table, f"{scratch}/ckpt{position}"
+        ).awaitTermination()
+    assert sorted(r["product_id"] for r in streams.product_state(table).read(spark).collect()) == ["p1", "p2"]
+
+
+def test_running_counts_refuse_a_new_checkpoint(spark, scratch):
+    root, table = data_dir("sf0.001"), f"{scratch}/counts"
+
+    def count(checkpoint):
+        streams.stream_sales_counts(
+            stream_raw(spark, root, "raw_order_items"), table, f"{scratch}/{checkpoint}").awaitTermination()
+
+    count("first")
+    with pytest.raises(StreamingQueryException, match="another checkpoint"):
+        count("second")
