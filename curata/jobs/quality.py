@@ -5,6 +5,7 @@ from __future__ import annotations
 import sys
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from curata.jobs.common import RawTables
 from curata.plans import gold, profiling, quality, silver
@@ -47,10 +48,12 @@ def run_row_counts_long(spark: SparkSession, root: str) -> DataFrame:
         "silver_geolocation": silver.silver_geolocation(raw.geolocation),
         "clean_payments": silver.clean_payments(raw.payments),
         "clean_orders": silver.clean_orders(raw.orders),
-        "validated_sales": silver.validated_sales(raw.orders, raw.items, raw.payments),
+        "validated_sales": silver.validated_sales_lines(raw.orders, raw.items, raw.payments),
         "clean_products": silver.clean_products(raw.products),
     }
-    return quality.row_counts_long({n: (df, *VIEW_LABELS[n]) for n, df in views.items()})
+    return quality.row_counts_long(
+        {n: (df, *VIEW_LABELS[n]) for n, df in views.items()}, {"validated_sales": F.sum("sales_rows")}
+    )
 
 
 def run_null_audit(spark: SparkSession, root: str) -> DataFrame:
@@ -83,7 +86,7 @@ def run_price_cast_audit(spark: SparkSession, root: str) -> DataFrame:
 def run_validated_sales_summary(spark: SparkSession, root: str) -> DataFrame:
     """Rows, price total and missing prices of validated sales."""
     raw = RawTables(spark, root)
-    return quality.validated_sales_summary(silver.validated_sales(raw.orders, raw.items, raw.payments))
+    return quality.validated_sales_summary(silver.validated_sales_lines(raw.orders, raw.items, raw.payments))
 
 
 def run_order_items_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -154,8 +157,7 @@ def run_payment_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 def run_fanout_audit(spark: SparkSession, root: str) -> DataFrame:
     """How much the line-by-payment grain overstates revenue."""
     raw = RawTables(spark, root)
-    checked = silver.validated_sales_checked(raw.orders, raw.items, raw.payments, keep_line_identity=True)
-    return quality.fanout_audit(checked)
+    return quality.fanout_audit(silver.validated_sales_lines(raw.orders, raw.items, raw.payments))
 
 
 def run_source_freshness(

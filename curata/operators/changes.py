@@ -113,6 +113,9 @@ def change_log_audit(changes: DataFrame, late_after_seconds: int = 24 * 3600) ->
     one aggregate computes every figure. ``updates_without_insert`` counts
     UPDATE changes whose product has no INSERT at a lower position; the first
     INSERT position per product comes from a per-product aggregate joined back.
+    Products are counted at their first change, not as distinct values: nothing
+    after the join needs a product's changes together, so a very active product
+    can be split over tasks.
     """
     per_change = changes.groupBy("log_position").agg(
         F.count(F.lit(1)).alias("copies"),
@@ -121,22 +124,21 @@ def change_log_audit(changes: DataFrame, late_after_seconds: int = 24 * 3600) ->
         F.first("source_ts").alias("source_ts"),
         F.first("ingested_at").alias("ingested_at"),
     )
-    first_insert = (
-        per_change.where(F.col("change_type") == "INSERT")
-        .groupBy("product_id")
-        .agg(F.min("log_position").alias("first_insert"))
+    firsts = per_change.groupBy("product_id").agg(
+        F.min("log_position").alias("first_change"),
+        F.min(F.when(F.col("change_type") == "INSERT", F.col("log_position"))).alias("first_insert"),
     )
     lag = F.unix_micros("ingested_at") - F.unix_micros("source_ts")
     update_without_insert = (F.col("change_type") == "UPDATE") & (
         F.col("first_insert").isNull() | (F.col("first_insert") > F.col("log_position"))
     )
-    return per_change.join(first_insert, "product_id", "left").agg(
+    return per_change.join(firsts, "product_id", "left").agg(
         F.sum("copies").cast("bigint").alias("rows"),
         F.count(F.lit(1)).alias("changes"),
         (F.sum("copies") - F.count(F.lit(1))).cast("bigint").alias("replayed_rows"),
         F.count_if(lag > F.lit(late_after_seconds * 1_000_000)).alias("late_changes"),
         F.count_if(F.col("change_type") == "DELETE").alias("deletes"),
-        F.count_distinct("product_id").alias("products"),
+        F.count_if(F.col("log_position") == F.col("first_change")).alias("products"),
         F.count_if(update_without_insert).alias("updates_without_insert"),
     ).select(
         F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),

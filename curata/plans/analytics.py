@@ -157,7 +157,7 @@ def top_products_by_lines(sales_lines: DataFrame, k: int = 10) -> DataFrame:
     ranked = top_k(totals, k, [F.col("total_sales").desc(), F.col("product_id").asc()])
     # The k ranked rows and a one-row total of all lines are stacked; a window over
     # those k + 1 rows hands the total to every ranked row.
-    total = sales_lines.agg(F.count(F.lit(1)).alias("all_lines")).select(
+    total = totals.agg(F.sum("total_sales").alias("all_lines")).select(
         F.lit(None).cast("int").alias("rank"), F.lit(None).cast("string").alias("product_id"),
         F.lit(None).cast("bigint").alias("total_sales"), "all_lines",
     )

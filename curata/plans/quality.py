@@ -58,10 +58,16 @@ def row_counts_wide(tables: dict[str, DataFrame]) -> DataFrame:
     )
 
 
-def row_counts_long(views: dict[str, tuple[DataFrame, str | None, str | None]]) -> DataFrame:
-    """One ``(view_name, total, source, owner)`` row per view; an empty view gives 0."""
+def row_counts_long(
+    views: dict[str, tuple[DataFrame, str | None, str | None]], counts: dict[str, Column] | None = None
+) -> DataFrame:
+    """One ``(view_name, total, source, owner)`` row per view; an empty view gives 0.
+
+    ``counts`` holds another aggregate for views given in a shorter form than row by row.
+    """
+    counts = counts or {}
     parts = [
-        df.agg(F.count(F.lit(1)).cast("bigint").alias("total")).select(
+        df.agg(_as_bigint(counts.get(name, F.count(F.lit(1)))).alias("total")).select(
             F.lit(name).alias("view_name"), "total",
             F.lit(source).cast("string").alias("source"), F.lit(owner).cast("string").alias("owner"),
         )
@@ -131,12 +137,25 @@ def cast_audit(df: DataFrame, column: str) -> DataFrame:
     )
 
 
-def validated_sales_summary(sales: DataFrame) -> DataFrame:
-    """Rows, price sum (fan-out included) and NULL prices of validated sales."""
-    return sales.agg(
-        F.count(F.lit(1)).cast("bigint").alias("sales_rows"),
-        stable_sum("price").alias("price_sum"),
-        F.count_if(F.col("price").isNull()).cast("bigint").alias("null_prices"),
+def _with_price_parts(sales_lines: DataFrame) -> DataFrame:
+    """The exact price, the rest it lacks, and both times the line's ``sales_rows``."""
+    exact = exact_part("price").cast("decimal(25,10)")  # times a count of 12 digits: 38 in all
+    rest = F.col("price") - F.coalesce(F.col("exact").cast("double"), F.lit(0.0))
+    return sales_lines.withColumn("exact", exact).withColumn("rest", rest).withColumns({
+        "all_exact": F.col("exact") * F.col("sales_rows").cast("decimal(12,0)"),
+        "all_rest": F.col("rest") * F.col("sales_rows"),
+    })
+
+
+def validated_sales_summary(sales_lines: DataFrame) -> DataFrame:
+    """Rows, price sum (fan-out included) and NULL prices of validated sales.
+
+    The input has one row per order line with the number of sales it stands for.
+    """
+    return _with_price_parts(sales_lines).agg(
+        _as_bigint(F.sum("sales_rows")).alias("sales_rows"),
+        whole_total(F.sum("all_exact"), F.sum("all_rest")).alias("price_sum"),
+        _as_bigint(F.sum(F.when(F.col("price").isNull(), F.col("sales_rows")))).alias("null_prices"),
     )
 
 
@@ -189,19 +208,19 @@ def foreign_key_summary(
 ) -> DataFrame:
     """checked_rows, orphan_rows, orphan_keys for one relation in one pass.
 
-    Child rows with a non-null key are left-joined to the *distinct* non-null
-    parent keys (so the join cannot fan out) and a flag marks the misses.
+    Child rows are counted per non-null key first, so a very common key joins as
+    one row; the parent's *distinct* non-null keys mark which ones are known.
     """
     keys = (
         parent.select(F.col(parent_key).alias(child_key)).where(F.col(child_key).isNotNull())
         .distinct().withColumn("_found", F.lit(True))
     )
-    checked = child.select(child_key).where(F.col(child_key).isNotNull())
+    checked = child.where(F.col(child_key).isNotNull()).groupBy(child_key).agg(F.count(F.lit(1)).alias("_rows"))
     missing = F.col("_found").isNull()
     return checked.join(keys, child_key, "left").agg(
-        F.count(F.lit(1)).cast("bigint").alias("checked_rows"),
-        F.count_if(missing).cast("bigint").alias("orphan_rows"),
-        F.count_distinct(F.when(missing, F.col(child_key))).cast("bigint").alias("orphan_keys"),
+        _as_bigint(F.sum("_rows")).alias("checked_rows"),
+        _as_bigint(F.sum(F.when(missing, F.col("_rows")))).alias("orphan_rows"),
+        F.count_if(missing).cast("bigint").alias("orphan_keys"),
     )
 
 
@@ -257,21 +276,23 @@ NATURAL_KEYS = {
 def key_uniqueness(name: str, df: DataFrame, keys: list[str]) -> DataFrame:
     """Rows, NULL keys, distinct non-null keys, and keys with several distinct rows.
 
-    One chain of aggregates: copies per distinct row (grouping by every column,
-    NULL equal to NULL, replays collapsed map-side), then distinct rows and
-    copies per key (keys with a NULL part form their own groups and count only
-    as NULL-key rows), then one row of totals.
+    A key has several distinct rows when the smallest and largest digest of its
+    rows differ, so only keys and 128-bit digests are shuffled, never whole rows.
+    Hashes skip NULLs; the digest therefore also covers which columns are NULL.
+    Keys with a NULL part form their own groups and count only as NULL-key rows.
     """
     any_null = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
-    per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
-    per_key = per_row.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("versions"), F.sum("copies").alias("copies")
+    missing = [F.col(c).isNull() for c in df.columns]
+    halves = {f"_half{n}": F.xxhash64(F.lit(n), *missing, *df.columns) for n in (1, 2)}
+    differs = reduce(lambda a, b: a | b, [F.min(h) != F.max(h) for h in halves])
+    per_key = df.select(*keys, *[c.alias(n) for n, c in halves.items()]).groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("copies"), differs.alias("_conflict")
     ).withColumn("_null_key", any_null)
     return per_key.agg(
         _as_bigint(F.sum("copies")).alias("rows"),
         _as_bigint(F.sum(F.when(F.col("_null_key"), F.col("copies")))).alias("null_keys"),
         F.count_if(~F.col("_null_key")).cast("bigint").alias("distinct_keys"),
-        F.count_if(~F.col("_null_key") & (F.col("versions") >= 2)).cast("bigint").alias(
+        F.count_if(~F.col("_null_key") & F.col("_conflict")).cast("bigint").alias(
             "conflicting_keys"
         ),
     ).select(
@@ -354,36 +375,22 @@ def payment_reconciliation(orders: DataFrame, items: DataFrame, payments: DataFr
     return out.select("order_id", "items_total", "paid_total", "difference", status.alias("status"))
 
 
-def fanout_audit(checked_sales_with_items: DataFrame) -> DataFrame:
+def fanout_audit(sales_lines: DataFrame) -> DataFrame:
     """How much the line-by-payment grain overstates revenue.
 
-    The input is validated sales that still carry the identity of the order line
-    each row came from. Lines are counted once by grouping on that identity.
+    The input has one row per order line with the number of validated sales it
+    stands for. Exact decimal totals keep the difference free of rounding noise.
     """
-    good = checked_sales_with_items.where(F.col("bad_columns").isNull())
-    item_identity = [
-        "order_id", "order_item_id", "product_id", "seller_id", "price_text", "freight_value_text",
-        "shipping_limit_date",
-    ]
-    per_item = good.groupBy(*item_identity).agg(
-        F.count(F.lit(1)).alias("pairs"), F.first("price").alias("price")
-    ).withColumn("exact_price", exact_part("price")).withColumn(
-        "rest", F.col("price") - F.coalesce(F.col("exact_price").cast("double"), F.lit(0.0))
-    )
-    # Exact decimal totals keep the difference free of rounding noise.
-    totals = per_item.agg(
-        _as_bigint(F.sum("pairs")).alias("sales_rows"),
+    totals = _with_price_parts(sales_lines).agg(
+        _as_bigint(F.sum("sales_rows")).alias("sales_rows"),
         F.count(F.lit(1)).cast("bigint").alias("item_rows"),
-        F.sum(F.col("exact_price") * F.col("pairs")).alias("all_pairs"),
-        F.sum("exact_price").alias("once"),
-        F.sum(F.col("rest") * F.col("pairs")).alias("all_rest"), F.sum("rest").alias("once_rest"),
+        *[F.sum(c).alias(c) for c in ("all_exact", "exact", "all_rest", "rest")],
     )
     return totals.select(
         "sales_rows", "item_rows",
-        whole_total(F.col("all_pairs"), F.col("all_rest")).alias("price_sum"),
-        whole_total(F.col("once"), F.col("once_rest")).alias("price_sum_once"),
-        whole_total(F.col("all_pairs") - F.col("once"), F.col("all_rest") - F.col("once_rest"))
-        .alias("overstatement"),
+        whole_total(F.col("all_exact"), F.col("all_rest")).alias("price_sum"),
+        whole_total(F.col("exact"), F.col("rest")).alias("price_sum_once"),
+        whole_total(F.col("all_exact") - F.col("exact"), F.col("all_rest") - F.col("rest")).alias("overstatement"),
     )
 
 

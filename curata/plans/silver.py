@@ -162,18 +162,12 @@ _STRICT_COLUMNS = [
 ]
 
 
-def validated_sales_checked(
-    orders: DataFrame, items: DataFrame, payments: DataFrame, keep_line_identity: bool = False
-) -> DataFrame:
-    """Validated sales with each row's strictly typed values checked.
+def _sales_inputs(
+    orders: DataFrame, items: DataFrame, payments: DataFrame
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The distinct orders, lines and payments that validated sales join, typed.
 
-    Inputs are reduced to distinct rows, then inner-joined on ``order_id``: an
-    order with k lines and m payments gives k*m rows. Rows are kept when the
-    line price is non-null and not '' and the status is non-null and not exactly
-    'canceled'. ``bad_columns`` names, comma-separated, the strictly typed
-    columns whose text is present but malformed; it is NULL for good rows.
-    With ``keep_line_identity`` the raw columns identifying the order line of
-    each row are kept too (for counting lines once).
+    Every text is parsed once per distinct row, before a join repeats it.
     """
     o = distinct_keyed_rows(
         orders.select("order_id", "customer_id", "order_status", "order_purchase_timestamp"),
@@ -189,16 +183,27 @@ def validated_sales_checked(
                         "payment_installments", "payment_value"),
         "order_id",
     )
-    # Every text is parsed once per distinct row, before the join repeats it.
-    o = _with_typed(o.where(F.col("order_status").isNotNull() & (F.col("order_status") != "canceled")))
-    i = _with_typed(i.where(F.col("price").isNotNull() & (F.col("price") != "")))
-    joined = o.join(i, "order_id").join(_with_typed(p), "order_id")
+    o = o.where(F.col("order_status").isNotNull() & (F.col("order_status") != "canceled"))
+    i = i.where(F.col("price").isNotNull() & (F.col("price") != ""))
+    return _with_typed(o), _with_typed(i), _with_typed(p)
+
+
+def validated_sales_checked(orders: DataFrame, items: DataFrame, payments: DataFrame) -> DataFrame:
+    """Validated sales with each row's strictly typed values checked.
+
+    Inputs are reduced to distinct rows, then inner-joined on ``order_id``: an
+    order with k lines and m payments gives k*m rows. Rows are kept when the
+    line price is non-null and not '' and the status is non-null and not exactly
+    'canceled'. ``bad_columns`` names, comma-separated, the strictly typed
+    columns whose text is present but malformed; it is NULL for good rows.
+    """
+    o, i, p = _sales_inputs(orders, items, payments)
+    joined = o.join(i, "order_id").join(p, "order_id")
     bad = F.concat_ws(",", *(F.when(F.col(f"{out}_bad"), F.lit(out)) for out, _, _ in _STRICT_COLUMNS))
     return joined.select(
         "order_id", "customer_id", "order_status", "purchase_at", "product_id",
         F.col("price_typed").alias("price"), "freight", "payment_type", "total_payment",
         *[f"{raw}_text" for _, raw, _ in _STRICT_COLUMNS],
-        *(["order_item_id", "seller_id", "shipping_limit_date"] if keep_line_identity else []),
         F.when(bad != "", bad).alias("bad_columns"),
     )
 
@@ -220,6 +225,22 @@ def validated_sales(orders: DataFrame, items: DataFrame, payments: DataFrame) ->
     return checked.where(F.col("bad_columns").isNull()).select(*VALIDATED_SALES_COLUMNS)
 
 
+def validated_sales_lines(orders: DataFrame, items: DataFrame, payments: DataFrame) -> DataFrame:
+    """The distinct order lines behind ``validated_sales``: ``price`` and ``sales_rows``.
+
+    ``sales_rows`` is how many validated sales a line gives, one for each pair of
+    a good order row and a good payment. Both are counted per order before the
+    join, so totals over validated sales need not build the pairs.
+    """
+    o, i, p = _sales_inputs(orders, items, payments)
+    order_rows = o.where(~F.col("purchase_at_bad")).groupBy("order_id").agg(F.count(F.lit(1)).alias("order_rows"))
+    paid = p.where(~F.col("total_payment_bad")).groupBy("order_id").agg(F.count(F.lit(1)).alias("payments"))
+    good = i.where(~F.col("price_bad") & ~F.col("freight_bad")).select("order_id", F.col("price_typed").alias("price"))
+    return good.join(order_rows, "order_id").join(paid, "order_id").select(
+        "price", (F.col("order_rows") * F.col("payments")).alias("sales_rows")
+    )
+
+
 def validated_sales_errors(orders: DataFrame, items: DataFrame, payments: DataFrame) -> DataFrame:
     """Rows of validated sales whose strictly typed text is malformed, with the column named."""
     checked = validated_sales_checked(orders, items, payments)

@@ -108,3 +108,14 @@ def test_gold_reads_only_the_columns_it_uses(spark):
     plan = plan_text(gold.build_replenishment(products, lines, dt.datetime(2025, 1, 1)))
     assert "ReadSchema: struct<product_id:string,product_weight_g:string>" in plan
     assert "ReadSchema: struct<order_id:string,product_id:string,price:string>" in plan
+
+
+@pytest.mark.parametrize("job", [
+    quality.run_fanout_audit, quality.run_validated_sales_summary, quality.run_row_counts_long,
+])
+def test_sales_summaries_count_before_joining(no_broadcast, job):
+    """Orders and payments reach the joins as counts per order."""
+    plan = job(no_broadcast, data_dir("sf0.01"))._jdf.queryExecution().optimizedPlan().toString()
+    at = plan.index("Join Inner")
+    assert "payment_type" not in plan[at:].split("Join Inner")[0] and "RLIKE" not in plan[:at]
+    assert plan.count("count(1) AS order_rows") == plan.count("count(1) AS payments") == 1
