@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from curata.jobs.common import RawTables
+from curata.jobs.common import CURATED_SCHEMA, RawTables, curated_location, run_folder
 from curata.plans import analytics, silver
+from curata.sources.tables import publish_view, replace_table
 
 
 def run_revenue_per_day(spark: SparkSession, root: str) -> DataFrame:
@@ -92,3 +93,37 @@ def run_approx_price_quantiles_by_category(spark: SparkSession, root: str) -> Da
 def run_approval_delay_by_month(spark: SparkSession, root: str) -> DataFrame:
     """Approval delay and early approvals per UTC purchase month."""
     return analytics.approval_delay_by_month(RawTables(spark, root).orders)
+
+
+def run_seller_late_shipping(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each seller's lines bought after their shipping deadline, by month."""
+    raw = RawTables(spark, root)
+    return analytics.seller_late_shipping(silver.clean_order_items(raw.items), silver.clean_orders(raw.orders))
+
+
+def run_customer_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Buyers of each cohort in the months after their first purchase."""
+    raw = RawTables(spark, root)
+    return analytics.customer_retention(silver.clean_customers(raw.customers), silver.clean_orders(raw.orders))
+
+
+def run_products_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of products that share orders, with their lift."""
+    return analytics.products_bought_together(silver.clean_order_items(RawTables(spark, root).items))
+
+
+def run_complaint_terms(spark: SparkSession, root: str) -> DataFrame:
+    """Words that go with low review scores."""
+    return analytics.complaint_terms(silver.typed_reviews(RawTables(spark, root).reviews))
+
+
+def run_sales_360(spark: SparkSession, root: str) -> DataFrame:
+    """Store the wide sales table, publish it as ``curated.sales_360`` and read what was stored."""
+    raw = RawTables(spark, root)
+    rows = analytics.sales_360(
+        silver.clean_order_items(raw.items), silver.clean_orders(raw.orders), silver.clean_customers(raw.customers),
+        raw.products, raw.categories, silver.clean_payments(raw.payments), silver.typed_reviews(raw.reviews),
+    )
+    staged = replace_table(rows, f"{run_folder(spark, 'sales_360')}/sales_360")
+    publish_view(spark, CURATED_SCHEMA, "sales_360", staged.path, curated_location(spark))
+    return spark.read.schema(rows.schema).parquet(staged.path)

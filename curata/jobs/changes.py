@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from curata.jobs.common import RawTables, run_folder
 from curata.operators import changes as ops
 from curata.plans.gold import as_of_instant, instant_literal
+from curata.plans.quality import inventory_drift_check
 from curata.sources import tables as store
 
 
@@ -53,3 +54,10 @@ def run_product_history_versions(spark: SparkSession, root: str) -> DataFrame:
 def run_change_log_audit(spark: SparkSession, root: str, late_after_hours: float = 24) -> DataFrame:
     """Replays, late arrivals, deletes and keys of the change log."""
     return ops.change_log_audit(RawTables(spark, root).changes, int(late_after_hours * 3600))
+
+
+def run_inventory_drift_check(spark: SparkSession, root: str, t=None) -> DataFrame:
+    """Products of the change log (at instant ``t``, or after all changes) against the landed table."""
+    raw = RawTables(spark, root)
+    changes = raw.changes if t is None else ops.changes_until(raw.changes, instant_literal(as_of_instant(t)))
+    return inventory_drift_check(ops.live_rows(ops.fold_changes(ops.change_rows(changes))), raw.products)

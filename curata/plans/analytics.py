@@ -332,3 +332,110 @@ def approval_delay_by_month(orders: DataFrame) -> DataFrame:
             "approved_before_purchase"
         ),
     )
+
+
+def seller_late_shipping(clean_items: DataFrame, clean_orders: DataFrame) -> DataFrame:
+    """Per seller and UTC purchase month, lines bought only after their shipping deadline."""
+    lines = distinct_keyed_rows(clean_items.where(F.col("ship_by").isNotNull()), "order_id")
+    per_month = lines.join(_valid_orders(clean_orders), "order_id").groupBy(
+        "seller_id", utc_month("purchase_at").alias("month")
+    ).agg(
+        F.count(F.lit(1)).alias("item_lines"),
+        F.count_if(F.col("purchase_at") > F.col("ship_by")).alias("late_lines"),
+    )
+    return per_month.withColumn("late_share", F.col("late_lines") / F.col("item_lines"))
+
+
+def customer_retention(clean_customers: DataFrame, clean_orders: DataFrame) -> DataFrame:
+    """Of the people who first bought in a month, how many bought in each later month.
+
+    A person's purchases are reduced to the set of months that hold one, which
+    stays small however often a person buys.
+    """
+    people = clean_customers.where(F.col("customer_unique_id").isNotNull()).select(
+        "customer_id", "customer_unique_id"
+    ).distinct()
+    bought = _valid_orders(clean_orders).select("customer_id", utc_month("purchase_at").alias("month")).distinct()
+    months = people.join(bought, "customer_id").groupBy("customer_unique_id").agg(F.collect_set("month").alias("months"))
+    each = months.select(F.array_min("months").alias("cohort_month"), F.explode("months").alias("month"))
+    since = F.months_between("month", "cohort_month").cast("int")
+    buyers = each.groupBy("cohort_month", since.alias("months_since")).agg(F.count(F.lit(1)).alias("buyers"))
+    # Everybody buys in the first month of their cohort.
+    first = F.max(F.when(F.col("months_since") == 0, F.col("buyers"))).over(Window.partitionBy("cohort_month"))
+    return buyers.withColumn("cohort_people", first).withColumn("retention", F.col("buyers") / F.col("cohort_people"))
+
+
+def products_bought_together(clean_items: DataFrame) -> DataFrame:
+    """Every pair of products that share an order, and how much more often than by chance."""
+    baskets = clean_items.select("order_id", "product_id").distinct()
+    orders = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("orders"))
+    a = baskets.withColumnRenamed("product_id", "product_a")
+    b = baskets.withColumnRenamed("product_id", "product_b")
+    pairs = a.join(b, "order_id").where("product_a < product_b").groupBy("product_a", "product_b").agg(
+        F.count(F.lit(1)).alias("orders_together")
+    )
+    for side in ("a", "b"):
+        pairs = pairs.join(orders.toDF(f"product_{side}", f"orders_{side}"), f"product_{side}")
+    everything = baskets.agg(F.count_distinct("order_id")).scalar()
+    by_chance = F.col("orders_a").cast("double") * F.col("orders_b")
+    return pairs.select(
+        "product_a", "product_b", "orders_together", "orders_a", "orders_b",
+        (F.col("orders_together") * everything / by_chance).alias("lift"),
+    )
+
+
+# A term starts at a letter and runs on over letters and combining marks.
+TERM = r"(\p{L}[\p{L}\p{M}]*)"
+
+
+def complaint_terms(typed_reviews: DataFrame) -> DataFrame:
+    """Words of review titles and messages, and how strongly they go with scores of 2 or less."""
+    scored = typed_reviews.where(F.col("score").isNotNull()).distinct()
+    texts = [F.coalesce(F.regexp_extract_all(F.lower(c), F.lit(TERM), F.lit(1)), F.array().cast("array<string>"))
+             for c in ("review_comment_title", "review_comment_message")]
+    reviews = scored.select((F.col("score") <= 2).alias("low"), F.array_distinct(F.concat(*texts)).alias("terms"))
+    low_share = reviews.where(F.size("terms") > 0).agg(F.avg(F.col("low").cast("int"))).scalar()
+    terms = reviews.select("low", F.explode("terms").alias("term")).groupBy("term").agg(
+        F.count(F.lit(1)).alias("reviews"), F.count_if("low").alias("low_reviews")
+    )
+    lift = F.col("low_reviews") / F.col("reviews") / F.nullif(low_share, F.lit(0.0))
+    return terms.withColumn("lift", lift)
+
+
+def _smallest(*columns: str) -> Column:
+    """The smallest combination of ``columns`` in a group; missing values come last."""
+    return F.min(F.struct(*[x for c in columns for x in (F.col(c).isNull().alias(f"no_{c}"), F.col(c))]))
+
+
+def sales_360(
+    clean_items: DataFrame, clean_orders: DataFrame, clean_customers: DataFrame, products: DataFrame,
+    translation: DataFrame, clean_payments: DataFrame, typed_reviews: DataFrame,
+) -> DataFrame:
+    """Each distinct sales line with its order, customer, category, payment and review score.
+
+    Every other table is reduced to one row per key before its join, so no join
+    repeats a line; what has no match is NULL.
+    """
+    orders = clean_orders.groupBy("order_id").agg(_smallest("order_status", "purchase_at", "customer_id").alias("o"))
+    people = clean_customers.withColumn("state", folded_upper("customer_state")).groupBy("customer_id").agg(
+        _smallest("customer_unique_id", "state").alias("c")
+    )
+    names = products.select("product_id", F.col("product_category_name").alias("category_name")).distinct().join(
+        translation, "category_name"
+    ).groupBy("product_id").agg(F.min("category_name_english").alias("category"))
+    paid = clean_payments.groupBy("order_id").agg(_smallest("payment_sequential", "payment_type").alias("p"))
+    scores = typed_reviews.select("review_id", "order_id", "score").distinct().groupBy("order_id").agg(
+        F.avg("score").alias("review_score")
+    )
+    return (
+        clean_items.distinct()
+        .join(orders.select("order_id", "o.order_status", "o.purchase_at", "o.customer_id"), "order_id", "left")
+        .join(paid.select("order_id", "p.payment_type"), "order_id", "left")
+        .join(scores, "order_id", "left")
+        .join(people.select("customer_id", "c.customer_unique_id", "c.state"), "customer_id", "left")
+        .join(names, "product_id", "left")
+        .select(
+            *clean_items.columns, "order_status", "purchase_at", "customer_unique_id", "state",
+            F.coalesce("category", F.lit("unknown")).alias("category"), "payment_type", "review_score",
+        )
+    )

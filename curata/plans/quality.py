@@ -464,3 +464,32 @@ def customer_zip_coverage(clean_customers: DataFrame, geo: DataFrame) -> DataFra
         F.count_if(missing).cast("bigint").alias("unlocated_customers"),
         F.count_distinct(F.when(missing, F.col("zip_code"))).cast("bigint").alias("unlocated_zips"),
     )
+
+
+def inventory_drift_check(current_products: DataFrame, landed_products: DataFrame) -> DataFrame:
+    """Where the products rebuilt from the change log differ from the landed table.
+
+    Weights agree when they are the same text or the same number.
+    """
+    landed = landed_products.where(F.col("product_id").isNotNull()).select(
+        "product_id", "product_category_name", "product_weight_g"
+    ).distinct().groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("versions"), F.min("product_category_name").alias("landed_category"),
+        F.min("product_weight_g").alias("landed_weight"),
+    )
+    logged = current_products.select(
+        "product_id", F.col("product_category_name").alias("category"), F.col("product_weight_g").alias("weight"),
+        F.lit(True).alias("logged"),
+    )
+    category = F.col("category").eqNullSafe(F.col("landed_category"))
+    same_number = F.coalesce(number("weight") == number("landed_weight"), F.lit(False))
+    weight = F.col("weight").eqNullSafe(F.col("landed_weight")) | same_number
+    state = (
+        F.when(F.col("versions").isNull(), "only_in_log").when(F.col("logged").isNull(), "only_landed")
+        .when(F.col("versions") > 1, "conflicting").when(category & weight, "same").otherwise("different")
+    )
+    comparable = F.col("state").isin("same", "different")
+    return logged.join(landed, "product_id", "full").withColumn("state", state).select(
+        "product_id", "state", F.when(comparable, category).alias("category_agrees"),
+        F.when(comparable, weight).alias("weight_agrees"),
+    )

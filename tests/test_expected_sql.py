@@ -66,6 +66,12 @@ JOBS = {
     "category_name_coverage": quality.run_category_name_coverage,
     "customer_zip_coverage": quality.run_customer_zip_coverage,
     "publish_curated_views": silver.run_publish_curated_views,
+    "seller_late_shipping": analytics.run_seller_late_shipping,
+    "customer_retention": analytics.run_customer_retention,
+    "products_bought_together": analytics.run_products_bought_together,
+    "complaint_terms": analytics.run_complaint_terms,
+    "inventory_drift_check": changes.run_inventory_drift_check,
+    "sales_360": analytics.run_sales_360,
     "approval_delay_by_month": analytics.run_approval_delay_by_month,
     "replenishment": gold.run_replenishment,
     "replenishment_window": gold.run_replenishment_window,
