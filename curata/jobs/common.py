@@ -7,20 +7,30 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 
 from curata.session import new_run_folder, prepare, shared_root
-from curata.sources.raw import read_raw
+from curata.sources.raw import read_named, read_raw
 
 CURATED_SCHEMA = "curated"
 
 
 class RawTables:
-    """The Raw landings under one root, each read with its declared schema."""
+    """The Raw landings, each read with its declared schema.
 
-    def __init__(self, spark: SparkSession, root: str):
+    Tables that ``names`` maps to a catalog table or view are read from there, all
+    others from files of ``file_format`` under ``root``.
+    """
+
+    def __init__(
+        self, spark: SparkSession, root: str = "", names: dict[str, str] | None = None,
+        file_format: str = "parquet", options: dict[str, str] | None = None,
+    ):
         self.spark = prepare(spark)
-        self.root = root
+        self.root, self.names = root, names or {}
+        self.file_format, self.options = file_format, options
 
     def __getitem__(self, table: str) -> DataFrame:
-        return read_raw(self.spark, self.root, table)
+        if table in self.names:
+            return read_named(self.spark, table, self.names[table])
+        return read_raw(self.spark, self.root, table, self.file_format, self.options)
 
     @property
     def orders(self) -> DataFrame:

@@ -12,12 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curata.functions import utc_date
-from curata.jobs.common import RawTables, run_folder
+from curata.jobs.common import RawTables, run_concurrently, run_folder
 from curata.operators import changes as change_ops
 from curata.operators import gates
 from curata.plans import gold, silver
+from curata.session import shared_root
 from curata.sources import fs
 from curata.sources import tables as store
+from curata.sources.raw import raw_path
 
 log = logging.getLogger(__name__)
 
@@ -99,6 +101,7 @@ def daily_run(
     min_rows: int = DEFAULT_MIN_ROWS,
     tiers=gold.REORDER_TIERS,
     default: str = gold.REORDER_DEFAULT,
+    view: str | None = None,
 ) -> DataFrame:
     """The daily Gold run as one gated job; returns one row per check.
 
@@ -109,7 +112,8 @@ def daily_run(
        the live table).
     4. Publish the staged version atomically only when every check passed; on
        any failure the previous Gold version stays current. A rerun of the same
-       day publishes a new version that replaces it.
+       day publishes a new version that replaces it. ``view``, a name such as
+       ``gold.replenishment``, then shows the published rows to consumers.
     """
     instant = gold.as_of_instant(as_of)
     counts = gates.row_counts({"products_not_empty": products, "sales_not_empty": lines})
@@ -125,6 +129,9 @@ def daily_run(
         checks.append(("gold_volume", observed, observed > min_rows))
         if all(ok for _, _, ok in checks):
             store.publish(spark, staged)
+            if view:
+                schema, name = view.split(".")
+                store.publish_view(spark, schema, name, staged.path, f"{shared_root(spark)}/{schema}.db")
     else:
         checks.append(("gold_volume", 0, False))
     return spark.createDataFrame(checks, "check_name string, observed bigint, passed boolean")
@@ -186,6 +193,10 @@ def run_most_urgent_products(spark: SparkSession, root: str, k: int = 20, as_of=
 # --- dated history -------------------------------------------------------------------------
 
 HISTORY_COLUMNS = ["run_date", *gold.GOLD_COLUMNS]
+GOLD_SCHEMA = (
+    "product_id string, weight_g double, total_sales bigint, "
+    "sales_velocity double, reorder_status string, processing_timestamp timestamp"
+)
 
 
 def _date_folder(history: str, day: dt.date) -> str:
@@ -226,10 +237,7 @@ def read_history(
         version = store.current_version(spark, table)
         if version is not None:
             paths.append(store.version_path(table, version))
-    schema = (
-        "run_date date, product_id string, weight_g double, total_sales bigint, "
-        "sales_velocity double, reorder_status string, processing_timestamp timestamp"
-    )
+    schema = f"run_date date, {GOLD_SCHEMA}"
     if not paths:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*paths).select(*HISTORY_COLUMNS)
@@ -254,20 +262,81 @@ def run_gold_history_append(
     return read_history(spark, history)
 
 
+def month_starts(first: dt.date, last: dt.date) -> list[dt.date]:
+    """The first days of the months from ``first`` to ``last``."""
+    months = range(12 * first.year + first.month - 1, 12 * last.year + last.month)
+    return [dt.date(m // 12, m % 12 + 1, 1) for m in months]
+
+
+def run_reorder_status_changes(
+    spark: SparkSession, root: str, run_dates: Sequence[dt.date] = month_starts(dt.date(2022, 2, 1), dt.date(2025, 1, 1))
+) -> DataFrame:
+    """Store the Gold history of past dates, then show where products moved between tiers.
+
+    Each date's Gold uses the products and the sales known at 06:00 UTC that day. The
+    sales lines are joined and counted once for all dates.
+    """
+    raw = RawTables(spark, root)
+    _, lines = gold_inputs(raw)
+    folder = run_folder(spark, "status_changes")
+    runs = {day: gold.as_of_instant(f"{day.isoformat()}T06:00:00Z") for day in sorted(run_dates)}
+    counted = gold.sales_by_first_run(lines, silver.clean_orders(raw.orders), list(runs.values()))
+    sales = store.read_version(spark, f"{folder}/sales", store.replace_table(counted, f"{folder}/sales").version)
+
+    def add(instant: dt.datetime) -> store.Staged:
+        now = gold.instant_literal(instant)
+        changes = change_ops.change_rows(change_ops.changes_until(raw.changes, now))
+        inventory = gold.current_inventory(change_ops.live_rows(change_ops.fold_changes(changes)))
+        totals = sales.where(F.col("first_run") <= now).groupBy("product_id").agg(F.sum("total_sales").alias("total_sales"))
+        return append_history(spark, gold.replenishment(inventory, totals, instant), f"{folder}/history", instant)
+
+    run_concurrently({day: (lambda instant=instant: add(instant)) for day, instant in runs.items()})
+    return gold.reorder_status_changes(read_history(spark, f"{folder}/history"), list(runs))
+
+
+# Runs of the entry point by name: instant and least number of rows. The second must fail.
+DEFAULT_CATALOG_RUNS = (("2025-01-01T06:00:00Z", 0), ("2025-01-02T06:00:00Z", 10**12))
+
+
+def daily_runs_by_name(
+    spark: SparkSession, products: str, items: str, view: str, gold_table: str, runs: Sequence[tuple[str, int]]
+) -> DataFrame:
+    """Run the daily job on named tables; returns what ``view`` shows after the last run."""
+    raw = RawTables(spark, names={"raw_products": products, "raw_order_items": items})
+    for as_of, min_rows in runs:
+        daily_run(spark, *gold_inputs(raw), gold_table, as_of, min_rows, view=view)
+    if not spark.catalog.tableExists(view):
+        return spark.createDataFrame([], GOLD_SCHEMA)
+    return spark.read.table(view)
+
+
+def run_gold_catalog_run(spark: SparkSession, root: str, runs: Sequence[tuple[str, int]] = DEFAULT_CATALOG_RUNS) -> DataFrame:
+    """Name the landed tables in a schema of this run, build Gold from the names and query its name."""
+    folder = run_folder(spark, "gold_catalog")
+    schema = f"gold_{folder[-8:]}"
+    products, items = (
+        store.publish_view(spark, schema, table, raw_path(root, table), f"{shared_root(spark)}/{schema}.db")
+        for table in ("raw_products", "raw_order_items")
+    )
+    return daily_runs_by_name(spark, products, items, f"{schema}.replenishment", f"{folder}/replenishment", runs)
+
+
 def main(argv: list[str] | None = None) -> int:
     """Command line of the daily run; exit status 1 when any check fails.
 
-    ``python -m curata.jobs.gold RAW_ROOT GOLD_TABLE [--as-of ISO] [--min-rows N]``
+    ``python -m curata.jobs.gold RAW_ROOT GOLD_TABLE [--as-of ISO] [--min-rows N]
+    [--view SCHEMA.NAME]``
     """
     parser = argparse.ArgumentParser(prog="curata.jobs.gold", description=main.__doc__)
     parser.add_argument("raw_root")
     parser.add_argument("gold_table")
     parser.add_argument("--as-of", default=None, help="run instant, ISO 8601 (default: now, UTC)")
     parser.add_argument("--min-rows", type=int, default=DEFAULT_MIN_ROWS)
+    parser.add_argument("--view", default=None, help="name under which consumers query the published rows")
     args = parser.parse_args(sys.argv[1:] if argv is None else argv)
     spark = SparkSession.builder.appName("replenishment-daily-run").getOrCreate()
     products, lines = gold_inputs(RawTables(spark, args.raw_root))
-    checks = daily_run(spark, products, lines, args.gold_table, args.as_of, args.min_rows).collect()
+    checks = daily_run(spark, products, lines, args.gold_table, args.as_of, args.min_rows, view=args.view).collect()
     for check in checks:
         print(f"{check['check_name']}: observed {check['observed']}, passed {check['passed']}")
     return 0 if all(c["passed"] for c in checks) else 1

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curata.functions import number
@@ -130,6 +130,32 @@ def lines_in_window(lines: DataFrame, window_orders: DataFrame) -> DataFrame:
     return lines.join(window_orders, "order_id", "left_semi")
 
 
+def sales_by_first_run(lines: DataFrame, clean_orders: DataFrame, runs: list[dt.datetime]) -> DataFrame:
+    """Sales lines per product and the first of ``runs`` after their order's purchase.
+
+    A run's total is the sum over itself and earlier runs. Lines without a known
+    purchase time, or bought after the last run, never count.
+    """
+    bought = clean_orders.where(F.col("order_id").isNotNull() & F.col("purchase_at").isNotNull()).groupBy(
+        "order_id"
+    ).agg(F.min("purchase_at").alias("bought_at"))
+    first = F.array_min(F.filter(F.array(*map(instant_literal, runs)), lambda run: run > F.col("bought_at")))
+    return (
+        lines.join(bought, "order_id").withColumn("first_run", first).where(F.col("first_run").isNotNull())
+        .groupBy("product_id", "first_run").agg(F.count(F.lit(1)).alias("total_sales"))
+    )
+
+
+def reorder_status_changes(history: DataFrame, run_dates: list[dt.date]) -> DataFrame:
+    """Each product's status per run date, the one before, and whether it moved between tiers."""
+    before = F.array_max(F.filter(F.array(*map(F.lit, run_dates)), lambda day: day < F.col("run_date")))
+    by_date = Window.partitionBy("product_id").orderBy("run_date")
+    previous = F.when(F.lag("run_date").over(by_date) == before, F.lag("reorder_status").over(by_date))
+    return history.select("product_id", "run_date", "reorder_status", previous.alias("previous_status")).withColumn(
+        "moved", F.coalesce(F.col("previous_status") != F.col("reorder_status"), F.lit(False))
+    )
+
+
 def current_inventory(current_products: DataFrame) -> DataFrame:
     """Live products of the folded change log with a positive numeric weight."""
     return eligible_inventory(

@@ -4,13 +4,15 @@ Raw tables keep the operational schema: ids and most values are text, a few
 counters are integers, and the change log carries UTC timestamps. Schemas are
 declared here and passed to every read; nothing is inferred from the files.
 
-A Raw root holds one Parquet dataset per table, named ``<table>.parquet``
-(a single file or a folder of files).
+A Raw root holds one dataset per table, named ``<table>.parquet`` (a single file
+or a folder of files) or after another format. Tables and views of the catalog can
+be read by name instead.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from curata.sources.fs import is_dir
@@ -68,9 +70,17 @@ def raw_path(root: str, table: str) -> str:
     return f"{root.rstrip('/')}/{table}.parquet"
 
 
-def read_raw(spark: SparkSession, root: str, table: str) -> DataFrame:
-    """Read one Raw table with its declared schema."""
-    return spark.read.schema(RAW_SCHEMAS[table]).parquet(raw_path(root, table))
+def read_raw(
+    spark: SparkSession, root: str, table: str, file_format: str = "parquet", options: dict[str, str] | None = None
+) -> DataFrame:
+    """Read one Raw table with its declared schema from ``<root>/<table>.<file_format>``."""
+    reader = spark.read.format(file_format).options(**(options or {})).schema(RAW_SCHEMAS[table])
+    return reader.load(f"{root.rstrip('/')}/{table}.{file_format}")
+
+
+def read_named(spark: SparkSession, table: str, name: str) -> DataFrame:
+    """Read the catalog table or view ``name`` as the Raw table ``table``, in its declared types."""
+    return spark.read.table(name).select(*[F.col(f.name).cast(f.dataType) for f in RAW_SCHEMAS[table]])
 
 
 def stream_raw(

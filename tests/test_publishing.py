@@ -124,3 +124,54 @@ def test_failed_daily_write_keeps_previous_gold(spark, scratch):
     with pytest.raises(Exception):
         gold.daily_run(spark, broken.union(products), lines, table, "2025-01-02T06:00:00Z", min_rows=1)
     assert store.current_version(spark, table) == published
+
+
+def test_the_gold_name_shows_the_last_run_that_passed(spark):
+    root = data_dir("sf0.001")
+    good, earlier, bad = ("2025-01-05T06:00:00Z", 0), ("2025-01-01T06:00:00Z", 0), ("2025-01-06T06:00:00Z", 10**12)
+
+    def rows(df):
+        return sorted(map(tuple, df.collect()))
+
+    def expected(run):
+        return rows(gold.run_replenishment(spark, root, as_of=run[0]))
+
+    assert rows(gold.run_gold_catalog_run(spark, root, [good, bad])) == expected(good) != []
+    assert rows(gold.run_gold_catalog_run(spark, root, [good, bad, earlier])) == expected(earlier)
+    assert rows(gold.run_gold_catalog_run(spark, root, [bad])) == []
+
+
+def test_raw_tables_in_another_format(spark, scratch):
+    raw = RawTables(spark, data_dir("sf0.001"))
+    raw.products.write.option("header", True).csv(f"{scratch}/raw_products.csv")
+    read = RawTables(spark, scratch, file_format="csv", options={"header": "true"}).products
+    assert read.schema == raw.products.schema and read.count() == raw.products.count()
+
+
+def test_status_changes_by_hand(spark, scratch):
+    # Made-up shop: p1 gets heavier in February, p2 is sold in January and deleted before March.
+    from curata.sources.raw import RAW_SCHEMAS
+
+    def at(month, day):
+        return dt.datetime(2024, month, day)
+
+    tables = {
+        "product_changes": [
+            (1, "p1", "INSERT", at(1, 1), at(1, 1), "toys", "1"), (2, "p2", "INSERT", at(1, 1), at(1, 1), "toys", "4"),
+            (3, "p1", "UPDATE", at(2, 10), at(2, 10), "toys", "100"), (4, "p2", "DELETE", at(2, 20), at(2, 20), None, None),
+        ],
+        "raw_orders": [("o1", "c1", "delivered", "2024-01-05 00:00:00", None, None),
+                       ("o2", "c1", "delivered", "2024-02-05 00:00:00", None, None),
+                       ("o3", "c1", "delivered", None, None, None)],
+        "raw_order_items": [("o1", 1, "p1", "s", "1.0", None, None), ("o2", 1, "p2", "s", "1.0", None, None),
+                            ("o3", 1, "p2", "s", "1.0", None, None), ("o1", 2, "p2", "s", "1.0", None, None)],
+        "raw_products": [],
+    }
+    for name, rows in tables.items():
+        spark.createDataFrame(rows, RAW_SCHEMAS[name]).write.parquet(f"{scratch}/{name}.parquet")
+    days = gold.month_starts(dt.date(2024, 1, 1), dt.date(2024, 3, 1))
+    got = sorted(map(tuple, gold.run_reorder_status_changes(spark, scratch, days).collect()))
+    assert got == [
+        ("p1", days[1], "URGENTE", None, False), ("p1", days[2], "ESTABLE", "URGENTE", True),
+        ("p2", days[1], "MONITORIZAR", None, False),
+    ]
