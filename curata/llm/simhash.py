@@ -189,6 +189,21 @@ def stars(links: DataFrame) -> DataFrame:
         state = now
 
 
+def fingerprint_groups(rows: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
+    """``fingerprint``, ``root`` and ``component_id`` of each distinct fingerprint in ``rows``.
+
+    ``root`` is the smallest fingerprint of a group, and tells groups apart even where no
+    row has a doc_id.
+    """
+    distinct = stored(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct")
+    roots = stars(near_links(distinct, max_bits))
+    placed = distinct.join(roots, distinct["fingerprint"] == roots["node"], "left").select(
+        "fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root")
+    )
+    names = placed.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    return placed.join(names, "root").select("fingerprint", "root", "component_id")
+
+
 def near_duplicate_groups(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS
 ) -> DataFrame:
@@ -197,25 +212,30 @@ def near_duplicate_groups(
         with_fingerprints(docs.select("doc_id", "text"), shingle_words=shingle_words)
         .select("doc_id", "fingerprint"), "fingerprints",
     )
-    distinct = stored(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct")
-    roots = stars(near_links(distinct, max_bits))
-    placed = distinct.join(roots, distinct["fingerprint"] == roots["node"], "left").select(
-        "fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root")
-    )
-    names = placed.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    groups = placed.join(names, "root").select("fingerprint", "component_id")
+    groups = fingerprint_groups(rows, max_bits)
     return rows.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def one_per_group(docs: DataFrame) -> DataFrame:
-    """``docs`` with the document of the smallest doc_id from each group; rows repeating it go.
+    """``docs`` with one document of each group: that of the smallest doc_id.
 
-    A group without any doc_id keeps one of its rows.
+    Rows without a doc_id come last, so one of them stays only where the whole group has
+    none. Where a doc_id is used for several texts, each is judged as its own document.
+    Rows that repeat both the doc_id and the text of a kept one go.
     """
-    groups = near_duplicate_groups(docs)
-    chosen = groups.where("doc_id <=> component_id").select(F.col("doc_id").alias("_chosen")).distinct()
-    kept = docs.join(chosen, docs["doc_id"].eqNullSafe(F.col("_chosen")), "left_semi")
-    return kept.dropDuplicates(["doc_id"])
+    digest = F.xxhash64("text")
+    rows = stored(
+        with_fingerprints(docs.select("doc_id", "text", digest.alias("digest"))).drop("text"), "fingerprints"
+    )
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "digest")).alias("first")
+    chosen = (
+        rows.groupBy("fingerprint").agg(first)
+        .join(fingerprint_groups(rows), "fingerprint").groupBy("root").agg(F.min("first").alias("first"))
+        .select(F.col("first.doc_id").alias("_chosen"), F.col("first.digest").alias("_chosen_digest"))
+    )
+    marked = docs.withColumn("_digest", digest)
+    same = marked["doc_id"].eqNullSafe(F.col("_chosen")) & (F.col("_digest") == F.col("_chosen_digest"))
+    return marked.join(chosen, same, "left_semi").dropDuplicates(["doc_id", "_digest"]).drop("_digest")
 
 
 def run_near_duplicates(spark: SparkSession, root: str) -> DataFrame:

@@ -88,6 +88,13 @@ def test_fingerprint_of_few_words():
     assert simhash.fingerprint("One  TWO") % 2**64 == xxhash.xxh64_intdigest("one two", 42)
 
 
+def test_groups_without_ids_and_reused_ids_keep_their_texts(spark):
+    texts = [" ".join(f"{name}{i}" for i in range(40)) for name in ("ash", "birch", "cedar", "elm")]
+    rows = [(None, texts[0]), (None, texts[0]), (None, texts[1]), (1, texts[2]), (1, texts[3]), (None, texts[2])]
+    kept = simhash.one_per_group(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted((r["text"], r["doc_id"]) for r in kept) == list(zip(texts, (None, None, 1, 1)))
+
+
 def test_one_document_of_each_group_stays(odd, empty):
     kept = simhash.one_per_group(odd)
     assert sorted(kept.toPandas()["doc_id"].dropna()) == [1, 2, 5, 6, 7]
@@ -189,6 +196,16 @@ def test_weak_labels_find_bad_texts(spark):
     assert right >= 95
 
 
+def test_copies_of_one_text_do_not_crowd_out_the_sample(spark, monkeypatch):
+    monkeypatch.setattr(weak_quality, "SAMPLE_ROWS", 200)
+    rows = [(i, CLEAN * 5) for i in range(2000)]
+    rows += [(i, f"{CLEAN}{CLEAN.replace('town', f'town{i}')}" * 3) for i in range(2000, 3000)]
+    rows += [(i, f"*** BUY{i} !!! *** NOW{i} $$$ !!! " * 20) for i in range(3000, 4000)]  # junk made up for the test
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").coalesce(2)
+    scored = weak_quality.with_quality(docs, weak_quality.fit(docs))
+    assert scored.where((F.col("quality") >= 0.5) != (F.col("doc_id") < 3000)).count() == 0
+
+
 def test_weak_quality_of_odd_rows(odd, empty):
     assert weak_quality.good_documents(odd).columns == odd.columns
     assert weak_quality.good_documents(empty).count() == 0
