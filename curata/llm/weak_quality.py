@@ -4,8 +4,9 @@
 2. Expectation-maximisation estimates how often each labeller is right from how the
    votes agree. It needs only the count of each combination of votes, of which there
    are at most 3 to the number of labellers, counted over all documents.
-3. The resulting probabilities label ``SAMPLE_ROWS`` documents at most, chosen by hash.
-   On them a linear scorer over hashed features is trained.
+3. The resulting probabilities label ``SAMPLE_ROWS`` distinct texts at most, chosen by hash,
+   so that a text with many copies counts once. On them a linear scorer over hashed features
+   is trained.
 4. The scorer rates every document; 0.5 or more is kept.
 
 A null or empty text gets no bad vote from most labellers and is judged like any other
@@ -155,7 +156,7 @@ def fit(docs: DataFrame) -> np.ndarray:
     share = min(1.0, SAMPLE_ROWS / max(sum(counts.values()), 1))
     chosen = docs.select("text").where(
         F.pmod(F.xxhash64("text", F.lit("sample")), F.lit(1 << 20)) < int(share * (1 << 20))
-    ).limit(SAMPLE_ROWS)
+    ).distinct().limit(SAMPLE_ROWS)
 
     def describe_all(texts):
         codes, at, values = zip(*map(describe, texts)) if texts else ((), (), ())
