@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from curata.jobs.common import CURATED_SCHEMA, RawTables, curated_location, run_folder
@@ -112,6 +114,16 @@ def run_products_bought_together(spark: SparkSession, root: str) -> DataFrame:
     return analytics.products_bought_together(silver.clean_order_items(RawTables(spark, root).items))
 
 
+def run_demand_forecast(
+    spark: SparkSession, root: str, cutoff: dt.date = dt.date(2024, 12, 2), weeks: int = 4
+) -> DataFrame:
+    """Weekly sales lines per product from ``cutoff`` on, forecast from the sales before."""
+    raw = RawTables(spark, root)
+    return analytics.demand_forecast(
+        silver.clean_order_items(raw.items), silver.clean_orders(raw.orders), cutoff, weeks
+    )
+
+
 def run_complaint_terms(spark: SparkSession, root: str) -> DataFrame:
     """Words that go with low review scores."""
     return analytics.complaint_terms(silver.typed_reviews(RawTables(spark, root).reviews))

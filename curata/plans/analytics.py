@@ -9,6 +9,8 @@ map-side and keep one small buffer per group whatever the data size.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -384,6 +386,44 @@ def products_bought_together(clean_items: DataFrame) -> DataFrame:
     )
 
 
+PAST_WEEKS = 26  # that a demand forecast looks back on
+
+
+def demand_forecast(
+    clean_items: DataFrame, clean_orders: DataFrame, cutoff: dt.date, weeks: int
+) -> DataFrame:
+    """Each product's sales lines in the ``weeks`` from ``cutoff`` on, forecast and actual.
+
+    The forecast is the product's weekly mean over the weeks before, drawn towards the mean
+    of all products by as much as chance explains the differences between them. It uses
+    sales before ``cutoff`` alone; products without any are left out.
+    """
+    if cutoff.weekday() != 0 or weeks < 1:
+        raise ValueError("cutoff must be a Monday, and weeks at least 1")
+    week = F.trunc(utc_date("purchase_at"), "week")
+    orders = _valid_orders(clean_orders).select("order_id", week.alias("week"))
+    sold = distinct_keyed_rows(clean_items, "order_id").join(orders, "order_id").groupBy("product_id", "week").agg(
+        F.count(F.lit(1)).alias("lines")
+    )
+    start, end = cutoff - dt.timedelta(weeks=PAST_WEEKS), cutoff + dt.timedelta(weeks=weeks - 1)
+    later = F.when(F.col("week").between(cutoff, end), F.struct("week", "lines"))
+    recent = F.when((F.col("week") >= start) & (F.col("week") < cutoff), F.col("lines"))
+    products = sold.groupBy("product_id").agg(
+        F.min("week").alias("first_week"), F.coalesce(F.sum(recent), F.lit(0)).alias("recent"),
+        F.map_from_entries(F.collect_list(later)).alias("later"),
+    ).where(F.col("first_week") < cutoff)
+    # Purely random sales of equal products would have a variance equal to their mean.
+    mean, variance = products.agg(F.avg("recent")).scalar(), products.agg(F.var_pop("recent")).scalar()
+    own = F.greatest(F.lit(0.0), 1 - mean / F.nullif(variance, F.lit(0.0)))
+    mondays = F.array(*(F.lit(cutoff + dt.timedelta(weeks=i)) for i in range(weeks)))
+    return products.select(
+        "product_id", "later", F.explode(mondays).alias("week"),
+        ((mean + own * (F.col("recent") - mean)) / PAST_WEEKS).alias("forecast_lines"),
+    ).select(
+        "product_id", "week", F.coalesce(F.col("later")[F.col("week")], F.lit(0)).alias("actual_lines"), "forecast_lines"
+    )
+
+
 # A term starts at a letter and runs on over letters and combining marks.
 TERM = r"(\p{L}[\p{L}\p{M}]*)"
 
