@@ -29,7 +29,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from curata.jobs.common import RawTables, run_folder
 from curata.operators import changes as change_ops
-from curata.operators.joins import orphans
 from curata.plans import gold, silver
 from curata.session import prepare
 from curata.sources.raw import RAW_SCHEMAS, stream_raw
@@ -187,10 +186,15 @@ def stream_review_orphans(
 ) -> StreamingQuery:
     """Append arriving reviews whose order is unknown to a violations table.
 
-    The orders side is a static table joined to each micro-batch.
+    The known order ids are stored once when the stream starts, so a micro-batch reads
+    them alone and not all orders. A restart stores them anew.
     """
-    flagged = orphans(silver.clean_reviews(reviews).select("review_id", "order_id"),
-                      silver.clean_orders(orders), "order_id")
+    spark = orders.sparkSession
+    path = f"{run_folder(spark, 'known_orders')}/order_ids"
+    known = silver.clean_orders(orders).select("order_id").where(F.col("order_id").isNotNull()).distinct()
+    known.write.parquet(path)
+    arrived = silver.clean_reviews(reviews).select("review_id", "order_id").where(F.col("order_id").isNotNull())
+    flagged = arrived.join(spark.read.schema(known.schema).parquet(path), "order_id", "left_anti").select(*arrived.columns)
     writer = flagged.writeStream.format("parquet").option("path", sink).outputMode("append")
     return _start(writer, checkpoint, available_now)
 
