@@ -1,9 +1,10 @@
 """Quality rules that judge a document line by line.
 
 Each line with a word is tested on its own: navigation, boilerplate, and missing
-or excessive punctuation. Failing lines go; a document that loses more than half
-of its word characters goes as a whole. Very short documents and documents made
-of repeated phrases fail beforehand.
+or excessive punctuation. A sentence may run over several lines, as in texts with a
+fixed line width; its lines lack punctuation only if all of them do. Failing lines go; a
+document that loses more than half of its word characters goes as a whole. Very short
+documents and documents made of repeated phrases fail beforehand.
 
 Words are runs without ASCII white space. A null or empty text has no words and
 is rejected. Every row is judged alone, so repeated rows get equal results.
@@ -25,7 +26,13 @@ MAX_REPEATED_PERCENT = 50
 MAX_LOST_SHARE = 0.5
 
 SPACE = " \t\n\v\f\r"
-SENTENCE_END = re.compile(r"[.!?…:;。！？]")
+LEAST_WIDTH = 40  # characters in a full line of text with a fixed line width
+#: Also the marks of other scripts, and all letters of Thai and Lao, which end no sentence with a mark.
+SENTENCE_END = re.compile(
+    "[.!?…:;‼‽⁇-⁉。！？．：；｡\u037e\u0589\u05c3\u061b\u061d-\u061f\u06d4\u0700-\u0702\u07f9\u0964\u0965\u0e01-\u0edf"
+    "\u0f0d-\u0f12\u104a\u104b\u1362\u1364-\u1368\u166e\u17d4\u17d5\u1803\u1809\u1944\u1945\u1b5a\u1b5b\u1b5e\u1b5f"
+    "\u1c3b\u1c3c\u1c7e\u1c7f\ua4ff\ua60e\ua60f\ua6f3\ua6f7\ua9c8\ua9c9\uaa5d-\uaa5f\uabeb]"
+)
 BOILERPLATE = re.compile(
     r"all rights reserved|terms of (use|service)|privacy policy|cookie (policy|settings)|accept (all )?cookies"
     r"|enable javascript|subscribe to our newsletter|click here to|sign in to continue|share this (page|article)"
@@ -52,11 +59,41 @@ def repeated_words(words: list) -> int:
     return sum(covered)
 
 
+def _runs_on(lines: list[str], at: int) -> bool:
+    """Whether the sentence at the end of a line goes on in the next one.
+
+    It does if the next line starts with a small letter, or if its first word had no room.
+    """
+    if not 0 <= at < len(lines) - 1:
+        return False
+    line, after = lines[at].rstrip(SPACE), lines[at + 1].split(maxsplit=1)
+    if not line or not after or SENTENCE_END.search(line, len(line) - 2):
+        return False
+    width = max(len(near.rstrip(SPACE)) for near in lines[max(at - 1, 0) : at + 2])
+    return after[0][0].islower() or LEAST_WIDTH <= width < len(line) + 1 + len(after[0])
+
+
+def unpunctuated(lines: list[str]) -> set[int]:
+    """The places of lines that belong to no punctuated sentence."""
+    bare = [i for i, line in enumerate(lines) if line.count(" ") >= 2 and not SENTENCE_END.search(line)]
+    found: set[int] = set()
+    done = -1
+    for start in bare:
+        if start <= done:
+            continue
+        first = done = start
+        if _runs_on(lines, start - 1):
+            first -= 1
+        while _runs_on(lines, done) and not SENTENCE_END.search(lines[done]):
+            done += 1
+        if not any(map(SENTENCE_END.search, lines[first : done + 1])):
+            found.update(range(start, done + 1))
+    return found.intersection(bare)
+
+
 def line_fails(line: str) -> bool:
     """Whether a line reads as navigation, boilerplate or broken text."""
     n_words = line.count(" ") + 1
-    if n_words >= 3 and not SENTENCE_END.search(line):
-        return True
     if line.count("|") > 2 and 8 * line.count("|") > n_words:
         return True
     if 4 * sum(map(line.count, SYMBOLS)) > 3 * n_words:
@@ -77,12 +114,13 @@ def judge(text: str | None) -> tuple:
     repeated = repeated_words(words)
     failed = n_words < MIN_WORDS or 100 * repeated > MAX_REPEATED_PERCENT * n_words
     seen: set[str] = set()
+    bare = unpunctuated(lines)
     good, left = [], 0
-    for line in lines:
+    for at, line in enumerate(lines):
         if not line.strip(SPACE):
             good.append(line)
             continue
-        if line not in seen and not line_fails(line):
+        if line not in seen and at not in bare and not line_fails(line):
             good.append(line)
             left += len(line) - sum(map(line.count, SPACE))
         seen.add(line)

@@ -3,6 +3,7 @@
 import math
 import os
 import random
+import textwrap
 from collections import Counter
 
 import numpy as np
@@ -50,6 +51,20 @@ def test_line_rules_count_and_clean():
     assert cleaned == "\n" + CLEAN.strip()
 
 
+def test_sentences_may_run_over_lines():
+    story = " ".join(f"On day{i} people{i} of town{i} carried sand{i} to the{i} banks of{i} river{i} Elbe." for i in range(9))
+    wrapped = textwrap.fill(story, 45)
+    assert line_rules.judge(wrapped)[-2:] == (True, wrapped)
+    menu = "Home News Sport Shop\nAll Towns And Rivers\n"
+    assert line_rules.judge(menu + wrapped)[-2:] == (True, wrapped)
+
+
+@pytest.mark.parametrize("sentence", ["नदी{0} रात{0} में बढ़{0} गई।", "دریا{0} رات{0} کو چڑھ{0} گیا۔", "ወንዙ{0} በሌሊት{0} ሞላ።", "แม่น้ำ{0} ขึ้น{0} ใน คืน{0}"])
+def test_sentences_of_other_scripts_end(sentence):
+    text = "\n".join(sentence.format(i) for i in range(20))
+    assert line_rules.judge(text)[-2:] == (True, text)
+
+
 def test_clean_documents_keep_their_columns(odd):
     rows = line_rules.clean_documents(odd).collect()
     assert [r["doc_id"] for r in rows] == [1, 1]
