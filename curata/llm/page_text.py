@@ -9,7 +9,8 @@ from the branch that holds most of the page's text, which is its subject even wh
 site shows one article under many addresses.
 
 What names itself as menu, footer, advert, form, comment and so on goes on every page,
-since many hosts have too few pages to compare. If a page marks an article or a main part,
+since many hosts have too few pages to compare. A branch that holds most of a page's text
+stays under any name, as where a form wraps the whole page. If a page marks an article or a main part,
 only that part counts.
 
 Text is grouped in blocks such as paragraphs and headings; a line break inside a block is
@@ -36,8 +37,8 @@ LEAST_PAGES = 8
 _TAG = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][a-zA-Z0-9-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.DOTALL
 )
-_ATTRIBUTE = re.compile(r"\b(class|id|role|style|aria-hidden)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
-_HIDDEN = re.compile(r"\bhidden\b(?!\s*=\s*[\"']?false)|display\s*:\s*none", re.IGNORECASE)
+_ATTRIBUTE = re.compile(r"([^\s\"'>/=]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?")
+_UNSEEN = re.compile(r"display\s*:\s*none", re.IGNORECASE)
 #: Elements whose content is no markup.
 _RAW = {"script", "style", "textarea", "title", "iframe", "noscript", "template", "svg", "xmp"}
 _DROPPED = {"head", "nav", "footer", "aside", "form", "menu", "dialog", "select", "button", "object", "canvas",
@@ -48,28 +49,32 @@ _BLOCKS = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "dt", "dd", "tr", "pre
            "summary", "address", "legend", "option"}
 _SPACED = {"br", "td", "th"}
 _VOID = {"hr", "br", "img", "input", "meta", "link", "wbr", "source", "embed", "col"}
-#: Words in a class, id or role that name something other than the subject of a page.
-_NOISE = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertis\w*|sponsor\w*|promo\w*|banner|cookies?\w*|consent|gdpr|notice|alert"
+LEAST_PASSAGE = 25  # characters; shorter texts are mostly entries of menus
+_NOISE_WORD = (
+    r"(?:ads?|adverts?|advertis\w*|sponsor\w*|promo\w*|banner|cookies?\w*|consent|gdpr|notice|alert"
     r"|comments?|replies|disqus|respond|sidebar|side-?bar|aside|widgets?|menu\w*|nav\w*|breadcrumbs?|pagination|pager"
     r"|footer|masthead|topbar|toolbar|share|sharing|social|related|recommend\w*|newsletter|subscri\w*|signup|login"
-    r"|search|popup|modal|overlay|complementary|contentinfo|skip-link)(?=$|[\s_-])", re.IGNORECASE,
+    r"|search|popup|modal|overlay|complementary|contentinfo|skip-link)"
 )
+_PART = r"(?:site|page|main|area|list|section|box|bar|block|wrapper|container)"
+#: A class, id or role that as a whole names something other than the subject of a page.
+_NOISE = re.compile(rf"(?<!\S)(?:{_PART}[_-])*{_NOISE_WORD}(?:[_-](?:{_NOISE_WORD}|{_PART}))*(?!\S)", re.IGNORECASE)
 
 
 def blocks(page: str | None) -> list[tuple[str, str]]:
     """The page's blocks outside named noise, as the path of their container and their text."""
     page = page or ""
-    found: list[tuple[str, str]] = []
+    found: list[tuple[str, str, tuple[int, ...]]] = []
     parts: list[str] = []
-    stack: list[tuple[str, str, bool]] = []  # tag, path, dropped
-    muted = False  # whether the open block itself is noise
+    stack: list[tuple[str, str, tuple[int, ...]]] = []  # tag, path, starts of the noise around
+    muted: tuple[int, ...] = ()  # the start of the open block if it is noise itself
 
     def close_block() -> None:
         text = " ".join(html.unescape("".join(parts)).split())
         parts.clear()
-        if text and not muted and not (stack and stack[-1][2]):
-            found.append((stack[-1][1] if stack else "", text))
+        if text:
+            _, path, noise = stack[-1] if stack else ("", "", ())
+            found.append((path, text, noise + muted))
 
     at, skipped_to = 0, 0
     for tag in _TAG.finditer(page):
@@ -88,32 +93,47 @@ def blocks(page: str | None) -> list[tuple[str, str]]:
             parts.append(" ")
         elif name in _BLOCKS:
             close_block()
-            muted = not tag[1] and bool(tag[3]) and _opened(name, tag[3], [])[2]
+            muted = (at,) if not tag[1] and tag[3] and _opened(name, tag[3], "")[1] else ()
         elif name in _CONTAINERS:
             close_block()
-            muted = False
+            muted = ()
             if not tag[1]:
-                stack.append(_opened(name, tag[3], stack))
+                _, above, noise = stack[-1] if stack else ("", "", ())
+                path, noisy = _opened(name, tag[3], above)
+                stack.append((name, path, noise + (at,) if noisy else noise))
             elif name in (open_ := [t for t, _, _ in stack]):
                 del stack[len(open_) - 1 - open_[::-1].index(name) :]
     parts.append(page[max(at, skipped_to) :])
     close_block()
-    return found
+    return _without_noise(found)
+
+
+def _without_noise(found: list[tuple[str, str, tuple[int, ...]]]) -> list[tuple[str, str]]:
+    """The blocks outside noise; what holds most of the text is none."""
+    passages = [b for b in found if len(b[1]) >= LEAST_PASSAGE] or found
+    sizes: Counter[int] = Counter()
+    for _, text, noise in passages:
+        for start in noise:
+            sizes[start] += len(text)
+    half = sum(len(text) for _, text, _ in passages) / 2
+    return [(path, text) for path, text, noise in found if all(sizes[start] > half for start in noise)]
 
 
-def _opened(name: str, attributes: str, stack: list[tuple[str, str, bool]]) -> tuple[str, str, bool]:
-    above, dropped = (stack[-1][1], stack[-1][2]) if stack else ("", False)
-    named = {}
+def _opened(name: str, attributes: str, above: str) -> tuple[str, bool]:
+    """The path of an element below ``above``, and whether it is noise by its name."""
+    named: dict[str, str] = {}
     if attributes:
-        named = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in _ATTRIBUTE.finditer(attributes)}
+        for m in _ATTRIBUTE.finditer(attributes):
+            named.setdefault(m[1].lower(), m[2] or m[3] or m[4] or "")
     label = " ".join(named.get(k, "") for k in ("class", "id", "role"))
     inside = "article" in above or "main" in above
-    dropped = (
-        dropped or name in _DROPPED or (name == "header" and not inside)
+    noisy = (
+        name in _DROPPED or (name == "header" and not inside)
         or (name not in ("html", "body", "main") and bool(label) and _NOISE.search(label) is not None)
-        or (bool(attributes) and _HIDDEN.search(attributes) is not None)
+        or named.get("hidden", "false").lower() != "false" or named.get("aria-hidden", "").lower() == "true"
+        or _UNSEEN.search(named.get("style", "")) is not None
     )
-    return name, f"{above}/{name}" + "".join(f".{c}" for c in named.get("class", "").split()), dropped
+    return f"{above}/{name}" + "".join(f".{c}" for c in named.get("class", "").split()), noisy
 
 
 def main_blocks(page: str | None) -> list[tuple[str, str]]:

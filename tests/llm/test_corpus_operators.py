@@ -320,6 +320,18 @@ def test_page_text_drops_named_noise():
     assert page_text.text_of(None, None) == page_text.text_of("", ["/x"]) == ""
 
 
+STORY = "The river rose over night and the people carried sand."
+
+
+@pytest.mark.parametrize("start", [
+    '<div class="layout has-sidebar">', '<article class="post category-social">', '<div class="overflow-hidden">',
+    '<article title="The hidden city">', '<form action="/page.aspx">', '<div class="social">',
+])
+def test_page_text_keeps_the_subject_under_any_name(start):
+    noise = '<p hidden>Not shown</p><div class="site-footer">Call us</div>'
+    assert page_text.text_of(f"<body>{start}<p>{STORY}</p>{noise}", None) == STORY
+
+
 def test_site_template_is_learned_from_its_pages(spark):
     # The second branch has no telling name; only its repetition shows that it is template.
     page = "<body><div class=a><p>Story {0} of the day {0}.</p></div><div class=b><p>Call us any time</p></div>"
