@@ -15,7 +15,8 @@ only that part counts.
 
 Text is grouped in blocks such as paragraphs and headings; a line break inside a block is
 a space. A null or empty page has an empty text, and a page without a usable host is
-judged by itself. Repeated rows get equal texts, and count once for their site.
+judged by itself. Repeated rows get equal texts. Pages of a host with the same main text count
+once for its templates, under however many addresses it is shown.
 """
 
 from __future__ import annotations
@@ -147,26 +148,33 @@ def main_blocks(page: str | None) -> list[tuple[str, str]]:
 
 
 def _site_rows(batches):
-    """One row for each page's branch: host, path, and a digest of its texts."""
+    """One row for each page's branch: host, digest of the main text, path, and digest of its texts."""
     for batch in batches:
         rows = []
         for host, page in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist()):
             texts: dict[str, list[str]] = {}
-            for path, text in main_blocks(page):
+            found = main_blocks(page)
+            for path, text in found:
                 texts.setdefault(path, []).append(text)
-            rows += [(host, p, xxhash.xxh64_intdigest("\n".join(t)) - (1 << 63)) for p, t in texts.items()]
-        columns = list(zip(*rows)) or [[], [], []]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(columns[0], pa.string()), pa.array(columns[1], pa.string()), pa.array(columns[2], pa.int64())],
-            ["host", "path", "digest"],
-        )
+            whole = _digest([text for _, text in found])
+            rows += [(host, whole, path, _digest(t)) for path, t in texts.items()]
+        columns = list(zip(*rows)) or [[], [], [], []]
+        kinds = (pa.string(), pa.int64(), pa.string(), pa.int64())
+        yield pa.RecordBatch.from_arrays(list(map(pa.array, columns, kinds)), ["host", "page", "path", "digest"])
+
+
+def _digest(texts: list[str]) -> int:
+    return xxhash.xxh64_intdigest("\n".join(texts)) - (1 << 63)
 
 
 def template_branches(pages: DataFrame) -> DataFrame:
     """``host`` and ``paths``: the branches of low importance of each host."""
     texts = (
-        map_batches(pages.select("host", "html").where("host <> ''"), _site_rows, "host string, path string, digest bigint")
-        .groupBy("host", "path", "digest").agg(F.count(F.lit(1)).alias("n"))
+        map_batches(
+            pages.select("host", "html").where("host <> ''"), _site_rows,
+            "host string, page bigint, path string, digest bigint",
+        )
+        .distinct().groupBy("host", "path", "digest").agg(F.count(F.lit(1)).alias("n"))
     )
     entropy = F.log("pages") - F.col("weighted") / F.col("pages")
     return (

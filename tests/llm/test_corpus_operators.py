@@ -344,3 +344,12 @@ def test_site_template_is_learned_from_its_pages(spark):
     assert texts[21] == texts[22] == ""
     assert page_text.with_main_text(pages.limit(0)).count() == 0
 
+
+
+def test_copies_of_one_article_do_not_make_its_site_a_template(spark):
+    page = "<article><header><h1>Title {0}</h1></header><p>Story {0} of the day {0}.</p><ul><li>Fact {0}</ul></article>"
+    rows = [(i, f"https://x.example/{i}", page.format(max(i, 30))) for i in range(40)]
+    texts = page_text.with_main_text(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()
+    for row in texts:
+        n = max(row["page_id"], 30)
+        assert row["text"] == f"Title {n}\nStory {n} of the day {n}.\nFact {n}"
