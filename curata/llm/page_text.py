@@ -10,8 +10,9 @@ site shows one article under many addresses.
 
 What names itself as menu, footer, advert, form, comment and so on goes on every page,
 since many hosts have too few pages to compare. A branch that holds most of a page's text
-stays under any name, as where a form wraps the whole page. If a page marks an article or a main part,
-only that part counts.
+stays under any name, as where a form wraps the whole page, unless it is a menu or footer by
+its tag or the page marks its subject elsewhere. Text around a marked article
+stays too: it may be the article's title, or the story whose teasers are the articles.
 
 Text is grouped in blocks such as paragraphs and headings; a line break inside a block is
 a space. A null or empty page has an empty text, and a page without a usable host is
@@ -40,6 +41,7 @@ _TAG = re.compile(
 )
 _ATTRIBUTE = re.compile(r"([^\s\"'>/=]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?")
 _UNSEEN = re.compile(r"display\s*:\s*none", re.IGNORECASE)
+_ALWAYS_NOISE = re.compile(r"/(?:nav|footer|menu|select|button)(?=[./]|$)")
 #: Elements whose content is no markup.
 _RAW = {"script", "style", "textarea", "title", "iframe", "noscript", "template", "svg", "xmp"}
 _DROPPED = {"head", "nav", "footer", "aside", "form", "menu", "dialog", "select", "button", "object", "canvas",
@@ -110,7 +112,11 @@ def blocks(page: str | None) -> list[tuple[str, str]]:
 
 
 def _without_noise(found: list[tuple[str, str, tuple[int, ...]]]) -> list[tuple[str, str]]:
-    """The blocks outside noise; what holds most of the text is none."""
+    """The blocks outside noise; what holds most of the text is none if no subject is marked elsewhere."""
+    plain = [(path, text) for path, text, noise in found if not noise]
+    if any("/article" in path or "/main" in path for path, _ in plain):
+        return plain
+    found = [b for b in found if not _ALWAYS_NOISE.search(b[0])]
     passages = [b for b in found if len(b[1]) >= LEAST_PASSAGE] or found
     sizes: Counter[int] = Counter()
     for _, text, noise in passages:
@@ -137,23 +143,13 @@ def _opened(name: str, attributes: str, above: str) -> tuple[str, bool]:
     return f"{above}/{name}" + "".join(f".{c}" for c in named.get("class", "").split()), noisy
 
 
-def main_blocks(page: str | None) -> list[tuple[str, str]]:
-    """The blocks of the marked article or main part, or all of them if none is marked."""
-    found = blocks(page)
-    for mark in ("/article", "/main"):
-        marked = [b for b in found if mark in b[0]]
-        if marked:
-            return marked
-    return found
-
-
 def _site_rows(batches):
     """One row for each page's branch: host, digest of the main text, path, and digest of its texts."""
     for batch in batches:
         rows = []
         for host, page in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist()):
             texts: dict[str, list[str]] = {}
-            found = main_blocks(page)
+            found = blocks(page)
             for path, text in found:
                 texts.setdefault(path, []).append(text)
             whole = _digest([text for _, text in found])
@@ -187,7 +183,7 @@ def template_branches(pages: DataFrame) -> DataFrame:
 
 def text_of(page: str | None, template: list[str] | None) -> str:
     """The main text of a page, one block a line, without the ``template`` branches."""
-    found = main_blocks(page)
+    found = blocks(page)
     if template and found:
         sizes: Counter[str] = Counter()
         for path, text in found:

@@ -332,6 +332,18 @@ def test_page_text_keeps_the_subject_under_any_name(start):
     assert page_text.text_of(f"<body>{start}<p>{STORY}</p>{noise}", None) == STORY
 
 
+def test_page_text_of_a_short_article_has_no_long_noise():
+    page = f'<div class="ad">{STORY}</div><article>Short news</article><footer>{STORY}</footer>'
+    assert page_text.text_of(page, None) == "Short news"
+
+
+def test_page_text_keeps_what_stands_around_articles():
+    page = f"<main><h1>Title</h1><p>Lead</p><article><p>{STORY}</p></article></main>"
+    assert page_text.text_of(page, None) == f"Title\nLead\n{STORY}"
+    page = f"<div><p>{STORY}</p></div><article>Teaser</article>"
+    assert page_text.text_of(page, None) == f"{STORY}\nTeaser"
+
+
 def test_site_template_is_learned_from_its_pages(spark):
     # The second branch has no telling name; only its repetition shows that it is template.
     page = "<body><div class=a><p>Story {0} of the day {0}.</p></div><div class=b><p>Call us any time</p></div>"
