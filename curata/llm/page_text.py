@@ -31,7 +31,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curata.llm.common import append_columns, map_batches, small, stored, table
+from curata.llm.common import append_columns, map_batches, stored, table
 
 LEAST_IMPORTANCE = 0.35
 LEAST_PAGES = 8
@@ -198,7 +198,7 @@ def with_main_text(pages: DataFrame) -> DataFrame:
     host = F.lower(F.regexp_extract("url", r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/?#@]*@)?([^/:?#]+)", 1))
     pages = pages.withColumn("host", F.coalesce(host, F.lit("")))
     template = stored(template_branches(pages), "templates").withColumnRenamed("host", "_host")
-    joined = pages.join(small(template, template.count()), F.col("host") == F.col("_host"), "left")
+    joined = pages.join(template, F.col("host") == F.col("_host"), "left")
     return append_columns(
         joined, ["html", "paths"], "text string",
         lambda: lambda html_, paths: [[text_of(h, p) for h, p in zip(html_, paths)]],

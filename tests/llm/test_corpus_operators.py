@@ -365,3 +365,15 @@ def test_copies_of_one_article_do_not_make_its_site_a_template(spark):
     for row in texts:
         n = max(row["page_id"], 30)
         assert row["text"] == f"Title {n}\nStory {n} of the day {n}.\nFact {n}"
+
+
+def test_large_site_templates_are_not_sent_to_every_task(spark):
+    pages = spark.createDataFrame([(1, "https://x.example/", PAGE)], "page_id bigint, url string, html string")
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "1")  # byte, so that any template is large
+    try:
+        plan = page_text.with_main_text(pages)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(limit, before)
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
