@@ -153,9 +153,10 @@ def fit(docs: DataFrame) -> np.ndarray:
     cast = append_columns(docs.select("text"), ["text"], "votes int", lambda: lambda texts: [[describe(t)[0] for t in texts]])
     counts = {r["votes"]: r["count"] for r in cast.groupBy("votes").count().collect()}
     belief = label_model(counts) if counts else {}
-    share = min(1.0, SAMPLE_ROWS / max(sum(counts.values()), 1))
+    distinct = docs.select(F.approx_count_distinct("text", 0.02)).first()[0]
+    share = min(1.0, SAMPLE_ROWS / max(distinct, 1))
     chosen = docs.select("text").where(
-        F.pmod(F.xxhash64("text", F.lit("sample")), F.lit(1 << 20)) < int(share * (1 << 20))
+        F.pmod(F.xxhash64("text", F.lit("sample")), F.lit(1 << 62)) < int(share * (1 << 62))
     ).distinct().limit(SAMPLE_ROWS)
 
     def describe_all(texts):

@@ -221,6 +221,14 @@ def test_copies_of_one_text_do_not_crowd_out_the_sample(spark, monkeypatch):
     assert scored.where((F.col("quality") >= 0.5) != (F.col("doc_id") < 3000)).count() == 0
 
 
+def test_copies_do_not_shrink_the_sample(spark, monkeypatch):
+    monkeypatch.setattr(weak_quality, "SAMPLE_ROWS", 200)
+    sizes, train = [], weak_quality.train
+    monkeypatch.setattr(weak_quality, "train", lambda examples, target: sizes.append(len(examples)) or train(examples, target))
+    weak_quality.fit(spark.range(10_000).select(F.concat(F.lit(CLEAN), F.greatest("id", F.lit(9_000))).alias("text")))
+    assert 150 <= sizes[0] <= 200
+
+
 def test_weak_quality_of_odd_rows(odd, empty):
     assert weak_quality.good_documents(odd).columns == odd.columns
     assert weak_quality.good_documents(empty).count() == 0
