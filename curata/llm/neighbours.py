@@ -5,7 +5,7 @@ The vectors are dealt over blocks by hash, so blocks stay even under any cluster
 A block indexes its vectors in several hash tables; a table's bucket is the cell of a
 grid over random projections. A query visits a table's buckets in the order of its
 estimated success, which falls with the distance from its own projection to the cell,
-up to a fixed share of the buckets. The candidates of all tables are merged and ranked
+up to a fixed share of the buckets, and further if it has too few candidates by then. The candidates of all tables are merged and ranked
 by their exact inner product; the blocks' best are merged by Spark.
 
 Inner products are not distances. Vectors are therefore extended by one number that
@@ -30,7 +30,7 @@ NEAREST = 20
 TABLES = 3
 PROJECTIONS = 8
 WIDTH = 2.0  # of a cell, in standard deviations of the projections
-VISITED_SHARE = 0.3
+VISITED_SHARE = 0.4
 BLOCK_ROWS = 8_192
 SEED = 42
 
@@ -40,8 +40,8 @@ def _matrix(column: pa.ChunkedArray) -> np.ndarray:
     return values.reshape(len(column), -1)
 
 
-def candidates(vectors: np.ndarray, queries: np.ndarray, longest: float) -> np.ndarray:
-    """Which vectors (columns) the tables propose for each query (rows)."""
+def candidates(vectors: np.ndarray, queries: np.ndarray, longest: float, least: int) -> np.ndarray:
+    """Which vectors (columns) the tables propose for each query (rows): ``least`` or more, if there are."""
     rng = np.random.default_rng(SEED)
     rest = np.sqrt(np.maximum(longest**2 - (vectors**2).sum(axis=1), 0))
     found = np.zeros((len(queries), len(vectors)), dtype=bool)
@@ -59,6 +59,11 @@ def candidates(vectors: np.ndarray, queries: np.ndarray, longest: float) -> np.n
         visits = min(len(cells) - 1, int(np.ceil(VISITED_SHARE * len(cells))))
         limit = np.partition(gap, visits, axis=1)[:, visits, None]
         found |= (gap <= limit)[:, cell_of.ravel()]
+    sizes = np.bincount(cell_of.ravel())
+    for short in np.flatnonzero(found.sum(axis=1) < min(least, len(vectors))):
+        order = np.argsort(gap[short])
+        visits = np.searchsorted(np.cumsum(sizes[order]), least) + 1
+        found[short] |= np.isin(cell_of.ravel(), order[:visits])
     return found
 
 
@@ -70,7 +75,7 @@ def _search(nearest: int, longest: float):
             first = vectors.column("first").to_numpy()
             names = queries.column("first").to_numpy()
             for part in range(0, len(asked), 512):
-                proposed = candidates(base, asked[part : part + 512], longest)
+                proposed = candidates(base, asked[part : part + 512], longest, nearest)
                 for query, name, row in zip(asked[part:], names[part:], proposed):
                     at = np.flatnonzero(row)
                     score = (base[at] * query).sum(axis=1)

@@ -277,6 +277,13 @@ def test_neighbours_recall_and_ties(spark):
     assert copies == [i for i in range(100, 121) if i != 120]
 
 
+@pytest.mark.parametrize("rows", [1, 5, 20, 21, 40])
+def test_small_tables_give_enough_candidates(rows):
+    vectors = np.random.default_rng(rows).normal(size=(rows, 32))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    assert (neighbours.candidates(vectors, vectors, 1.0, 21).sum(axis=1) >= min(rows, 21)).all()
+
+
 def test_language_model_beats_counts_on_new_texts(spark):
     rng = random.Random(4)
     follow = {w: rng.sample("abcdefghijklmnop", 3) for w in "abcdefghijklmnop"}
