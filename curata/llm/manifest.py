@@ -32,8 +32,9 @@ from curata.llm.common import stored
 FANOUT = 8
 BLOCK = FANOUT**4  # places that one task has to see together
 
-_NONE = F.unhex(F.lit(""))
-_NO_PROOF = F.array().cast("array<struct<before:binary,after:binary>>")
+
+def _nothing() -> Column:
+    return F.unhex(F.lit(""))
 
 
 def digest(*parts: Column) -> Column:
@@ -55,7 +56,7 @@ def _hex(value: Column) -> Column:
 
 def proof_digest(proof: Column) -> Column:
     """Digest of all siblings in a proof, from the leaf's up to the root's."""
-    return digest(_hex(F.aggregate(proof, _NONE, lambda all_, x: F.concat(all_, x["before"], x["after"]))))
+    return digest(_hex(F.aggregate(proof, _nothing(), lambda all_, x: F.concat(all_, x["before"], x["after"]))))
 
 
 def folded_root(leaf: Column, proof: Column) -> Column:
@@ -92,7 +93,7 @@ def _with_siblings(nodes: DataFrame) -> DataFrame:
     before = [F.when(slot >= i, F.lag(node, i).over(by_place)) for i in reversed(offsets)]
     after = [F.when(slot + i < run, F.lead(node, i).over(by_place)) for i in offsets]
     return nodes.withColumns({
-        name: F.concat(*(F.coalesce(c, _NONE) for c in columns))
+        name: F.concat(*(F.coalesce(c, _nothing()) for c in columns))
         for name, columns in (("before", before), ("after", after))
     })
 
@@ -139,7 +140,7 @@ def _proven(leaves: DataFrame, above: Callable[[DataFrame], DataFrame]) -> DataF
 def _joined_trees(roots: DataFrame) -> DataFrame:
     """The last tree, whose leaves are the roots of the others."""
     leaves = _placed(roots.select(F.lit("").alias("tree"), F.col("tree").alias("name"), "node"), ["name"])
-    own = leaves.sparkSession.createDataFrame([("",)], "tree string").withColumn("proof", _NO_PROOF)
+    own = leaves.sparkSession.createDataFrame([("", [])], "tree string, proof array<struct<before:binary,after:binary>>")
     proven = _proven(leaves, lambda top: top.join(own, "tree").withColumnRenamed("node", "root"))
     return proven.select(F.col("name").alias("tree"), "root", "proof")
 
