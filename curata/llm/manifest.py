@@ -125,7 +125,7 @@ def _proven(leaves: DataFrame, above: Callable[[DataFrame], DataFrame]) -> DataF
     for level, top in zip(reversed(levels), reversed(tops)):
         ended = top.join(beyond, "tree").withColumn("subroot", F.col("node"))
         if found is not None:
-            parents = found.select("tree", F.col("place").alias("parent"), "root", "subroot", F.col("proof").alias("rest"))
+            parents = stored(found, "proofs").select("tree", F.col("place").alias("parent"), "root", "subroot", F.col("proof").alias("rest"))
             own = F.array(F.struct("before", "after"))
             inner = (
                 _with_siblings(level.where("size > 1")).withColumn("parent", F.floor(F.col("place") / FANOUT))
