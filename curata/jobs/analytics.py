@@ -139,3 +139,9 @@ def run_sales_360(spark: SparkSession, root: str) -> DataFrame:
     staged = replace_table(rows, f"{run_folder(spark, 'sales_360')}/sales_360")
     publish_view(spark, CURATED_SCHEMA, "sales_360", staged.path, curated_location(spark))
     return spark.read.schema(rows.schema).parquet(staged.path)
+
+
+def run_sales_as_sold(spark: SparkSession, root: str) -> DataFrame:
+    """Each order line with its product as it was when sold."""
+    raw = RawTables(spark, root)
+    return analytics.sales_as_sold(silver.clean_order_items(raw.items), silver.clean_orders(raw.orders), raw.changes)

@@ -19,6 +19,7 @@ from curata.functions import (
     stable_sum, utc_date, utc_month, zip5,
 )
 from curata.functions.parse import EXACT_LIMIT, EXACT_TOTAL, rest_total, whole_total
+from curata.operators.as_of import as_of
 from curata.operators.ranking import top_k
 from curata.plans.gold import sales_per_product, with_category
 from curata.plans.silver import distinct_keyed_rows
@@ -479,3 +480,25 @@ def sales_360(
             F.coalesce("category", F.lit("unknown")).alias("category"), "payment_type", "review_score",
         )
     )
+
+
+def sales_as_sold(clean_items: DataFrame, clean_orders: DataFrame, changes: DataFrame) -> DataFrame:
+    """Each clean order line with its product's category and weight when it was sold.
+
+    A change counts from its commit on, however late it landed. Lines of unknown orders,
+    and of products not yet known or deleted at the time, have nulls.
+    """
+    bought = clean_orders.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(
+        F.min("purchase_at").alias("purchase_at")
+    )
+    lines = clean_items.select("order_id", "item_number", "product_id", "price").join(bought, "order_id", "left")
+    version = F.struct(
+        "log_position", (F.col("change_type") == "DELETE").alias("deleted"), "product_category_name", "product_weight_g"
+    )
+    versions = changes.select("product_id", F.col("source_ts").alias("begins"), version.alias("version"))
+    sold = as_of(lines, versions, "product_id", "purchase_at", "sold")
+    alive = F.when(~F.col("sold.deleted"), F.col("sold"))
+    return sold.select(
+        "order_id", "item_number", "product_id", "price", "purchase_at",
+        *(alive[c].alias(c) for c in ("product_category_name", "product_weight_g", "log_position")),
+    )

@@ -7,6 +7,7 @@ import pytest
 from curata.expected_sql import expected_sql, fixed_instant
 from curata.jobs import analytics, changes, gold, ingest, quality, silver
 from curata.streaming import jobs as streams
+from curata.streaming import unmatched
 from tests.conftest import canonical, data_dir, duck_for
 
 JOBS = {
@@ -83,6 +84,8 @@ JOBS = {
     "stream_sales_counts": streams.run_stream_sales_counts,
     "stream_product_history": streams.run_stream_product_history,
     "stream_items_to_silver": streams.run_stream_items_to_silver,
+    "stream_unmatched_reviews": unmatched.run_stream_unmatched_reviews,
+    "sales_as_sold": analytics.run_sales_as_sold,
     "stream_review_fk_check": streams.run_stream_review_fk_check,
 }
 
