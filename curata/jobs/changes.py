@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from curata.jobs.common import RawTables, run_folder
 from curata.operators import changes as ops
+from curata.operators.snapshots import snapshot_changes
 from curata.plans.gold import as_of_instant, instant_literal
 from curata.plans.quality import inventory_drift_check
 from curata.sources import tables as store
@@ -61,3 +62,8 @@ def run_inventory_drift_check(spark: SparkSession, root: str, t=None) -> DataFra
     raw = RawTables(spark, root)
     changes = raw.changes if t is None else ops.changes_until(raw.changes, instant_literal(as_of_instant(t)))
     return inventory_drift_check(ops.live_rows(ops.fold_changes(ops.change_rows(changes))), raw.products)
+
+
+def derive_changes(spark: SparkSession, before: str, after: str, key: str) -> DataFrame:
+    """The changes between two landed snapshots, read from the stored tables ``before`` and ``after``."""
+    return snapshot_changes(*(store.read_current(spark, table) for table in (before, after)), key)

@@ -98,17 +98,24 @@ def replenishment(
     ``total_sales / weight_g`` rounded half-up to ``scale`` places, and the tier
     is read from the rounded value. Every row carries the same ``as_of``.
     """
-    velocity = F.round(F.col("total_sales") / F.col("weight_g"), scale)
-    return (
-        inventory.join(totals, "product_id")
-        .withColumn("sales_velocity", velocity)
-        .select(
-            "product_id", "weight_g", F.col("total_sales").cast("bigint").alias("total_sales"),
-            "sales_velocity",
-            reorder_status(F.col("sales_velocity"), tiers, default).alias("reorder_status"),
-            instant_literal(as_of).alias("processing_timestamp"),
-            *keep,
-        )
+    return rated(inventory.join(totals, "product_id"), instant_literal(as_of), tiers, default, scale, keep)
+
+
+def rated(
+    sold: DataFrame,
+    stamp: Column,
+    tiers: tuple[tuple[str, float], ...] = REORDER_TIERS,
+    default: str = REORDER_DEFAULT,
+    scale: int = VELOCITY_SCALE,
+    keep: tuple[str, ...] = (),
+) -> DataFrame:
+    """Velocity and reorder status of products with their weight and sales."""
+    return sold.withColumn("sales_velocity", F.round(F.col("total_sales") / F.col("weight_g"), scale)).select(
+        "product_id", "weight_g", F.col("total_sales").cast("bigint").alias("total_sales"),
+        "sales_velocity",
+        reorder_status(F.col("sales_velocity"), tiers, default).alias("reorder_status"),
+        stamp.alias("processing_timestamp"),
+        *keep,
     )
 
 

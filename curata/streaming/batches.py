@@ -31,6 +31,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -58,7 +59,9 @@ def _committed(spark: SparkSession, table: str) -> list[str]:
 class KeyedState:
     """A state table folded from batches of state-shaped rows.
 
-    With ``one_source`` the table accepts batches of a single source only.
+    With ``one_source`` the table accepts batches of a single source only. Rows are stored
+    in one folder for each value of ``split_by``, a column that the fold groups by, so that a
+    filter on it skips the other folders.
     """
 
     table: str
@@ -66,6 +69,7 @@ class KeyedState:
     schema: T.StructType | str
     compact_every: int = 16
     one_source: bool = False
+    split_by: str | None = None
 
     def deltas(self, base: str | None) -> str:
         """Folder of the deltas written after ``base``."""
@@ -83,7 +87,9 @@ class KeyedState:
         paths += [store.version_path(self.deltas(base), d) for d in {_origin(n): n for n in deltas}.values()]
         if not paths:
             return None
-        rows = spark.read.schema(self.schema).parquet(*paths)
+        reader = spark.read.schema(self.schema)
+        # Spark reads folders that are split by a column one at a time.
+        rows = reduce(DataFrame.unionByName, map(reader.parquet, paths)) if self.split_by else reader.parquet(*paths)
         return rows if len(paths) == 1 else self.fold(rows)
 
     def apply(self, spark: SparkSession, rows: DataFrame, batch_id: int, source: str = DIRECT) -> bool:
@@ -99,10 +105,11 @@ class KeyedState:
             return False
         last = max((int(n[1:13]) for n in [base, *deltas] if n), default=-1)
         name = f"b{last + 1:012d}-{source}-{batch_id:012d}"
-        folded = store.stage(self.fold(rows), self.deltas(base), f"{name}-{uuid.uuid4().hex[:8]}")
+        split = [self.split_by] if self.split_by else None
+        folded = store.stage(self.fold(rows), self.deltas(base), f"{name}-{uuid.uuid4().hex[:8]}", split)
         store.publish(spark, folded)
         if len(deltas) + 1 >= self.compact_every:
-            store.publish(spark, store.stage(self.read(spark), self.table, f"{name}-{uuid.uuid4().hex[:8]}"))
+            store.publish(spark, store.stage(self.read(spark), self.table, f"{name}-{uuid.uuid4().hex[:8]}", split))
         return True
 
     def foreach_batch(
