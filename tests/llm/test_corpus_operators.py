@@ -277,11 +277,25 @@ def test_neighbours_recall_and_ties(spark):
     assert copies == [i for i in range(100, 121) if i != 120]
 
 
-@pytest.mark.parametrize("rows", [1, 5, 20, 21, 40])
-def test_small_tables_give_enough_candidates(rows):
+@pytest.mark.parametrize("rows", [0, 1, 5, 20, 21, 40])
+def test_small_tables_give_enough_candidates(spark, rows):
     vectors = np.random.default_rng(rows).normal(size=(rows, 32))
-    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
-    assert (neighbours.candidates(vectors, vectors, 1.0, 21).sum(axis=1) >= min(rows, 21)).all()
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id bigint, embedding array<double>")
+    found = Counter(r["query_id"] for r in neighbours.nearest_neighbours(table, F.lit(True)).collect())
+    assert found == Counter({i: min(rows - 1, 20) for i in range(rows)})
+
+
+def test_large_buckets_are_searched_in_pieces(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "PIECE_ROWS", 30)
+    monkeypatch.setattr(neighbours, "MEASURED_QUERIES", 10)
+    rng = np.random.default_rng(5)
+    vectors = np.ones((700, 8)) + 0.01 * rng.normal(size=(700, 8))  # all in a few buckets
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
+    found = neighbours.nearest_neighbours(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>"), F.col("vec_id") % 7 == 0)
+    scores = vectors @ vectors.T
+    np.fill_diagonal(scores, -np.inf)
+    best = {(i, int(j)) for i in range(0, 700, 7) for j in np.argsort(-scores[i])[:20]}
+    assert len(best & {(r["query_id"], r["vec_id"]) for r in found.collect()}) >= 0.9 * len(best)
 
 
 def test_language_model_beats_counts_on_new_texts(spark):
