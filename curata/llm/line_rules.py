@@ -2,18 +2,22 @@
 
 Each line with a word is tested on its own: navigation, boilerplate, and missing
 or excessive punctuation. A sentence may run over several lines, as in texts with a
-fixed line width; its lines lack punctuation only if all of them do. Failing lines go; a
+fixed line width; its lines lack punctuation only if all of them do. Lines of one to three
+words say little alone: a long run of them without sentences is a menu if it stands at an end
+of the text, and a list if it stands inside it or is announced by a colon. Failing lines go; a
 document that loses more than half of its word characters goes as a whole. Very short
 documents and documents made of repeated phrases fail beforehand.
 
 Words are runs without ASCII white space. A null or empty text has no words and
-is rejected. Every row is judged alone, so repeated rows get equal results.
+is rejected. Every row is judged alone, so repeated rows get equal results, and an empty
+table gives an empty result.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +30,8 @@ MAX_REPEATED_PERCENT = 50
 MAX_LOST_SHARE = 0.5
 
 SPACE = " \t\n\v\f\r"
+MENU_LINES = 8  # in a run of short lines, at least
+MENU_LINE_CHARS = 40
 LEAST_WIDTH = 40  # characters in a full line of text with a fixed line width
 #: Also the marks of other scripts, and all letters of Thai and Lao, which end no sentence with a mark.
 SENTENCE_END = re.compile(
@@ -91,6 +97,22 @@ def unpunctuated(lines: list[str]) -> set[int]:
     return found.intersection(bare)
 
 
+def menu_entries(lines: list[str]) -> set[int]:
+    """The places of lines that form a menu at the start or the end of the text."""
+    full = [i for i, line in enumerate(lines) if line.strip(SPACE)]
+    first, last = (
+        list(takewhile(lambda i: _is_entry(lines[i].strip(SPACE)), places)) for places in (full, reversed(full))
+    )
+    above = full[: len(full) - len(last)]
+    if above and lines[above[-1]].rstrip(SPACE).endswith((":", "：")):
+        last = []
+    return {i for run in (first, last) if len(run) >= MENU_LINES for i in run}
+
+
+def _is_entry(line: str) -> bool:
+    return len(line) <= MENU_LINE_CHARS and line.count(" ") < 3 and not SENTENCE_END.search(line)
+
+
 def line_fails(line: str) -> bool:
     """Whether a line reads as navigation, boilerplate or broken text."""
     n_words = line.count(" ") + 1
@@ -114,7 +136,7 @@ def judge(text: str | None) -> tuple:
     repeated = repeated_words(words)
     failed = n_words < MIN_WORDS or 100 * repeated > MAX_REPEATED_PERCENT * n_words
     seen: set[str] = set()
-    bare = unpunctuated(lines)
+    bare = unpunctuated(lines) | menu_entries(lines)
     good, left = [], 0
     for at, line in enumerate(lines):
         if not line.strip(SPACE):

@@ -14,7 +14,7 @@ The outcome is a short list of sequence layouts with their number of uses. Spark
 numbers the pieces of each length and deals them to the places of the layouts.
 
 A null text counts as empty and yields its separator alone. Repeated rows are packed
-separately, and rows with a null doc_id like any other.
+separately, and rows with a null doc_id like any other. An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -80,14 +80,14 @@ def _reduce(left: dict[int, int], capacity: int) -> list[Layout]:
 
 def _best_pair(lengths: list[int], left: dict[int, int], taken: int, room: int) -> int:
     """The largest total of two pieces that fits, with one piece of ``taken`` in use."""
+    lengths = [x for x in lengths if x != taken or left[x] > 1]
     best, low, high = 0, 0, len(lengths) - 1
     while low <= high:
         total = lengths[low] + lengths[high]
         if total > room:
             high -= 1
             continue
-        needed = 2 if low == high else 1
-        if all(left[x] - (x == taken) >= needed for x in (lengths[low], lengths[high])):
+        if low < high or left[lengths[low]] - (lengths[low] == taken) > 1:
             best = max(best, total)
         low += 1
     return best

@@ -3,10 +3,12 @@
 A document keeps a tree of counts: its text is cut into segments at places that every
 encoding cuts, each segment has its number of characters and tokens, and each inner node
 the sums below it. An edit re-encodes the segments it touches, and those whose border it
-might have moved, and updates the sums on their way to the root.
+might have moved, and updates the sums on their way to the root. Text that outgrows a
+segment is cut again, so a later edit has little to encode.
 
-A null text counts as empty; a null list of edits as none. Positions beyond the end of a
-text mean its end.
+A null text counts as empty and has no segments; a null list of edits means none. Positions
+beyond the end of a text mean its end. Repeated rows are counted and edited each on its own,
+and an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -21,6 +23,16 @@ from curata.llm.common import append_columns
 SEGMENT_CHARS = 512
 
 
+def count_segments(encoder: tiktoken.Encoding, text: str) -> np.ndarray:
+    """Cut a text into segments; the characters and tokens of each."""
+    found, start = [], 0
+    while start < len(text):
+        end = cut_after(text, min(start + SEGMENT_CHARS, len(text)), len(text))
+        found.append((end - start, len(encoder.encode_ordinary(text[start:end]))))
+        start = end
+    return np.array(found, dtype=np.int64).reshape(-1, 2)
+
+
 class CountTree:
     """Sums of characters and tokens over the segments of one text.
 
@@ -28,11 +40,12 @@ class CountTree:
     segments are the last ``width`` nodes.
     """
 
-    def __init__(self, chars: list[int], tokens: list[int]):
-        self.width = 1 << max(len(chars) - 1, 0).bit_length()
-        self.segments = len(chars)
+    def __init__(self, segments: np.ndarray):
+        """``segments`` has the characters and tokens of each one."""
+        self.segments = len(segments)
+        self.width = 1 << max(len(segments) - 1, 0).bit_length()
         self.sums = np.zeros((2 * self.width, 2), dtype=np.int64)
-        self.sums[self.width : self.width + len(chars)] = np.array([chars, tokens]).reshape(2, -1).T
+        self.sums[self.width : self.width + len(segments)] = segments
         at = self.width
         while at > 1:
             self.sums[at // 2 : at] = self.sums[at : 2 * at].reshape(-1, 2, 2).sum(axis=1)
@@ -40,13 +53,12 @@ class CountTree:
 
     @classmethod
     def of(cls, encoder: tiktoken.Encoding, text: str) -> CountTree:
-        chars, tokens, start = [], [], 0
-        while start < len(text):
-            end = cut_after(text, min(start + SEGMENT_CHARS, len(text)), len(text))
-            chars.append(end - start)
-            tokens.append(len(encoder.encode_ordinary(text[start:end])))
-            start = end
-        return cls(chars, tokens)
+        return cls(count_segments(encoder, text))
+
+    @property
+    def leaves(self) -> np.ndarray:
+        """The characters and tokens of each segment."""
+        return self.sums[self.width : self.width + self.segments]
 
     @property
     def tokens(self) -> int:
@@ -77,9 +89,13 @@ class CountTree:
         last, right = self.find(min(end, max(len(text) - 1, 0)))
         right += int(self.sums[last, 0])
         part = changed[left : right + len(changed) - len(text)]
-        self.put(first, len(part), len(encoder.encode_ordinary(part)))
-        for node in range(first + 1, last + 1):
-            self.put(node, 0, 0)
+        new = count_segments(encoder, part)
+        if len(new) == last - first + 1 and self.segments:
+            for node, (chars, tokens) in enumerate(new, first):
+                self.put(node, chars, tokens)
+        else:
+            before, after = first - self.width, last - self.width + 1
+            self.__init__(np.concatenate([self.leaves[:before], new, self.leaves[after:]]))
         return changed, len(part)
 
 
@@ -92,7 +108,7 @@ def with_count_trees(docs: DataFrame, ranks: str | None = None) -> DataFrame:
 
         def count(texts):
             trees = [CountTree.of(encoder, t or "") for t in texts]
-            leaves = [t.sums[t.width : t.width + t.segments] for t in trees]
+            leaves = [t.leaves for t in trees]
             return [t.tokens for t in trees], [x[:, 0] for x in leaves], [x[:, 1] for x in leaves]
 
         return count
@@ -117,12 +133,11 @@ def with_edits(counted: DataFrame, ranks: str | None = None) -> DataFrame:
         def apply(texts, chars, tokens, edits):
             out = []
             for text, c, t, changes in zip(texts, chars, tokens, edits):
-                text, tree, work = text or "", CountTree(c, t), 0
+                text, tree, work = text or "", CountTree(np.array([c, t], dtype=np.int64).T), 0
                 for change in changes or []:
                     text, done = tree.edit(encoder, text, change["start"], change["end"], change["text"] or "")
                     work += done
-                leaves = tree.sums[tree.width : tree.width + max(tree.segments, 1)]
-                out.append((text, tree.tokens, leaves[:, 0], leaves[:, 1], work))
+                out.append((text, tree.tokens, *tree.leaves.T, work))
             return list(zip(*out)) or [[]] * 5
 
         return apply

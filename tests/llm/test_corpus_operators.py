@@ -3,6 +3,7 @@
 import math
 import os
 import random
+import re
 import textwrap
 from collections import Counter
 
@@ -59,6 +60,31 @@ def test_sentences_may_run_over_lines():
     assert line_rules.judge(menu + wrapped)[-2:] == (True, wrapped)
 
 
+MENU = "\n".join(f"{a} {b}" for a in ("Home", "News", "Sport", "Shop", "Help", "Jobs", "Maps") for b in ("today", "abroad", "guide", "A-Z"))
+PROSE = "\n".join(f"On day{i} the people{i} of town{i} carried sand{i} to the banks{i}." for i in range(12))
+
+
+def test_menus_go_and_lists_stay():
+    assert line_rules.judge(MENU)[-2:] == (False, "")
+    assert line_rules.judge(f"{MENU}\n\n{PROSE}\n{MENU.lower()}")[-1].strip() == PROSE
+    poem = "\n".join(f"and the {w} went over the hill{i}" + ",." [i % 2] for i, w in enumerate(["wind", "rain"] * 8))
+    for text in (f"{PROSE}\nWhat to bring:\n{MENU}", f"{PROSE}\n{MENU}\n{PROSE.upper()}", f"A Heading\n{PROSE}\nThe End", f"{PROSE}\n{poem}"):
+        assert line_rules.judge(text)[-2:] == (True, text)
+
+
+def test_counts_of_lines_and_words_equal_plain_ones(empty):
+    rng = random.Random(13)
+    for _ in range(300):
+        text = "".join(rng.choice(["a", "b", "c", " ", " ", "\n", "\t", "|", "#", "\u00a0", "é"]) for _ in range(rng.randint(0, 90)))
+        words = re.findall(r"[^\x20\x09-\x0D]+", text)
+        lines = [x for x in text.split("\n") if re.search(r"[^\x20\x09-\x0D]", x)]
+        windows = [tuple(words[i : i + 3]) for i in range(len(words) - 2)]
+        again = {j for i, w in enumerate(windows) if windows.count(w) > 1 for j in range(i, i + 3)}
+        want = (len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)), len(lines) - len(set(lines)), len(again))
+        assert line_rules.judge(text)[:6] == (*want, len(words) < 50 or 2 * len(again) > len(words))
+    assert line_rules.with_line_verdicts(empty).count() == line_rules.clean_documents(empty).count() == 0
+
+
 @pytest.mark.parametrize("sentence", ["नदी{0} रात{0} में बढ़{0} गई।", "دریا{0} رات{0} کو چڑھ{0} گیا۔", "ወንዙ{0} በሌሊት{0} ሞላ።", "แม่น้ำ{0} ขึ้น{0} ใน คืน{0}"])
 def test_sentences_of_other_scripts_end(sentence):
     text = "\n".join(sentence.format(i) for i in range(20))
@@ -131,6 +157,44 @@ def test_layouts_hold_every_piece(seed):
     assert sequences <= 1.3 * math.ceil(sum(k * n for k, n in counts.items()) / capacity) + 1
 
 
+def fewest_sequences(lengths, capacity):
+    """The best possible packing, by trying every place for every piece."""
+    best = len(lengths)
+
+    def place(at, rooms):
+        nonlocal best
+        if len(rooms) >= best:
+            return
+        if at == len(lengths):
+            best = len(rooms)
+            return
+        for room in {r for r in rooms if r >= lengths[at]}:
+            left = list(rooms)
+            left.remove(room)
+            place(at + 1, left + [room - lengths[at]])
+        place(at + 1, rooms + [capacity - lengths[at]])
+
+    place(0, [])
+    return best
+
+
+def test_reduction_needs_no_more_sequences_than_best_fit_or_than_can_be():
+    rng, optimal = random.Random(11), 0
+    cases = [(100, [15, 35, 40])]
+    cases += [(c := rng.choice([10, 30, 100]), sorted((rng.randint(1, c) for _ in range(rng.randint(1, 9))), reverse=True)) for _ in range(1500)]
+    for capacity, lengths in cases:
+        used = sum(times for _, times in packing.layouts_for(dict(Counter(lengths)), capacity))
+        plain = sum(times for _, times in packing._best_fit(dict(Counter(lengths)), capacity))
+        fewest = fewest_sequences(lengths, capacity)
+        assert fewest <= used <= plain
+        optimal += used == fewest
+        if lengths == [15, 35, 40]:
+            assert used == 1
+        settled = packing._reduce(rest := dict(Counter(lengths)), capacity)  # what it fixes belongs to some best packing
+        assert sum(t for _, t in settled) + fewest_sequences(sorted(Counter(rest).elements(), reverse=True), capacity) == fewest
+    assert optimal >= 0.98 * len(cases)
+
+
 def test_packed_pieces_fill_sequences_without_overlap(odd, empty):
     packed = packing.pack_documents(odd).toPandas()
     assert packed.groupby("sequence_id")["length"].sum().max() <= packing.CAPACITY
@@ -183,6 +247,34 @@ def test_counts_follow_edits(monkeypatch):
             assert (text, tree.tokens) == (expected, len(encoder.encode_ordinary(expected)))
 
 
+def test_later_calls_continue_where_earlier_ones_stopped(spark):
+    encoder = byte_tokens.encoding(byte_tokens.default_ranks())
+    rng = random.Random(12)
+    counted = token_counts.with_count_trees(spark.createDataFrame([(i, "some words here, " * 30 * i) for i in range(30)], "doc_id bigint, text string"))
+    for turn in range(4):
+        def edit():
+            if rng.random() < 0.3:
+                return (0, 100_000, "")  # empties the text
+            return (rng.randint(0, 9000), rng.randint(0, 9000), "new words, " * rng.choice([0, 1, 300]))
+
+        edits = {i: [edit() for _ in range(rng.randint(0, 3))] for i in range(30)}
+        made = spark.createDataFrame(list(edits.items()), "doc_id bigint, edits array<struct<start:int,end:int,text:string>>")
+        rows = token_counts.with_edits(counted.join(made, "doc_id")).drop("edits").collect()
+        for row in rows:
+            assert row["n_tokens"] == len(encoder.encode_ordinary(row["text"])) == sum(row["segment_tokens"])
+            assert sum(row["segment_chars"]) == len(row["text"]) and max(row["segment_chars"], default=0) < 1.1 * token_counts.SEGMENT_CHARS
+        counted = spark.createDataFrame(rows, "doc_id bigint, text string, n_tokens bigint, segment_chars array<bigint>, segment_tokens array<bigint>, reencoded_chars bigint")
+
+
+def test_a_small_edit_of_a_large_insert_encodes_little():
+    encoder = byte_tokens.encoding(byte_tokens.default_ranks())
+    text = "One line. " * 100
+    tree = token_counts.CountTree.of(encoder, text)
+    text, _ = tree.edit(encoder, text, 500, 500, "Inserted words. " * 20_000)
+    text, done = tree.edit(encoder, text, 90_000, 90_001, "x")
+    assert done < 3 * token_counts.SEGMENT_CHARS and tree.tokens == len(encoder.encode_ordinary(text))
+
+
 def test_edits_of_odd_rows(odd, empty):
     edit = F.array(F.struct(F.lit(3).alias("start"), F.lit(9).alias("end"), F.lit("new ").alias("text")))
     edits = F.when(F.col("doc_id") != 6, edit)
