@@ -1,23 +1,26 @@
 """The main text of web pages, with help from a style tree of each site.
 
 Pages of one host share templates. Their elements are merged by path (tags and classes
-from the root), which gives a tree of the site's styles. A branch that shows the same few
-texts, or nothing, on page after page is template; one whose texts differ is content. A
-branch's importance is the entropy of its texts over the host's pages, from 0 (always the
-same) to 1 (always new). Branches of low importance are removed from each page, apart
-from the branch that holds most of the page's text, which is its subject even where a
-site shows one article under many addresses.
-
-What names itself as menu, footer, advert, form, comment and so on goes on every page,
-since many hosts have too few pages to compare. A branch that holds most of a page's text
-stays under any name, as where a form wraps the whole page, unless it is a menu or footer by
-its tag or the page marks its subject elsewhere. Text around a marked article
-stays too: it may be the article's title, or the story whose teasers are the articles.
+from the root), which gives a tree of the site's styles. What a branch shows is taken apart
+into small features: neighbouring words of short texts, sentences of long ones, and the
+layout of its blocks. A feature on all pages tells nothing, one on a single page tells most.
+A branch's importance is the mean of its features' entropy, those of the branches below it
+included, from 0 (always the same) to 1 (always new). A menu that marks the current page, or
+a footer with a date, thus stays unimportant. Branches of low importance are removed from
+each page, unless nothing would be left: then the one with most text stays.
+
+What names itself as menu, footer, advert, comment and so on goes on every page, however
+long it is, since many hosts have too few pages to compare. It stays only if no passage of
+prose would be left without it and it holds most of the page's text, unless it is a menu or
+footer by its tag. A form stays if it holds most of the text, as it may wrap the whole page.
+Text around a marked article stays too: it may be the article's title, or the story whose
+teasers are the articles.
 
 Text is grouped in blocks such as paragraphs and headings; a line break inside a block is
 a space. A null or empty page has an empty text, and a page without a usable host is
 judged by itself. Repeated rows get equal texts. Pages of a host with the same main text count
-once for its templates, under however many addresses it is shown.
+once for its templates, under however many addresses it is shown. An empty table gives an
+empty result.
 """
 
 from __future__ import annotations
@@ -53,6 +56,8 @@ _BLOCKS = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "dt", "dd", "tr", "pre
 _SPACED = {"br", "td", "th"}
 _VOID = {"hr", "br", "img", "input", "meta", "link", "wbr", "source", "embed", "col"}
 LEAST_PASSAGE = 25  # characters; shorter texts are mostly entries of menus
+SHORT_TEXT = 300  # characters of a block that is compared by its words
+_SENTENCE = re.compile(r"[.!?。！？।۔…]")
 _NOISE_WORD = (
     r"(?:ads?|adverts?|advertis\w*|sponsor\w*|promo\w*|banner|cookies?\w*|consent|gdpr|notice|alert"
     r"|comments?|replies|disqus|respond|sidebar|side-?bar|aside|widgets?|menu\w*|nav\w*|breadcrumbs?|pagination|pager"
@@ -71,6 +76,7 @@ def blocks(page: str | None) -> list[tuple[str, str]]:
     parts: list[str] = []
     stack: list[tuple[str, str, tuple[int, ...]]] = []  # tag, path, starts of the noise around
     muted: tuple[int, ...] = ()  # the start of the open block if it is noise itself
+    inline: list[str] = []  # open elements within a block, from the first that is noise
 
     def close_block() -> None:
         text = " ".join(html.unescape("".join(parts)).split())
@@ -83,7 +89,8 @@ def blocks(page: str | None) -> list[tuple[str, str]]:
     for tag in _TAG.finditer(page):
         if tag.start() < skipped_to:
             continue
-        parts.append(page[max(at, skipped_to) : tag.start()])
+        if not inline:
+            parts.append(page[max(at, skipped_to) : tag.start()])
         at = tag.end()
         name = (tag[2] or "").lower()
         if not name:
@@ -94,25 +101,35 @@ def blocks(page: str | None) -> list[tuple[str, str]]:
                 skipped_to = end.end() if end else len(page)
         elif name in _SPACED:
             parts.append(" ")
+        elif name not in _BLOCKS and name not in _CONTAINERS:
+            if tag[1]:
+                if name in inline:
+                    del inline[len(inline) - 1 - inline[::-1].index(name) :]
+            elif name not in _VOID and (inline or tag[3] and _opened(name, tag[3], "")[1]):
+                inline.append(name)
         elif name in _BLOCKS:
+            inline.clear()
             close_block()
             muted = (at,) if not tag[1] and tag[3] and _opened(name, tag[3], "")[1] else ()
-        elif name in _CONTAINERS:
+        else:
+            inline.clear()
             close_block()
             muted = ()
             if not tag[1]:
                 _, above, noise = stack[-1] if stack else ("", "", ())
                 path, noisy = _opened(name, tag[3], above)
-                stack.append((name, path, noise + (at,) if noisy else noise))
+                # A form's start is negative: it is noise only if most of the text is elsewhere.
+                stack.append((name, path, noise + (-at if name == "form" else at,) if noisy else noise))
             elif name in (open_ := [t for t, _, _ in stack]):
                 del stack[len(open_) - 1 - open_[::-1].index(name) :]
-    parts.append(page[max(at, skipped_to) :])
+    if not inline:
+        parts.append(page[max(at, skipped_to) :])
     close_block()
     return _without_noise(found)
 
 
 def _without_noise(found: list[tuple[str, str, tuple[int, ...]]]) -> list[tuple[str, str]]:
-    """The blocks outside noise; what holds most of the text is none if no subject is marked elsewhere."""
+    """The blocks outside noise; what holds most of the text may be none, if no subject is left elsewhere."""
     plain = [(path, text) for path, text, noise in found if not noise]
     if any("/article" in path or "/main" in path for path, _ in plain):
         return plain
@@ -123,6 +140,10 @@ def _without_noise(found: list[tuple[str, str, tuple[int, ...]]]) -> list[tuple[
         for start in noise:
             sizes[start] += len(text)
     half = sum(len(text) for _, text, _ in passages) / 2
+    forms = {start for start, size in sizes.items() if start < 0 and size > half}
+    found = [(path, text, tuple(n for n in noise if n not in forms)) for path, text, noise in found]
+    if any(not noise and len(text) >= LEAST_PASSAGE and _SENTENCE.search(text) for _, text, noise in found):
+        half = float("inf")
     return [(path, text) for path, text, noise in found if all(sizes[start] > half for start in noise)]
 
 
@@ -143,66 +164,94 @@ def _opened(name: str, attributes: str, above: str) -> tuple[str, bool]:
     return f"{above}/{name}" + "".join(f".{c}" for c in named.get("class", "").split()), noisy
 
 
+def _features(texts: list[str]) -> list[int]:
+    """Digests of what a branch shows: words, sentences and layout."""
+    found = {f"{len(texts)} blocks"} if len(texts) > 1 else set()
+    for text in texts:
+        if len(text) > SHORT_TEXT:
+            found.update(_SENTENCE.split(text))
+        else:
+            words = text.split()
+            found.update(map(" ".join, zip(words, words[1:])) if len(words) > 1 else words)
+    return [_digest(x) for x in found]
+
+
+def _branches(path: str) -> list[int]:
+    """Digests of a path and of all paths above it."""
+    parts = path.split("/")
+    return [_digest("/".join(parts[:n])) for n in range(len(parts), 1, -1)]
+
+
 def _site_rows(batches):
-    """One row for each page's branch: host, digest of the main text, path, and digest of its texts."""
+    """One row for each page's branch: its site, a digest of the main text, the branches and the features."""
     for batch in batches:
         rows = []
-        for host, page in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist()):
+        for site, page in zip(batch.column("site").to_pylist(), batch.column("html").to_pylist()):
             texts: dict[str, list[str]] = {}
             found = blocks(page)
             for path, text in found:
                 texts.setdefault(path, []).append(text)
-            whole = _digest([text for _, text in found])
-            rows += [(host, whole, path, _digest(t)) for path, t in texts.items()]
-        columns = list(zip(*rows)) or [[], [], [], []]
-        kinds = (pa.string(), pa.int64(), pa.string(), pa.int64())
-        yield pa.RecordBatch.from_arrays(list(map(pa.array, columns, kinds)), ["host", "page", "path", "digest"])
+            whole = _digest("\n".join(text for _, text in found))
+            rows += [(site, whole, _digest(path), _branches(path), _features(t)) for path, t in texts.items()]
+        columns = list(zip(*rows)) or [[]] * 5
+        many = pa.list_(pa.int64())
+        kinds = (pa.int64(), pa.int64(), pa.int64(), many, many)
+        yield pa.RecordBatch.from_arrays(
+            list(map(pa.array, columns, kinds)), ["site", "page", "branch", "branches", "features"]
+        )
 
 
-def _digest(texts: list[str]) -> int:
-    return xxhash.xxh64_intdigest("\n".join(texts)) - (1 << 63)
+def _digest(text: str) -> int:
+    return xxhash.xxh64_intdigest(text) - (1 << 63)
 
 
 def template_branches(pages: DataFrame) -> DataFrame:
-    """``host`` and ``paths``: the branches of low importance of each host."""
-    texts = (
+    """``site`` and ``template``: digests of the branches of low importance of each site."""
+    seen = stored(
         map_batches(
-            pages.select("host", "html").where("host <> ''"), _site_rows,
-            "host string, page bigint, path string, digest bigint",
-        )
-        .distinct().groupBy("host", "path", "digest").agg(F.count(F.lit(1)).alias("n"))
+            pages.select("site", "html").where("site is not null"), _site_rows,
+            "site bigint, page bigint, branch bigint, branches array<bigint>, features array<bigint>",
+        ).dropDuplicates(["site", "page", "branch"]), "branches",
     )
-    entropy = F.log("pages") - F.col("weighted") / F.col("pages")
+    shown = (
+        seen.select("site", "branch", F.explode("features").alias("feature")).groupBy("site", "branch", "feature").count()
+        .groupBy("site", "branch").agg(F.sum("count").alias("n"), F.sum(F.col("count") * F.log("count")).alias("weighted"))
+    )
+    sizes = seen.groupBy("site", "branch").agg(F.count(F.lit(1)).alias("pages"), F.any_value("branches").alias("branches"))
+    most = F.col("n") * F.log("pages")
     return (
-        texts.groupBy("host", "path")
-        .agg(F.sum("n").alias("pages"), F.sum(F.col("n") * F.log("n")).alias("weighted"))
-        .where((F.col("pages") >= LEAST_PAGES) & (entropy < LEAST_IMPORTANCE * F.log("pages")))
-        .groupBy("host").agg(F.collect_list("path").alias("paths"))
+        sizes.join(shown, ["site", "branch"]).where(F.col("pages") > 1)
+        .select("site", "pages", F.explode("branches").alias("branch"), most.alias("most"), (most - F.col("weighted")).alias("told"))
+        .groupBy("site", "branch").agg(F.max("pages").alias("pages"), F.sum("most").alias("most"), F.sum("told").alias("told"))
+        .where((F.col("pages") >= LEAST_PAGES) & (F.col("told") < LEAST_IMPORTANCE * F.col("most")))
+        .groupBy("site").agg(F.collect_list("branch").alias("template"))
     )
 
 
-def text_of(page: str | None, template: list[str] | None) -> str:
+def text_of(page: str | None, template: list[int] | None) -> str:
     """The main text of a page, one block a line, without the ``template`` branches."""
     found = blocks(page)
     if template and found:
         sizes: Counter[str] = Counter()
         for path, text in found:
             sizes[path] += len(text)
-        gone = {p for p in template if p != sizes.most_common(1)[0][0]}
-        found = [b for b in found if b[0] not in gone]
+        low = set(template)
+        kept = {path for path in sizes if low.isdisjoint(_branches(path))} or {sizes.most_common(1)[0][0]}
+        found = [b for b in found if b[0] in kept]
     return "\n".join(text for _, text in found)
 
 
 def with_main_text(pages: DataFrame) -> DataFrame:
     """``pages`` with ``text``, the main text of their ``html``."""
     host = F.lower(F.regexp_extract("url", r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/?#@]*@)?([^/:?#]+)", 1))
-    pages = pages.withColumn("host", F.coalesce(host, F.lit("")))
-    template = stored(template_branches(pages), "templates").withColumnRenamed("host", "_host")
-    joined = pages.join(template, F.col("host") == F.col("_host"), "left")
-    return append_columns(
-        joined, ["html", "paths"], "text string",
-        lambda: lambda html_, paths: [[text_of(h, p) for h, p in zip(html_, paths)]],
-    ).drop("host", "_host", "paths")
+    names = [c for c in pages.columns if c.lower() != "text"]
+    rows = pages.select(F.struct(*names).alias("row"), "html", F.when(host != "", F.xxhash64(host)).alias("site"))
+    template = stored(template_branches(rows), "templates").withColumnRenamed("site", "known")
+    found = append_columns(
+        rows.join(template, F.col("site") == F.col("known"), "left"), ["html", "template"], "text string",
+        lambda: lambda html_, templates: [[text_of(h, t) for h, t in zip(html_, templates)]],
+    )
+    return found.select("row.*", "text")
 
 
 def run_page_text(spark: SparkSession, root: str) -> DataFrame:

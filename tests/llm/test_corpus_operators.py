@@ -438,7 +438,7 @@ PAGE = """<html class="no-ads"><head><title>T</title></head><body><header>Site</
 
 def test_page_text_drops_named_noise():
     assert page_text.text_of(PAGE, None) == "Storm & sea\nOne two a < b c\nfirst\nsecond"
-    assert page_text.text_of(None, None) == page_text.text_of("", ["/x"]) == ""
+    assert page_text.text_of(None, None) == page_text.text_of("", [1]) == ""
 
 
 STORY = "The river rose over night and the people carried sand."
@@ -465,6 +465,33 @@ def test_page_text_keeps_what_stands_around_articles():
     assert page_text.text_of(page, None) == f"{STORY}\nTeaser"
 
 
+@pytest.mark.parametrize("noise", [
+    '<div id="comments">{}</div>', '<div class="sidebar"><p>{}</p></div>', '<div class="cookie-banner">{}</div>',
+    '<p>Seen by many <span class="advert">{}</span></p>',
+])
+def test_long_noise_goes_beside_a_short_story(noise):
+    page = f"<body><div><h1>Flood</h1><p>{STORY}</p></div>{noise.format('I think so too, it was a long night. ' * 20)}</body>"
+    assert page_text.text_of(page, None) in (f"Flood\n{STORY}", f"Flood\n{STORY}\nSeen by many")
+    assert page_text.text_of(f"<form>{page}</form><p>All rights are with the town.</p>", None).startswith(f"Flood\n{STORY}")
+
+
+def test_templates_that_change_a_little_are_removed(spark):
+    towns = ["Ash", "Birch", "Cedar", "Elm", "Fir", "Hazel", "Larch", "Maple", "Oak", "Pine"]
+    months = ["May", "June", "July"]
+
+    def page(i):
+        menu = "".join(f"<li>{'Now: ' * (n == i % 10)}{t} and around</li>" for n, t in enumerate(towns))
+        story = f"<p>Day {i}: {towns[i % 10]}{i} met {towns[i * 7 % 10]}{i * 3} at bridge{i}, and all of quarter{i % 7} came to see{i}.</p>" * (1 + i % 3)
+        return f"<body><div class=a><ul>{menu}</ul></div><div class=b>{story}</div><div class=c>Call us any time. Changed on {i} {months[i % 3]}</div>"
+
+    rows = [(i, f"https://x.example/{i}", page(i), "own", "own") for i in range(30)]
+    found = page_text.with_main_text(spark.createDataFrame(rows, "page_id bigint, url string, html string, host string, paths string"))
+    assert found.columns == ["page_id", "url", "html", "host", "paths", "text"]
+    for row in found.collect():
+        assert row["host"] == row["paths"] == "own"
+        assert len(row["text"].split("\n")) == 1 + row["page_id"] % 3 and row["text"].startswith(f"Day {row['page_id']}:")
+
+
 def test_site_template_is_learned_from_its_pages(spark):
     # The second branch has no telling name; only its repetition shows that it is template.
     page = "<body><div class=a><p>Story {0} of the day {0}.</p></div><div class=b><p>Call us any time</p></div>"
