@@ -100,6 +100,12 @@ def append_columns(df: DataFrame, inputs: list[str], outputs: str, make: Callabl
     return map_batches(df, run, StructType(kept + list(added)))
 
 
+def rows_within(df: DataFrame, rows: int, megabytes: int = 64) -> int:
+    """How many rows of a stored table, which has ``rows`` of them, take up so much space in its files."""
+    size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return max(1, min(100_000, megabytes * 1_000_000 * rows // max(size, 1)))
+
+
 def small(df: DataFrame, rows: int) -> DataFrame:
     """Let a join send ``df`` to all executors if it has at most a million rows."""
     return F.broadcast(df) if rows <= 1_000_000 else df

@@ -24,7 +24,7 @@ from math import exp, lgamma
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curata.llm.common import number_within, small, stored, table
+from curata.llm.common import number_within, rows_within, small, stored, table
 
 SHARDS = 16
 SEED = 42
@@ -101,7 +101,9 @@ def shard_rows(df: DataFrame, shards: int = SHARDS, seed: int = SEED) -> DataFra
         .withColumn("shard", F.size(F.filter("_ends", lambda end: end <= place)))
         .drop("_source", "_ends").withColumn("_seed", F.lit(seed))
     )
-    return number_within(sent, "shard", ["_seed", "_row"], "slot", dict(enumerate(wanted))).drop("_row", "_seed")
+    return number_within(
+        sent, "shard", ["_seed", "_row"], "slot", dict(enumerate(wanted)), rows_within(shuffled, total)
+    ).drop("_row", "_seed")
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:

@@ -40,6 +40,7 @@ MAX_BITS = 4
 SEED = 42
 BLOCK_BITS = (11, 11, 11, 11, 10, 10)
 CELL_ROWS = 4096
+NAME_COPIES = 32  # of a group's name, each in another task
 REFERENCES = np.random.default_rng(SEED).integers(0, 2**64, size=16, dtype=np.uint64)
 
 
@@ -198,10 +199,17 @@ def fingerprint_groups(rows: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     distinct = stored(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct")
     roots = stars(near_links(distinct, max_bits))
     placed = distinct.join(roots, distinct["fingerprint"] == roots["node"], "left").select(
-        "fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root")
+        "fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root"), F.col("root").isNotNull().alias("follows")
     )
-    names = placed.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    return placed.join(names, "root").select("fingerprint", "root", "component_id")
+    # Only followers look up their group's name, and those of a large group in many tasks.
+    turn = F.pmod(F.xxhash64("fingerprint"), F.lit(NAME_COPIES))
+    names = placed.groupBy("root").agg(
+        F.min("first_id").alias("component_id"), F.count(F.lit(1)).alias("members")
+    )
+    own = names.select(F.col("root").alias("fingerprint"), "root", "component_id")
+    copies = names.where("members > 1").withColumn("turn", F.explode(F.sequence(F.lit(0), F.lit(NAME_COPIES - 1)).cast("array<bigint>")))
+    others = placed.where("follows").withColumn("turn", turn).join(copies, ["root", "turn"])
+    return own.unionByName(others.select("fingerprint", "root", "component_id"))
 
 
 def near_duplicate_groups(

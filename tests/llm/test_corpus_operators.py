@@ -5,6 +5,7 @@ import os
 import random
 import re
 import textwrap
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -12,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from curata.llm import (
-    byte_tokens, language_model, line_rules, neighbours, packing, page_text, sharding, simhash, token_counts,
+    byte_tokens, common, language_model, line_rules, neighbours, packing, page_text, sharding, simhash, token_counts,
     weak_quality,
 )
 from curata.llm.word_tokens import WordTokens
@@ -122,6 +123,19 @@ def test_links_connect_what_brute_force_connects(spark, monkeypatch):
     assert [roots.get(p, p) for p in signed] == expected.tolist()
 
 
+def test_fingerprints_equal_plain_ones():
+    import xxhash
+
+    rng = random.Random(14)
+    for _ in range(200):
+        text = " ".join(rng.choice(["Ab", "b", "É", "c\u00a0d", "\t"]) for _ in range(rng.randint(1, 700)))
+        words = re.findall(r"[^\x20\x09-\x0D]+", text.replace("A", "a"))
+        shingles = [" ".join(words[i : i + 4]) for i in range(max(len(words) - 3, 1))]
+        hashes = [xxhash.xxh64_intdigest(s.encode(), 42) for s in shingles] if words else []
+        bits = sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
+        assert simhash.fingerprint(text) % 2**64 == bits
+
+
 def test_fingerprint_of_few_words():
     import xxhash
 
@@ -336,6 +350,20 @@ def test_shards_are_even_and_complete(odd, empty, spark):
     assert sharding.shard_rows(empty).count() == 0
 
 
+def test_parts_of_a_shard_follow_the_size_of_its_rows(spark):
+    text = F.concat_ws("", F.transform(F.sequence(F.lit(1), F.lit(3_000)), lambda i: F.md5(F.concat(i.cast("string"), F.col("id").cast("string")))))
+    wide = common.stored(spark.range(100).select("id", text.alias("text")), "wide")
+    assert common.rows_within(spark.range(10).coalesce(1), 10) == 100_000
+    assert 5 <= common.rows_within(wide, 100, megabytes=1) <= 20
+
+
+def test_sizes_and_checksums_of_sharded_documents(spark, tmp_path):
+    texts = [None, "", "é\n日本", "plain", "plain", "x" * 70_000]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = {r["doc_id"]: (r["size"], r["text_crc32"]) for r in sharding.run_sharding(spark, str(tmp_path)).collect()}
+    assert found == {i: (len((t or "").encode()) + 1, zlib.crc32((t or "").encode())) for i, t in enumerate(texts)}
+
+
 def test_communication_matrix_margins_and_spread():
     matrix = np.array([sharding.communication_matrix([30, 0, 50], [27, 27, 26], seed) for seed in range(2000)])
     assert (matrix.sum(axis=2) == [30, 0, 50]).all() and (matrix.sum(axis=1) == [27, 27, 26]).all()
