@@ -36,7 +36,7 @@ from curata.llm.common import map_batches, ship_package, stored, table
 NEAREST = 20
 TABLES = 2
 WIDTH = 2.0  # of a cell, in standard deviations of the projections
-BUCKET_ROWS = 500  # aimed at
+BUCKET_ROWS = 2_000  # aimed at, in large tables
 PIECE_ROWS = 8_192
 MEASURED_QUERIES = 100
 LEAST_FOUND = 0.95  # of the true neighbours of these queries
@@ -61,7 +61,7 @@ class Grid:
 
     @classmethod
     def over(cls, vectors: int, longest: float) -> Grid:
-        return cls(longest, int(np.clip(np.log2(max(vectors, 1) / BUCKET_ROWS) / 1.3, 2, 10)))
+        return cls(longest, int(np.clip(np.log2(max(vectors, 1) / BUCKET_ROWS) / 1.3, 3, 10)))
 
     def projected(self, vectors: np.ndarray, extended: bool) -> np.ndarray:
         """For each table, the vectors' coordinates in cells. Queries are not extended."""
