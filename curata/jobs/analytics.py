@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from curata.jobs.common import CURATED_SCHEMA, RawTables, curated_location, run_folder
-from curata.plans import analytics, silver
+from curata.plans import analytics, people, silver
 from curata.sources.tables import publish_view, replace_table
 
 
@@ -145,3 +145,11 @@ def run_sales_as_sold(spark: SparkSession, root: str) -> DataFrame:
     """Each order line with its product as it was when sold."""
     raw = RawTables(spark, root)
     return analytics.sales_as_sold(silver.clean_order_items(raw.items), silver.clean_orders(raw.orders), raw.changes)
+
+
+def run_active_people(spark: SparkSession, root: str) -> DataFrame:
+    """Store a summary of each day's buyers, then count people over ranges of days from these alone."""
+    raw = RawTables(spark, root)
+    summaries = people.day_summaries(f"{run_folder(spark, 'active_people')}/days")
+    summaries.apply(spark, people.buyers_per_day(silver.clean_orders(raw.orders), silver.clean_customers(raw.customers)), 0)
+    return people.active_people(summaries.read(spark))

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import sys
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curata.jobs.common import RawTables
+from curata.jobs.common import RawTables, run_folder
 from curata.plans import gold, profiling, quality, silver
+from curata.plans.outliers import geolocation_outliers
 from curata.sources.raw import PROFILED_TABLES
 
 
@@ -98,6 +100,18 @@ def review_orphans(raw: RawTables) -> DataFrame:
     return quality.review_orphans(silver.clean_reviews(raw.reviews), silver.clean_orders(raw.orders))
 
 
+def run_geolocation_outliers(spark: SparkSession, root: str) -> DataFrame:
+    """Points far from the others of their zip code."""
+    raw, folder, written = RawTables(spark, root), run_folder(spark, "outliers"), count()
+
+    def store(df: DataFrame) -> DataFrame:
+        path = f"{folder}/{next(written)}"
+        df.write.parquet(path)
+        return spark.read.schema(df.schema).parquet(path)
+
+    return geolocation_outliers(raw.geolocation, store)
+
+
 def run_cross_domain_review_check(spark: SparkSession, root: str) -> DataFrame:
     """Reviews whose order is missing from the transactional orders."""
     return review_orphans(RawTables(spark, root))

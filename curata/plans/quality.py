@@ -12,11 +12,11 @@ import datetime as dt
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from curata.functions import (
-    exact_number, folded_upper, is_number_text, number, stable_avg, stable_sum, zip5,
+    exact_number, folded_upper, is_number_text, number, stable_avg, stable_sum, utc_date, zip5,
 )
 from curata.functions.parse import EXACT_LIMIT, exact_part, whole_total
 from curata.operators.joins import not_in, orphans
@@ -493,3 +493,46 @@ def inventory_drift_check(current_products: DataFrame, landed_products: DataFram
         "product_id", "state", F.when(comparable, category).alias("category_agrees"),
         F.when(comparable, weight).alias("weight_agrees"),
     )
+
+
+# --- volume alarms --------------------------------------------------------------------------
+
+ALARM_WEEKS = 8
+ALARM_FACTOR = 5
+
+
+def rows_per_day(times: dict[str, DataFrame]) -> DataFrame:
+    """``source``, ``day`` (UTC) and ``row_count`` of named tables with one column of times each."""
+    counted = [
+        df.select(F.lit(source).alias("source"), utc_date(df.columns[0]).alias("day"))
+        .where(F.col("day").isNotNull()).groupBy("source", "day").agg(F.count(F.lit(1)).alias("row_count"))
+        for source, df in times.items()
+    ]
+    return _union(counted)
+
+
+def _median(values: Column) -> Column:
+    ordered, half = F.array_sort(values), ALARM_WEEKS // 2
+    return (F.element_at(ordered, half) + F.element_at(ordered, half + 1)) / 2
+
+
+def volume_alarms(counts: DataFrame) -> DataFrame:
+    """Each source's days with the usual number of rows on that weekday, and whether this day is off.
+
+    What is usual is the median of the eight weeks before, which one outage or spike hardly
+    moves. Days without rows count as zero, so a source that stays silent is noticed.
+    """
+    days = counts.groupBy("source").agg(F.explode(F.sequence(F.min("day"), F.max("day"))).alias("day"))
+    full = days.join(counts, ["source", "day"], "left").withColumn("row_count", F.coalesce("row_count", F.lit(0)))
+    by_day = Window.partitionBy("source").orderBy("day")
+    weeks = F.array(*(F.lag("row_count", 7 * week).over(by_day) for week in range(1, ALARM_WEEKS + 1)))
+    known = full.withColumn("weeks", F.when(F.lag("row_count", 7 * ALARM_WEEKS).over(by_day).isNotNull(), weeks))
+    known = known.withColumn("expected", _median(F.col("weeks"))).withColumn(
+        "spread", _median(F.transform("weeks", lambda n: F.abs(n - F.col("expected"))))
+    )
+    far = ALARM_FACTOR * F.greatest("spread", F.sqrt("expected"), F.lit(1.0))
+    off = F.col("row_count") - F.col("expected")
+    return known.select(
+        "source", "day", "row_count", "expected", "spread",
+        F.when(off < -far, "low").when(off > far, "high").otherwise("none").alias("alarm"),
+    )

@@ -85,6 +85,7 @@ JOBS = {
     "stream_product_history": streams.run_stream_product_history,
     "stream_items_to_silver": streams.run_stream_items_to_silver,
     "stream_unmatched_reviews": unmatched.run_stream_unmatched_reviews,
+    "active_people": analytics.run_active_people,
     "sales_as_sold": analytics.run_sales_as_sold,
     "stream_review_fk_check": streams.run_stream_review_fk_check,
 }
