@@ -273,24 +273,22 @@ def run_reorder_status_changes(
 ) -> DataFrame:
     """Store the Gold history of past dates, then show where products moved between tiers.
 
-    Each date's Gold uses the products and the sales known at 06:00 UTC that day. The
-    sales lines are joined and counted once for all dates.
+    Each date's Gold uses the products and the sales known at 06:00 UTC that day. All dates
+    are built in one pass over the sales lines and the change log.
     """
     raw = RawTables(spark, root)
     _, lines = gold_inputs(raw)
     folder = run_folder(spark, "status_changes")
     runs = {day: gold.as_of_instant(f"{day.isoformat()}T06:00:00Z") for day in sorted(run_dates)}
     counted = gold.sales_by_first_run(lines, silver.clean_orders(raw.orders), list(runs.values()))
-    sales = store.read_version(spark, f"{folder}/sales", store.replace_table(counted, f"{folder}/sales").version)
+    rows = gold.replenishment_of_runs(raw.changes, counted, list(runs.values()))
+    built = store.replace_table(rows.withColumn("run_date", utc_date("processing_timestamp")), f"{folder}/built", ["run_date"])
+    stored = store.read_version(spark, built.table, built.version, f"{GOLD_SCHEMA}, run_date date")
 
-    def add(instant: dt.datetime) -> store.Staged:
-        now = gold.instant_literal(instant)
-        changes = change_ops.change_rows(change_ops.changes_until(raw.changes, now))
-        inventory = gold.current_inventory(change_ops.live_rows(change_ops.fold_changes(changes)))
-        totals = sales.where(F.col("first_run") <= now).groupBy("product_id").agg(F.sum("total_sales").alias("total_sales"))
-        return append_history(spark, gold.replenishment(inventory, totals, instant), f"{folder}/history", instant)
+    def add(day: dt.date, instant: dt.datetime) -> store.Staged:
+        return append_history(spark, stored.where(F.col("run_date") == F.lit(day)), f"{folder}/history", instant)
 
-    run_concurrently({day: (lambda instant=instant: add(instant)) for day, instant in runs.items()})
+    run_concurrently({day: (lambda day=day, instant=instant: add(day, instant)) for day, instant in runs.items()})
     return gold.reorder_status_changes(read_history(spark, f"{folder}/history"), list(runs))
 
 

@@ -199,11 +199,14 @@ def publish_curated_views(spark: SparkSession, raw: RawTables, warehouse: str) -
     views = silver_views(raw)
     tasks = {
         name: (lambda df=df, name=name: replace_table(df, f"{warehouse}/silver/{name}"))
-        for name, df in views.items()
+        for name, df in views.items() if name != "sales_lines"
     }
     staged = run_concurrently(tasks)
     for name, st in staged.items():
         publish_view(spark, CURATED_SCHEMA, name, st.path, location)
+    # Sales lines are columns of the clean order lines, so they are not stored again.
+    lines = staged["sales_lines"] = staged["clean_order_items"]
+    publish_view(spark, CURATED_SCHEMA, "sales_lines", lines.path, location, ", ".join(views["sales_lines"].columns))
     rows = [(name, staged[name].rows) for name in views]
     return spark.createDataFrame(rows, "view_name string, row_count bigint")
 

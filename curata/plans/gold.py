@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curata.functions import number
+from curata.operators.as_of import as_of
 from curata.operators.ranking import top_k
 
 # Reorder tiers, tested in order on the rounded velocity with a strict '>':
@@ -153,6 +154,24 @@ def sales_by_first_run(lines: DataFrame, clean_orders: DataFrame, runs: list[dt.
     )
 
 
+def replenishment_of_runs(changes: DataFrame, sales: DataFrame, runs: list[dt.datetime]) -> DataFrame:
+    """Gold as it was at each of ``runs``: with the products and the sales known by then.
+
+    ``sales`` comes from `sales_by_first_run`. There is one row for each product and run, so
+    the change log and the sales are read once, however many runs there are.
+    """
+    each = F.explode(F.array(*map(instant_literal, runs))).alias("run_at")
+    version = F.struct("log_position", (F.col("change_type") == "DELETE").alias("deleted"), "product_weight_g")
+    versions = changes.select("product_id", F.col("source_ts").alias("begins"), version.alias("version"))
+    known = as_of(changes.select("product_id").distinct().select("product_id", each), versions, "product_id", "run_at", "was")
+    so_far = Window.partitionBy("product_id").orderBy("run_at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    sold = known.join(sales.withColumnRenamed("first_run", "run_at"), ["product_id", "run_at"], "left").withColumn(
+        "total_sales", F.sum("total_sales").over(so_far)
+    )
+    live = sold.where(~F.col("was.deleted") & (F.col("total_sales") > 0)).withColumn("weight_g", number("was.product_weight_g"))
+    return rated(eligible_inventory(live, ("total_sales", "run_at")), F.col("run_at"))
+
+
 def reorder_status_changes(history: DataFrame, run_dates: list[dt.date]) -> DataFrame:
     """Each product's status per run date, the one before, and whether it moved between tiers."""
     before = F.array_max(F.filter(F.array(*map(F.lit, run_dates)), lambda day: day < F.col("run_date")))

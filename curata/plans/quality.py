@@ -12,7 +12,7 @@ import datetime as dt
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from curata.functions import (
@@ -187,9 +187,11 @@ def review_orphans(clean_reviews: DataFrame, clean_orders: DataFrame) -> DataFra
 
 
 def foreign_key_verdict(orphan_rows: DataFrame, order_by: str, sample_size: int = 5) -> ForeignKeyVerdict:
-    """Count the orphans on the cluster and keep the first ``sample_size`` by ``order_by``."""
-    count = orphan_rows.count()
-    sample = [r.asDict() for r in orphan_rows.orderBy(F.col(order_by).asc_nulls_last()).limit(sample_size).collect()]
+    """Count the orphans on the cluster, and keep the first ``sample_size`` by ``order_by`` in the same pass."""
+    counted = Observation()
+    rows = orphan_rows.observe(counted, F.count(F.lit(1)).alias("rows"))
+    sample = [r.asDict() for r in rows.orderBy(F.col(order_by).asc_nulls_last()).limit(sample_size).collect()]
+    count = counted.get["rows"]
     return ForeignKeyVerdict(orphan_count=count, sample=sample, passed=count == 0)
 
 

@@ -112,13 +112,15 @@ def replace_table(
     return staged
 
 
-def publish_view(spark: SparkSession, schema: str, name: str, data_path: str, location: str) -> str:
-    """Create or replace ``schema.name`` as a view over stored Parquet data.
+def publish_view(
+    spark: SparkSession, schema: str, name: str, data_path: str, location: str, columns: str = "*"
+) -> str:
+    """Create or replace ``schema.name`` as a view over ``columns`` of stored Parquet data.
 
     The schema is created if absent (at ``location``). The view names the
     stored files, never a session-local view, so it outlives this session's
     temporary state.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {schema} LOCATION '{location}'")
-    spark.sql(f"CREATE OR REPLACE VIEW {schema}.{name} AS SELECT * FROM parquet.`{data_path}`")
+    spark.sql(f"CREATE OR REPLACE VIEW {schema}.{name} AS SELECT {columns} FROM parquet.`{data_path}`")
     return f"{schema}.{name}"

@@ -6,6 +6,7 @@ import pytest
 
 from curata.jobs import gold, quality
 from curata.jobs.common import RawTables
+from curata.plans import gold as gold_plans
 from curata.plans import quality as quality_plans
 from curata.plans import silver
 from tests.conftest import data_dir
@@ -119,3 +120,25 @@ def test_sales_summaries_count_before_joining(no_broadcast, job):
     at = plan.index("Join Inner")
     assert "payment_type" not in plan[at:].split("Join Inner")[0] and "RLIKE" not in plan[:at]
     assert plan.count("count(1) AS order_rows") == plan.count("count(1) AS payments") == 1
+
+
+def test_gold_of_many_runs_folds_the_change_log_once(spark):
+    raw = RawTables(spark, data_dir("sf0.001"))
+    lines = silver.sales_lines(silver.clean_order_items(raw.items))
+
+    def scans(months):
+        runs = [gold_plans.as_of_instant(f"2024-{m:02}-01") for m in months]
+        sales = gold_plans.sales_by_first_run(lines, silver.clean_orders(raw.orders), runs)
+        plan = gold_plans.replenishment_of_runs(raw.changes, sales, runs)._jdf.queryExecution().optimizedPlan().toString()
+        return plan.count("Relation [")
+
+    assert scans(range(1, 13)) == scans([1])
+
+
+def test_a_verdict_reads_the_reviews_once(spark):
+    read = spark.sparkContext.accumulator(0)
+    rows = spark.createDataFrame([(f"r{i}", "o") for i in range(9)], "review_id string, order_id string")
+    counted = rows.rdd.map(lambda r: read.add(1) or r).toDF(rows.schema)
+    verdict = quality_plans.foreign_key_verdict(counted, "review_id")
+    assert (verdict.orphan_count, [r["review_id"] for r in verdict.sample], read.value) == (9, ["r0", "r1", "r2", "r3", "r4"], 9)
+    assert quality_plans.foreign_key_verdict(rows.limit(0), "review_id").passed
