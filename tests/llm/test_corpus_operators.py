@@ -444,14 +444,49 @@ def test_language_model_beats_counts_on_new_texts(spark):
 
 def test_predictions_sum_to_one():
     rng = np.random.default_rng(6)
-    weights = rng.normal(size=(2 * language_model.ROWS, language_model.MEMBERS)).astype(np.float32)
-    vocabulary = language_model.Vocabulary(np.arange(300), np.arange(300, 0, -1), 60_000)
-    events = np.arange(language_model.CLASSES * language_model.MEMBERS)
-    context = np.tile(np.array([[12345, 678]], dtype=np.uint64), (len(events), 1))
-    chances = np.exp(language_model.predictions(weights, vocabulary.offsets(), context, events))
+    shape = (language_model.FACTORS, 1 << language_model.ROW_BITS, language_model.BRANCHES)
+    weights = rng.normal(size=shape).astype(np.float32)
+    spelled = np.full(language_model.LEAVES, 500.0)
+    vocabulary = language_model.Vocabulary(np.arange(300), np.arange(300, 0, -1), np.full(300, 4_000), spelled * 100)
+    leaves = np.arange(language_model.LEAVES)
+    context = np.tile(np.array([[12345], [678]], dtype=np.uint64), len(leaves))
+    chances = np.exp(language_model.predictions(weights, vocabulary.offsets(), context, leaves))
     assert math.isclose(chances.sum(), 1, rel_tol=1e-4)
 
 
+def test_language_model_scores_equal_a_plain_sum(spark, monkeypatch):
+    """Word by word: the chance of its leaf after the two words before it, times its share of the leaf."""
+    monkeypatch.setattr(language_model, "COUNTED", 300)  # so that the counts of rare words come from a join
+    rng = random.Random(8)
+    words = [f"w{i}{'aeiou'[i % 5]}" for i in range(700)]
+    texts = [" ".join(words[int(700 * rng.random() ** 3)] for _ in range(40)) for _ in range(120)]
+    model = language_model.LanguageModel.fit(spark.createDataFrame([(t,) for t in texts], "text string"))
+    counts = Counter(w for t in texts for w in language_model.tokens(t))
+    head = {int(h): i for i, h in enumerate(model.vocabulary.words[np.argsort(model.vocabulary.order)][:256])}
+
+    def number(word):
+        return int(language_model.word_hashes([word])[0])
+
+    def leaf(word):
+        return head.get(number(word), int(language_model.spelled_leaves(language_model.endings([word]))[0]))
+
+    sizes = Counter({i: 1 for i in range(256, language_model.LEAVES)})
+    for word, n in counts.items():
+        sizes[leaf(word)] += n + 1
+    offsets = model.vocabulary.offsets()
+    new = texts[3] + " never seen " + texts[5]
+    said, expected = language_model.tokens(new), 0.0
+    _, _, _, features = model.vocabulary.look_up([said])
+    context = language_model.contexts(features, np.array([len(said)]))
+    for i, word in enumerate(said):
+        place = leaf(word)
+        chance = language_model.predictions(model.weights, offsets, context[:, i : i + 1], np.array([place]))[0]
+        expected += chance / math.log(10) + (0 if place < 256 else math.log10((counts[word] + 1) / sizes[place]))
+    found = model.score(spark.createDataFrame([(new,)], "text string")).first()
+    assert math.isclose(found["score"], expected, rel_tol=1e-5)
+    assert found["n_known"] == sum(w in counts for w in said) == len(said) - 2
+
+
 def test_language_model_of_odd_rows(odd, empty):
     model = language_model.LanguageModel.fit(odd)
     assert model.score(odd).count() == len(ODD_DOCS)
