@@ -8,6 +8,8 @@ return what was stored.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,6 +22,7 @@ from curata.jobs.common import (
     run_folder,
 )
 from curata.plans import silver
+from curata.sources.buckets import buckets_for, store_in_buckets
 from curata.sources.tables import publish_view, replace_table
 
 
@@ -117,6 +120,34 @@ def run_validated_sales(spark: SparkSession, root: str) -> DataFrame:
     })["validated_sales"]
 
 
+def store_order_tables(raw: RawTables, buckets: int | None = None) -> dict[str, DataFrame]:
+    """Orders, lines and payments, distinct and typed, in buckets by ``order_id``.
+
+    The views ``orders_by_order``, ``items_by_order`` and ``payments_by_order`` of the curated
+    schema show the latest tables; joins of them on ``order_id`` need no shuffle. Each run
+    stores tables of its own, so that readers of earlier ones are not disturbed.
+    """
+    spark = raw.spark
+    buckets = buckets or buckets_for(raw.orders, raw.items, raw.payments)
+    inputs = silver.sales_inputs(raw.orders, raw.items, raw.payments)
+    folder, run = run_folder(spark, "by_order"), uuid.uuid4().hex[:8]
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {CURATED_SCHEMA} LOCATION '{curated_location(spark)}'")
+    named = dict(zip(("orders_by_order", "items_by_order", "payments_by_order"), inputs))
+    stored = run_concurrently({
+        name: lambda name=name, df=df: store_in_buckets(
+            df, f"{CURATED_SCHEMA}.{name}_{run}", f"{folder}/{name}", "order_id", buckets
+        )
+        for name, df in named.items()
+    })
+    _publish(spark, {name: f"SELECT * FROM {CURATED_SCHEMA}.{name}_{run}" for name in named})
+    return stored
+
+
+def run_sales_by_order_buckets(spark: SparkSession, root: str) -> DataFrame:
+    """Validated sales, joined from tables stored in buckets by order."""
+    return silver.good_sales(silver.joined_sales(*store_order_tables(RawTables(spark, root)).values()))
+
+
 def run_clean_products(spark: SparkSession, root: str) -> DataFrame:
     """Products with a numeric weight."""
     return silver.clean_products(RawTables(spark, root).products)

@@ -162,7 +162,7 @@ _STRICT_COLUMNS = [
 ]
 
 
-def _sales_inputs(
+def sales_inputs(
     orders: DataFrame, items: DataFrame, payments: DataFrame
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The distinct orders, lines and payments that validated sales join, typed.
@@ -197,8 +197,12 @@ def validated_sales_checked(orders: DataFrame, items: DataFrame, payments: DataF
     'canceled'. ``bad_columns`` names, comma-separated, the strictly typed
     columns whose text is present but malformed; it is NULL for good rows.
     """
-    o, i, p = _sales_inputs(orders, items, payments)
-    joined = o.join(i, "order_id").join(p, "order_id")
+    return joined_sales(*sales_inputs(orders, items, payments))
+
+
+def joined_sales(orders: DataFrame, items: DataFrame, payments: DataFrame) -> DataFrame:
+    """``validated_sales_checked`` from its inputs as ``sales_inputs`` makes them."""
+    joined = orders.join(items, "order_id").join(payments, "order_id")
     bad = F.concat_ws(",", *(F.when(F.col(f"{out}_bad"), F.lit(out)) for out, _, _ in _STRICT_COLUMNS))
     return joined.select(
         "order_id", "customer_id", "order_status", "purchase_at", "product_id",
@@ -221,7 +225,11 @@ def _with_typed(rows: DataFrame) -> DataFrame:
 
 def validated_sales(orders: DataFrame, items: DataFrame, payments: DataFrame) -> DataFrame:
     """Non-cancelled sales, one row per line and payment pair, error rows left out."""
-    checked = validated_sales_checked(orders, items, payments)
+    return good_sales(validated_sales_checked(orders, items, payments))
+
+
+def good_sales(checked: DataFrame) -> DataFrame:
+    """The rows of ``validated_sales_checked`` without malformed values."""
     return checked.where(F.col("bad_columns").isNull()).select(*VALIDATED_SALES_COLUMNS)
 
 
@@ -232,7 +240,7 @@ def validated_sales_lines(orders: DataFrame, items: DataFrame, payments: DataFra
     a good order row and a good payment. Both are counted per order before the
     join, so totals over validated sales need not build the pairs.
     """
-    o, i, p = _sales_inputs(orders, items, payments)
+    o, i, p = sales_inputs(orders, items, payments)
     order_rows = o.where(~F.col("purchase_at_bad")).groupBy("order_id").agg(F.count(F.lit(1)).alias("order_rows"))
     paid = p.where(~F.col("total_payment_bad")).groupBy("order_id").agg(F.count(F.lit(1)).alias("payments"))
     good = i.where(~F.col("price_bad") & ~F.col("freight_bad")).select("order_id", F.col("price_typed").alias("price"))
