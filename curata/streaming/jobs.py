stream_unmatched_reviews: fewer batches, and cheaper writes to the state

Symptom: Finding reviews without an order took about 990 JVM CPU seconds per GB of input, and small tables already took 0.36 GB of disk.
Evidence: Two runs of the job took seven batches, each of which opens and stores the whole join state, though one held all the data. RocksDB also looked up every key once more at each write to count rows, and reserved disk space for each of its many stores.
Fix: Without a file limit, a run reads all landed files and the clock's tick in one batch and reports in the next. Row counting and disk reservation are off unless the session sets them; this also holds for stream_sales_counts, which was compared but not measured.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2406 -> 1592 s, shuffle 0.39 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 8 -> 12 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 5400 -> 3856 s, shuffle 2.35 -> 2.35 GB, spill 0.00 -> 0.00 GB, read 1.33 -> 1.33 GB, longest task 21 -> 20 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 2656 -> 1664 s, shuffle 0.39 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -37,12 +37,23 @@ from curata.streaming.batches import KeyedState
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
+ROCKSDB_SETTINGS = {
+    # Counting a store's rows, for progress reports alone, takes another lookup at each write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # Each partition has up to four stores, and each would reserve disk space ahead of its data.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
+
+
 def _use_rocksdb_state(spark: SparkSession) -> None:
-    """Keep large aggregation state off the JVM heap (only if nothing else is chosen)."""
+    """Keep large state off the JVM heap (only if nothing else is chosen)."""
     key = "spark.sql.streaming.stateStore.providerClass"
     current = spark.conf.get(key, None)
     if not current or current.endswith("HDFSBackedStateStoreProvider"):
         spark.conf.set(key, ROCKSDB_PROVIDER)
+    for key, value in ROCKSDB_SETTINGS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
 
 
 def _start(writer, checkpoint: str, available_now: bool) -> StreamingQuery:

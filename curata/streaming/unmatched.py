@@ -9,9 +9,9 @@ it (which stands in only where a file carries no time). After a stop, a review a
 the backlog is and in whatever portions it is read.
 
 Watermarks only move with rows, so the last reviews would wait for ever if nothing landed
-after them. Each run therefore first reads all that has landed and then adds a tick to a
-small table, the clock, which both sides of the join read as well: nothing that landed
-before the tick is still unread.
+after them. Each run therefore adds a tick to a small table, the clock, which both sides of
+the join read as well, but never before anything that landed earlier: a run whose batches
+hold a limited number of files adds it only when it has read all that has landed.
 
 Order ids stay in the join's state for good, since a review may come long after its order.
 """
@@ -28,6 +28,7 @@ from curata.jobs.common import run_folder
 from curata.plans import silver
 from curata.plans.gold import instant_literal
 from curata.session import prepare
+from curata.sources import fs
 from curata.sources.raw import stream_raw
 from curata.streaming.jobs import _start, _use_rocksdb_state, read_review_orphans
 
@@ -97,8 +98,10 @@ def report_unmatched_reviews(
     _use_rocksdb_state(prepare(spark))
     now = now or dt.datetime.now(dt.timezone.utc)
     sink, clock = f"{table}/reports", f"{table}/clock"
-    tick(spark, clock, dt.datetime(1970, 1, 1))  # a stream needs a folder to watch
-    for at in (None, now):
+    if max_files_per_trigger and not fs.exists(spark, clock):
+        tick(spark, clock, dt.datetime(1970, 1, 1))  # a stream needs a folder to watch
+    # Every batch opens and stores the whole state, so they are few: without a limit, one reads all files and the tick.
+    for at in (None, now) if max_files_per_trigger else (now,):
         if at:
             tick(spark, clock, at)
         query = stream_unmatched_reviews(

@@ -29,11 +29,14 @@ def shop(spark, scratch):
                 for name in set(os.listdir(folder)) - before:
                     os.utime(f"{folder}/{name}", times=((START + hour * HOUR).timestamp(),) * 2)
 
-        def report(self, hour):
+        def report(self, hour, files=1):
             found = report_unmatched_reviews(spark, scratch, f"{scratch}/run", START + hour * HOUR, max_wait=5 * HOUR,
-                                             delay=HOUR / 6, max_files_per_trigger=1)
+                                             delay=HOUR / 6, max_files_per_trigger=files)
             return sorted(tuple(r) for r in found.collect())
 
+        def batches(self):
+            return sum(name.isdigit() for name in os.listdir(f"{scratch}/run/checkpoint/commits"))
+
     return Shop()
 
 
@@ -54,3 +57,15 @@ def test_a_backlog_is_judged_by_when_it_landed(shop):
         shop.land(hour, orders=[f"o{5 - hour}"], reviews=[(f"r{hour}", "o1")])
     shop.land(40, orders=["o7"], reviews=[("z", "o8")])
     assert shop.report(48) == [("z", "o8")]
+
+
+def test_a_run_takes_two_batches_without_a_file_limit(shop):
+    """One reads all files and the clock, and one reports what is overdue by then."""
+    shop.land(0, reviews=[("a", "o1"), ("orphan", "o9"), ("orphan", "o9"), ("none", None), (None, "o9")])
+    assert shop.report(1, files=None) == []
+    for hour in (2, 3, 4):
+        shop.land(hour, orders=[f"o{5 - hour}"], reviews=[(f"r{hour}", "o1")])
+    shop.land(40, orders=["o7", "o7"], reviews=[("z", "o8")])
+    assert shop.report(41, files=None) == [("orphan", "o9")] * 2
+    assert shop.report(48, files=None) == [("orphan", "o9")] * 2 + [("z", "o8")]
+    assert shop.batches() == 6
