@@ -455,12 +455,17 @@ def sales_360(
     """Each distinct sales line with its order, customer, category, payment and review score.
 
     Every other table is reduced to one row per key before its join, so no join
-    repeats a line; what has no match is NULL.
+    repeats a line; what has no match is NULL. Lines meet their orders last: people have
+    joined the orders by then, so no shuffle moves lines with all that belongs to an order.
     """
-    orders = clean_orders.groupBy("order_id").agg(_smallest("order_status", "purchase_at", "customer_id").alias("o"))
     people = clean_customers.withColumn("state", folded_upper("customer_state")).groupBy("customer_id").agg(
         _smallest("customer_unique_id", "state").alias("c")
     )
+    orders = (
+        clean_orders.groupBy("order_id").agg(_smallest("order_status", "purchase_at", "customer_id").alias("o"))
+        .select("order_id", "o.order_status", "o.purchase_at", "o.customer_id")
+        .join(people.select("customer_id", "c.customer_unique_id", "c.state"), "customer_id", "left").drop("customer_id")
+    )
     names = products.select("product_id", F.col("product_category_name").alias("category_name")).distinct().join(
         translation, "category_name"
     ).groupBy("product_id").agg(F.min("category_name_english").alias("category"))
@@ -470,11 +475,10 @@ def sales_360(
     )
     return (
         clean_items.distinct()
-        .join(orders.select("order_id", "o.order_status", "o.purchase_at", "o.customer_id"), "order_id", "left")
+        .join(names, "product_id", "left")
+        .join(orders, "order_id", "left")
         .join(paid.select("order_id", "p.payment_type"), "order_id", "left")
         .join(scores, "order_id", "left")
-        .join(people.select("customer_id", "c.customer_unique_id", "c.state"), "customer_id", "left")
-        .join(names, "product_id", "left")
         .select(
             *clean_items.columns, "order_status", "purchase_at", "customer_unique_id", "state",
             F.coalesce("category", F.lit("unknown")).alias("category"), "payment_type", "review_score",

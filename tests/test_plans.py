@@ -1,14 +1,17 @@
 """Physical-plan properties that matter at scale."""
 
 import datetime as dt
+import re
 
 import pytest
 
 from curata.jobs import gold, quality
 from curata.jobs.common import RawTables
+from curata.plans import analytics as analytics_plans
 from curata.plans import gold as gold_plans
 from curata.plans import quality as quality_plans
 from curata.plans import silver
+from curata.sources.raw import RAW_SCHEMAS
 from tests.conftest import data_dir
 
 
@@ -142,3 +145,47 @@ def test_a_verdict_reads_the_reviews_once(spark):
     verdict = quality_plans.foreign_key_verdict(counted, "review_id")
     assert (verdict.orphan_count, [r["review_id"] for r in verdict.sample], read.value) == (9, ["r0", "r1", "r2", "r3", "r4"], 9)
     assert quality_plans.foreign_key_verdict(rows.limit(0), "review_id").passed
+
+
+def shuffled_columns(df) -> list[set[str]]:
+    """The columns that each shuffle of a plan moves."""
+    def below(node):
+        yield node
+        children = node.children()
+        for i in range(children.size()):
+            yield from below(children.apply(i))
+
+    return [{re.sub(r"#.*", "", c) for c in node.output().mkString(" ").split()}
+            for node in below(df._jdf.queryExecution().executedPlan()) if node.nodeName() == "Exchange"]
+
+
+def sales_360(spark, **made_up):
+    """The wide sales table of made-up Raw rows, each a tuple of a table's first columns."""
+    raw = {
+        name: spark.createDataFrame([(*row, *[None] * (len(schema) - len(row))) for row in made_up.get(name, [])], schema)
+        for name, schema in RAW_SCHEMAS.items()
+    }
+    return analytics_plans.sales_360(
+        silver.clean_order_items(raw["raw_order_items"]), silver.clean_orders(raw["raw_orders"]),
+        silver.clean_customers(raw["raw_customers"]), raw["raw_products"], raw["category_translation"],
+        silver.clean_payments(raw["raw_payments"]), silver.typed_reviews(raw["raw_reviews"]),
+    )
+
+
+def test_sales_lines_are_shuffled_without_the_columns_of_their_order(no_broadcast):
+    moved = [columns for columns in shuffled_columns(sales_360(no_broadcast)) if "item_number" in columns]
+    assert moved and not any(columns & {"order_status", "customer_unique_id", "payment_type"} for columns in moved)
+
+
+def test_wide_sales_with_repeated_and_missing_keys(spark):
+    lines = [(o, 1, p, "s", "2.5") for o, p in (("o1", "p1"), ("o1", "p1"), ("o2", "p2"), ("o3", "p3"), ("o4", "p1"))]
+    found = sales_360(
+        spark, raw_order_items=lines,
+        raw_orders=[("o1", "c2", "sent"), ("o1", "c1", "sent"), ("o1", None, "sent"), ("o2", None, "new"), ("o3", "c9", None), (None, "c1", "new")],
+        raw_customers=[("c1", "u2", "1", "x", " sp "), ("c1", "u1", "1", "x", "rj"), ("c2", "u0", "1", "x", "mg"), (None, "u7", "1", "x", "ba")],
+        raw_products=[("p1", "b"), ("p1", "a"), ("p2", None), (None, "a")], category_translation=[("a", "Art"), ("b", "Books")],
+    ).select("order_id", "order_status", "customer_unique_id", "state", "category").collect()
+    assert sorted(tuple(r) for r in found) == [
+        ("o1", "sent", "u1", "RJ", "Art"), ("o2", "new", None, None, "unknown"),
+        ("o3", None, None, None, "unknown"), ("o4", None, None, None, "Art"),
+    ]
