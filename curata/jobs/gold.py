reorder_status_changes: look up only products sold by a run, and shuffle them less

Symptom: Building the Gold history of many dates shuffled 269 MB for 0.04 GB of input.
Evidence: Every product in the change log was paired with every date, sold by then or not. These rows were cut into weeks to find their versions, then shuffled again to meet their sales and to add these up.
Fix: Sales are added up per product first, and stored since the plan reads them more than once; changes are reduced to the last one before each date. Only products sold by a date are then looked up for it, as the last step, and not cut into weeks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 941 -> 624 s, shuffle 3.50 -> 1.36 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.52 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 403 -> 226 MB; at 6 GB of input CPU 2808 -> 1734 s, shuffle 22.38 -> 8.49 GB, spill 0.00 -> 0.00 GB, read 2.52 -> 3.12 GB, longest task 13 -> 16 s, peak JVM execution memory of a task 1042 -> 520 MB; with hot keys, at 1 GB of input CPU 840 -> 772 s, shuffle 3.21 -> 1.24 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.49 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 302 -> 218 MB.

@@ -281,6 +281,9 @@ def run_reorder_status_changes(
     folder = run_folder(spark, "status_changes")
     runs = {day: gold.as_of_instant(f"{day.isoformat()}T06:00:00Z") for day in sorted(run_dates)}
     counted = gold.sales_by_first_run(lines, silver.clean_orders(raw.orders), list(runs.values()))
+    # Stored, as the next step reads these few rows more than once.
+    sales = store.replace_table(counted, f"{folder}/sales")
+    counted = store.read_version(spark, sales.table, sales.version, counted.schema)
     rows = gold.replenishment_of_runs(raw.changes, counted, list(runs.values()))
     built = store.replace_table(rows.withColumn("run_date", utc_date("processing_timestamp")), f"{folder}/built", ["run_date"])
     stored = store.read_version(spark, built.table, built.version, f"{GOLD_SCHEMA}, run_date date")

@@ -154,21 +154,34 @@ def sales_by_first_run(lines: DataFrame, clean_orders: DataFrame, runs: list[dt.
     )
 
 
+# A product has at most one row and one version for each run, too few to be split by time.
+ALL_RUNS_DAYS = 36_525
+
+
 def replenishment_of_runs(changes: DataFrame, sales: DataFrame, runs: list[dt.datetime]) -> DataFrame:
     """Gold as it was at each of ``runs``: with the products and the sales known by then.
 
-    ``sales`` comes from `sales_by_first_run`. There is one row for each product and run, so
-    the change log and the sales are read once, however many runs there are.
+    ``sales`` comes from `sales_by_first_run`. Sales and changes are reduced to one row for
+    each product and run before they meet, so no run reads them again, and only products
+    sold by a run are looked up for it.
     """
-    each = F.explode(F.array(*map(instant_literal, runs))).alias("run_at")
+    instants = F.array(*map(instant_literal, runs))
     version = F.struct("log_position", (F.col("change_type") == "DELETE").alias("deleted"), "product_weight_g")
-    versions = changes.select("product_id", F.col("source_ts").alias("begins"), version.alias("version"))
-    known = as_of(changes.select("product_id").distinct().select("product_id", each), versions, "product_id", "run_at", "was")
-    so_far = Window.partitionBy("product_id").orderBy("run_at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    sold = known.join(sales.withColumnRenamed("first_run", "run_at"), ["product_id", "run_at"], "left").withColumn(
-        "total_sales", F.sum("total_sales").over(so_far)
+    # Runs see only the last of the changes between them. A change without a time counts for all runs.
+    seen = F.array_min(F.filter(instants, lambda run: F.coalesce(run >= F.col("source_ts"), F.lit(True))))
+    versions = changes.select("product_id", seen.alias("begins"), version.alias("version")).where(
+        F.col("begins").isNotNull()
+    ).groupBy("product_id", "begins").agg(F.max("version").alias("version"))
+    by_run = Window.partitionBy("product_id").orderBy("first_run")
+    totals = sales.select(
+        "product_id", "first_run", F.lead("first_run").over(by_run).alias("next_run"),
+        F.sum("total_sales").over(by_run).alias("total_sales"),
     )
-    live = sold.where(~F.col("was.deleted") & (F.col("total_sales") > 0)).withColumn("weight_g", number("was.product_weight_g"))
+    # A total holds until the run that counts more sales.
+    holds = F.filter(instants, lambda run: (run >= F.col("first_run")) & F.coalesce(run < F.col("next_run"), F.lit(True)))
+    sold = totals.select("product_id", "total_sales", F.explode(holds).alias("run_at"))
+    known = as_of(sold, versions, "product_id", "run_at", "was", span_days=ALL_RUNS_DAYS)
+    live = known.where(~F.col("was.deleted")).withColumn("weight_g", number("was.product_weight_g"))
     return rated(eligible_inventory(live, ("total_sales", "run_at")), F.col("run_at"))
 
 

@@ -4,6 +4,7 @@ import datetime as dt
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from curata.jobs import gold, quality
 from curata.jobs.common import RawTables
@@ -189,3 +190,35 @@ def test_wide_sales_with_repeated_and_missing_keys(spark):
         ("o1", "sent", "u1", "RJ", "Art"), ("o2", "new", None, None, "unknown"),
         ("o3", None, None, None, "unknown"), ("o4", None, None, None, "Art"),
     ]
+
+
+def gold_of_runs(spark, changes, sold, months):
+    """Gold at the start of each of ``months``, from made-up changes and sales lines with their purchase dates."""
+    runs = [gold_plans.as_of_instant(f"2024-{m:02}-01") for m in months]
+    log = spark.createDataFrame(
+        [(p, c, at and dt.datetime.fromisoformat(at), n, w) for p, c, at, n, w in changes],
+        "product_id string, change_type string, source_ts timestamp, log_position bigint, product_weight_g string",
+    )
+    lines = spark.createDataFrame([(str(i), p) for i, (p, _) in enumerate(sold)], "order_id string, product_id string")
+    orders = spark.createDataFrame(
+        [(str(i), dt.datetime.fromisoformat(at)) for i, (_, at) in enumerate(sold)], "order_id string, purchase_at timestamp"
+    )
+    return gold_plans.replenishment_of_runs(log, gold_plans.sales_by_first_run(lines, orders, runs), runs)
+
+
+def test_gold_of_many_runs_is_not_shuffled_again_after_versions_are_found(no_broadcast):
+    moved = shuffled_columns(gold_of_runs(no_broadcast, [("p", "INSERT", "2024-01-01", 1, "2")], [("p", "2024-01-01")], range(1, 13)))
+    assert moved and not any("run_at" in columns for columns in moved)
+
+
+def test_gold_of_many_runs_counts_what_was_known_by_each(spark):
+    changes = [
+        ("a", "INSERT", "2024-01-05", 1, "10"), ("a", "UPDATE", "2024-03-01", 4, "4"), ("a", "UPDATE", "2024-03-02", 3, "5"),
+        ("b", "INSERT", None, 5, "8"), ("b", "DELETE", "2024-02-09", 6, None), ("b", "DELETE", "2024-02-09", 6, None),
+        ("c", "INSERT", "2024-06-01", 7, "1"), ("d", "INSERT", "2024-01-01", 8, "x"), (None, "INSERT", "2024-01-01", 9, "1"),
+    ]
+    sold = [("a", "2024-01-01"), ("a", "2024-02-03"), ("a", "2024-02-04"), ("a", "2024-09-01"), ("b", "2024-01-09"), ("c", "2024-01-09"),
+            ("d", "2024-01-09"), ("unknown", "2024-01-09"), (None, "2024-01-09")]
+    found = gold_of_runs(spark, changes, sold, (1, 2, 3, 4))
+    rows = found.select("product_id", F.month("processing_timestamp"), "weight_g", "total_sales").collect()
+    assert sorted(tuple(r) for r in rows) == [("a", 2, 10.0, 1), ("a", 3, 4.0, 3), ("a", 4, 4.0, 3), ("b", 2, 8.0, 1)]
